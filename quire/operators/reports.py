@@ -110,3 +110,57 @@ def analyze_corpus(agg: DataFrame) -> DataFrame:
         part = df.select(F.lit(name).alias("report"), "rank", "theme", values.alias("figures"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# DuckDB SQL for the five reports.  Means are rounded half away from zero with
+# integer arithmetic so that both engines agree exactly.
+def _mate_rows_sql() -> str:
+    from quire.sources.dump import CATALOG_SQL
+    names = ", ".join(f"'{t}'" for t in MATE_PATTERNS)
+    return (f"{CATALOG_SQL},\nrows AS (SELECT theme, rating, move_count FROM "
+            f"(SELECT unnest(tags) AS theme, rating, move_count FROM catalog) WHERE theme IN ({names}))")
+
+
+def _mean_sql(total: str, n: str, digits: int) -> str:
+    scale = 10 ** digits
+    return f"(sign({total}) * ((2 * abs({total}) * {scale} + {n}) // (2 * {n})) / {scale}.0)"
+
+
+THEME_SUMMARY_SQL = f"""{_mate_rows_sql()},
+agg AS (SELECT theme, count(*) AS puzzle_count, min(rating) AS min_rating,
+               {_mean_sql('sum(rating)', 'count(rating)', 1)} AS avg_rating, max(rating) AS max_rating,
+               {_mean_sql('sum(move_count)', 'count(move_count)', 2)} AS avg_move_count,
+               min(move_count) AS min_move_count, max(move_count) AS max_move_count
+        FROM rows GROUP BY theme)
+SELECT *, row_number() OVER (ORDER BY avg_rating DESC, theme) AS rank FROM agg"""
+
+HIGH_RATING_SPARSITY_SQL = f"""{_mate_rows_sql()},
+agg AS (SELECT theme, count(*) FILTER (WHERE rating >= 2400) AS cnt_2400,
+               count(*) FILTER (WHERE rating >= 2600) AS cnt_2600,
+               count(*) FILTER (WHERE rating >= 2800) AS cnt_2800, max(rating) AS max_rating
+        FROM rows GROUP BY theme)
+SELECT *, row_number() OVER (ORDER BY cnt_2600, cnt_2400, max_rating, theme) AS rank FROM agg"""
+
+LONG_EASY_THEMES_SQL = f"""{_mate_rows_sql()},
+agg AS (SELECT theme, count(*) AS puzzle_count,
+               {_mean_sql('sum(move_count)', 'count(move_count)', 2)} AS avg_move_count
+        FROM rows WHERE rating < 1400 GROUP BY theme HAVING count(*) >= 20),
+ranked AS (SELECT *, row_number() OVER (ORDER BY avg_move_count DESC, theme) AS rank FROM agg)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+SHORT_HARD_THEMES_SQL = f"""{_mate_rows_sql()},
+agg AS (SELECT theme, count(*) AS puzzle_count,
+               {_mean_sql('sum(move_count)', 'count(move_count)', 2)} AS avg_move_count,
+               {_mean_sql('sum(rating)', 'count(rating)', 1)} AS avg_rating
+        FROM rows WHERE rating >= 2200 GROUP BY theme HAVING count(*) >= 10),
+ranked AS (SELECT *, row_number() OVER (ORDER BY avg_move_count, avg_rating DESC, theme) AS rank FROM agg)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+THEME_RATING_BANDS_SQL = f"""{_mate_rows_sql()},
+agg AS (SELECT theme, count(*) FILTER (WHERE rating < 1400) AS band_lt_1400,
+               count(*) FILTER (WHERE rating BETWEEN 1400 AND 1799) AS band_1400_1799,
+               count(*) FILTER (WHERE rating BETWEEN 1800 AND 2199) AS band_1800_2199,
+               count(*) FILTER (WHERE rating BETWEEN 2200 AND 2599) AS band_2200_2599,
+               count(*) FILTER (WHERE rating >= 2600) AS band_ge_2600
+        FROM rows GROUP BY theme)
+SELECT *, row_number() OVER (ORDER BY band_ge_2600 DESC, band_2200_2599 DESC, theme) AS rank FROM agg"""

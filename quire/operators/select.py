@@ -43,9 +43,11 @@ SET_SORT_FIELDS = ["rating", "popularity", "nb_plays", "rating_deviation",
 NUMERIC_FIELDS = ["move_count", "rating", "rating_deviation", "popularity", "nb_plays"]
 TEXT_FIELDS = ["puzzle_id", "fen", "moves", "game_url", "opening_tags", "side_to_move",
                "first_move_piece", "display_fen"]
-# Columns carried from a theme row into the candidates.
-CARRIED = ["theme", "puzzle_id", "rating", "rating_deviation", "popularity", "nb_plays",
-           "move_count", "side_to_move", "first_move_piece", "opening_tags"]
+# Columns carried from a theme row into the candidates: every puzzle column, so
+# a selection can be written as a book without going back to the catalog.
+CARRIED = ["theme", "puzzle_id", "fen", "moves", "move_count", "rating", "rating_deviation",
+           "popularity", "nb_plays", "game_url", "opening_tags", "side_to_move",
+           "first_move_piece", "display_fen"]
 NULL_LOW = -(2 ** 62)
 BROADCAST_SETS = 100_000
 
@@ -303,7 +305,7 @@ def select_books(theme_rows_with_tags: DataFrame, specs: DataFrame) -> dict[str,
     top = top_k_per_set(candidates, facts, open_candidates)
     # The picks are read by every chapter-numbering branch; keep them once.
     kept = first_claim_dedup(top).persist(StorageLevel.MEMORY_AND_DISK)
-    picks = chapter_sort(kept, chapter_flags(specs), facts)
+    picks = chapter_sort(kept, chapter_flags(specs), facts).persist(StorageLevel.MEMORY_AND_DISK)
     return {"facts": facts, "candidates": candidates_all, "top": top, "kept": kept, "picks": picks}
 
 

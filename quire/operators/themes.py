@@ -68,3 +68,30 @@ def catalog_counts(catalog: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(tagged, F.col("n"))), F.lit(0)).cast("bigint").alias("theme_rows"),
         F.coalesce(F.sum(F.when(~tagged, F.col("n"))), F.lit(0)).cast("bigint").alias("untagged"),
     )
+
+
+# DuckDB SQL stating what the tag queries return, over the catalog CTE.
+def _over_catalog(body: str) -> str:
+    from quire.sources.dump import CATALOG_SQL
+    return f"{CATALOG_SQL}\n{body}"
+
+
+EXPLODE_THEMES_SQL = _over_catalog("SELECT puzzle_id, unnest(tags) AS theme FROM catalog")
+ATTACH_THEME_LIST_SQL = _over_catalog(
+    "SELECT puzzle_id, CASE WHEN len(tags) > 0 THEN array_to_string(list_sort(tags), ' ') END AS themes "
+    "FROM catalog")
+COUNT_MOVES_SQL = _over_catalog(
+    "SELECT puzzle_id, move_count, "
+    "list_min(list_transform(list_filter(tags, lambda t: regexp_full_match(t, 'mateIn[0-9]+')), "
+    "lambda t: TRY_CAST(substr(t, 7) AS BIGINT))) AS mate_in FROM catalog")
+REQUIRE_MATE_AND_MATE_IN_TWO_SQL = _over_catalog(
+    "SELECT puzzle_id, len(tags) AS n_tags FROM catalog "
+    "WHERE list_contains(tags, 'mate') AND list_contains(tags, 'mateIn2')")
+CATALOG_COUNTS_SQL = _over_catalog(
+    "SELECT count(*) AS puzzles, sum(len(tags)) AS tag_rows, "
+    "(SELECT count(DISTINCT t) FROM (SELECT unnest(tags) AS t FROM catalog)) AS distinct_themes, "
+    "sum(len(tags)) AS theme_rows, count(*) FILTER (WHERE len(tags) = 0) AS untagged FROM catalog")
+SOLVER_SIDE_SQL = _over_catalog(
+    "SELECT puzzle_id, CASE WHEN len(regexp_extract_all(fen, '[^ \\t\\n\\v\\f\\r]+')) < 2 THEN NULL "
+    "WHEN regexp_extract_all(fen, '[^ \\t\\n\\v\\f\\r]+')[2] = 'w' THEN 'b' ELSE 'w' END AS side_to_move "
+    "FROM catalog")

@@ -90,3 +90,13 @@ def book_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def side_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     sel = selection(spark, data_dir)
     return S.side_sections(sel["picks"], sel["facts"], S.chapter_flags(specs(spark, data_dir)))
+
+
+
+def build_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested JSON document per request: chapters, side groups, deliveries and counts."""
+    from quire.operators.book import book_documents
+    sel = selection(spark, data_dir)
+    cfg = requests(spark, data_dir)
+    return book_documents(sel["picks"], C.request_books(cfg), C.request_chapters(cfg),
+                          S.set_deliveries(specs(spark, data_dir), sel["picks"]))

@@ -102,5 +102,5 @@ def request_books(book_configs: DataFrame) -> DataFrame:
         F.coalesce(b["publisher"], F.lit("")).alias("publisher"),
         F.coalesce(b["toc"], F.lit(True)).alias("toc"),
         F.coalesce(b["chapter_title_pages"], F.lit(True)).alias("chapter_title_pages"),
-        F.size(F.coalesce(F.col("req.chapters"), F.array())).cast("bigint").alias("chapter_count"),
+        F.coalesce(F.size("req.chapters"), F.lit(0)).cast("bigint").alias("chapter_count"),
     )

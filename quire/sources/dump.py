@@ -131,3 +131,72 @@ def load_catalog(dump: DataFrame, out_dir: str) -> dict[str, int]:
     (lines.select("puzzle_id", F.explode("tags").alias("theme"))
      .write.mode("overwrite").parquet(f"{base}/puzzle_themes"))
     return {"puzzles": checks["lines"]}
+
+
+# DuckDB SQL for the catalog a strict load accepts (tables registered as views
+# by name).  Other oracle queries start from these common table expressions.
+WS_CLASS = r"[ \t\n\v\f\r]"
+DECIMAL_SQL = r"^[ \t\n\v\f\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\v\f\r]*$"
+
+
+def _int_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_matches({col}, '{DECIMAL_SQL}') THEN "
+            f"CAST(trunc(CAST(regexp_replace({col}, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g') AS DOUBLE)) AS BIGINT) END")
+
+
+def _bad_sql(col: str) -> str:
+    return f"(coalesce({col}, '') <> '' AND NOT regexp_matches({col}, '{DECIMAL_SQL}'))"
+
+
+TYPED_LINES_SQL = f"""
+typed_lines AS (
+  SELECT coalesce(PuzzleId, '') AS puzzle_id,
+         coalesce(FEN, '') AS fen,
+         coalesce(regexp_replace(Moves, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g'), '') AS moves,
+         len(regexp_extract_all(coalesce(Moves, ''), '[^ \\t\\n\\v\\f\\r]+')) AS move_count,
+         {_int_sql('Rating')} AS rating,
+         {_int_sql('RatingDeviation')} AS rating_deviation,
+         {_int_sql('Popularity')} AS popularity,
+         {_int_sql('NbPlays')} AS nb_plays,
+         coalesce(GameUrl, '') AS game_url,
+         coalesce(OpeningTags, '') AS opening_tags,
+         list_distinct(regexp_extract_all(coalesce(Themes, ''), '[^ \\t\\n\\v\\f\\r]+')) AS tags,
+         ({_bad_sql('Rating')} OR {_bad_sql('RatingDeviation')} OR {_bad_sql('Popularity')}
+          OR {_bad_sql('NbPlays')}) AS bad,
+         coalesce(Rating, '') = '' AS rating_missing
+  FROM puzzle_dump
+)"""
+
+CATALOG_SQL = f"""WITH {TYPED_LINES_SQL},
+catalog AS (
+  SELECT * EXCLUDE (bad, rating_missing) FROM typed_lines
+  WHERE puzzle_id IN (SELECT puzzle_id FROM typed_lines GROUP BY puzzle_id HAVING count(*) = 1)
+    AND NOT bad AND NOT rating_missing
+)"""
+
+PARSE_NUMERIC_FIELDS_SQL = f"""
+SELECT PuzzleId AS puzzle_id,
+       {_int_sql('Rating')} AS rating, {_int_sql('RatingDeviation')} AS rating_deviation,
+       {_int_sql('Popularity')} AS popularity, {_int_sql('NbPlays')} AS nb_plays,
+       ({_bad_sql('Rating')} OR {_bad_sql('RatingDeviation')} OR {_bad_sql('Popularity')}
+        OR {_bad_sql('NbPlays')}) AS bad
+FROM puzzle_dump"""
+
+INGEST_PUZZLE_CSV_SQL = f"""WITH {TYPED_LINES_SQL}
+SELECT puzzle_id, fen, moves, move_count, rating, rating_deviation, popularity, nb_plays,
+       game_url, opening_tags FROM typed_lines"""
+
+FEED_PROBLEMS_SQL = f"""
+WITH problems AS (
+  SELECT PuzzleId AS puzzle_id, 'missing_rating' AS problem, 'Rating' AS column_name
+  FROM puzzle_dump WHERE coalesce(Rating, '') = ''
+  UNION ALL SELECT PuzzleId, 'bad_number', 'Rating' FROM puzzle_dump WHERE {_bad_sql('Rating')}
+  UNION ALL SELECT PuzzleId, 'bad_number', 'RatingDeviation' FROM puzzle_dump WHERE {_bad_sql('RatingDeviation')}
+  UNION ALL SELECT PuzzleId, 'bad_number', 'Popularity' FROM puzzle_dump WHERE {_bad_sql('Popularity')}
+  UNION ALL SELECT PuzzleId, 'bad_number', 'NbPlays' FROM puzzle_dump WHERE {_bad_sql('NbPlays')}
+  UNION ALL SELECT PuzzleId, 'fen_no_side', 'FEN' FROM puzzle_dump
+    WHERE len(regexp_extract_all(coalesce(FEN, ''), '[^ \\t\\n\\v\\f\\r]+')) < 2
+)
+SELECT puzzle_id, problem, column_name, count(*) AS n_lines FROM problems GROUP BY ALL
+UNION ALL
+SELECT PuzzleId, 'duplicate_id', 'PuzzleId', count(*) FROM puzzle_dump GROUP BY PuzzleId HAVING count(*) > 1"""
