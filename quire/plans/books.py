@@ -10,6 +10,7 @@ from quire.operators import select as S
 from quire.operators import themes as TH
 from quire.plans.catalog import catalog
 from quire.sources import configs as C
+from quire.session import materialize
 from quire.sources.tables import read_table
 
 PICK_COLUMNS = ["book_id", "chapter_num", "chapter_pos", "set_index", "set_rank", "puzzle_id",
@@ -25,9 +26,13 @@ def specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selectable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Theme rows with side, piece and the tag array, ready for matching."""
-    enriched = (E.with_positions(catalog(spark, data_dir))
-                .withColumn("side_to_move", E.solver_side("fen")))
+    """Theme rows with side, piece and the tag array, ready for matching.
+
+    The chess stage runs once per puzzle: the selection reads its result from
+    several branches, so it is checkpointed once instead of recomputed in each.
+    """
+    enriched = materialize(E.with_positions(catalog(spark, data_dir))
+                           .withColumn("side_to_move", E.solver_side("fen")))
     return TH.theme_rows(enriched, keep_tags=True)
 
 
