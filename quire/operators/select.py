@@ -49,7 +49,15 @@ CARRIED = ["theme", "puzzle_id", "fen", "moves", "move_count", "rating", "rating
            "popularity", "nb_plays", "game_url", "opening_tags", "side_to_move",
            "first_move_piece", "display_fen"]
 NULL_LOW = -(2 ** 62)
-BROADCAST_SETS = 100_000
+# Rating bands of the matching join: a set is paired only with rows in the
+# bands its rating range covers.  Ratings below 0 or above the top band are
+# clamped into the end bands; a row without a rating sits in band -1, which
+# only sets without a range reach.
+BAND_WIDTH = 100
+TOP_BAND = 40
+# Most (set, band) rows the matching join broadcasts; above it both sides are
+# shuffled on the join key instead.
+BROADCAST_SET_BANDS = 500_000
 
 
 @dataclass
@@ -63,6 +71,19 @@ class SpecFacts:
     max_count: int
     n_unlimited: int
     chapter_sorts: list[str]
+    n_set_bands: int
+
+
+def _band(rating: int) -> int:
+    return min(max(rating // BAND_WIDTH, 0), TOP_BAND)
+
+
+def _set_band_count(lo, hi) -> int:
+    if lo is None and hi is None:
+        return TOP_BAND + 2
+    if lo is None or hi is None or lo > hi:
+        return 0
+    return _band(hi) - _band(lo) + 1
 
 
 def _facts_of(rows) -> SpecFacts:
@@ -75,6 +96,7 @@ def _facts_of(rows) -> SpecFacts:
         max_count=max([c for c in counts if c is not None and c > 0] + [0]),
         n_unlimited=sum(1 for c in counts if c is None),
         chapter_sorts=sorted({r["chapter_sort"] for r in rows if r["chapter_sort"] is not None}),
+        n_set_bands=sum(_set_band_count(r["rating_lo"], r["rating_hi"]) for r in rows),
     )
 
 
@@ -84,13 +106,33 @@ def spec_facts(specs: DataFrame, unlimited: bool | None = None) -> SpecFacts:
     The request table is small by nature -- people write it -- so its few
     columns are read on the driver once.
     """
-    rows = specs.select(F.get("themes", 0).alias("first_theme"), "opening", "count",
-                        "chapter_sort").collect()
+    rows = spec_rows(specs)
     if unlimited is not None:
         rows = [r for r in rows if (r["count"] is None) == unlimited]
     return _facts_of(rows)
 
 
+def spec_rows(specs: DataFrame) -> list:
+    """The few spec columns the plan is shaped by, read on the driver."""
+    return specs.select(F.get("themes", 0).alias("first_theme"), "opening", "count",
+                        "chapter_sort", "rating_lo", "rating_hi").collect()
+
+
+def rating_band(rating: Column) -> Column:
+    """The row's rating band for the matching join (-1 without a rating)."""
+    band = F.least(F.greatest(F.floor(rating / BAND_WIDTH), F.lit(0)), F.lit(TOP_BAND))
+    return F.coalesce(band.cast("bigint"), F.lit(-1).cast("bigint"))
+
+
+def set_bands(lo: Column, hi: Column) -> Column:
+    """Bands a set's inclusive rating range covers; every band without a range, none when reversed."""
+    def clamp(v):
+        return F.least(F.greatest(F.floor(v / BAND_WIDTH), F.lit(0)), F.lit(TOP_BAND)).cast("bigint")
+    return (F.when(lo.isNull() & hi.isNull(), F.sequence(F.lit(-1).cast("bigint"), F.lit(TOP_BAND).cast("bigint")))
+            .when(lo.isNull() | hi.isNull() | (lo > hi), F.array().cast("array<bigint>"))
+            .otherwise(F.sequence(clamp(lo), clamp(hi))))
+
+
 def _like_pattern(text: str) -> str:
     folded = text.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
     return "%" + folded.replace("\\", "\\\\") + "%"
@@ -110,6 +152,7 @@ def prepare_specs(specs: DataFrame) -> DataFrame:
         .otherwise(F.col("side_raw")).alias("s_side"),
         F.upper("piece_raw").alias("s_piece"),
         F.col("rating_lo").alias("s_lo"), F.col("rating_hi").alias("s_hi"),
+        set_bands(F.col("rating_lo"), F.col("rating_hi")).alias("s_bands"),
         F.greatest(F.col("min_plays"), F.lit(1)).alias("s_plays"),
         F.col("min_popularity").alias("s_pop"),
         F.col("opening").alias("s_opening"),
@@ -119,7 +162,11 @@ def prepare_specs(specs: DataFrame) -> DataFrame:
 
 
 def _filters(openings: list[str]) -> Column:
-    """Every set filter except the first-theme equality, as one condition."""
+    """Every set filter except the first-theme equality, as one condition.
+
+    Terms are ordered so the cheap and selective ones (rating, side, piece)
+    decide most pairs before the tag and opening tests run.
+    """
     s = F.col
     rating_ok = (s("s_lo").isNull() & s("s_hi").isNull()) | F.col("rating").between(s("s_lo"), s("s_hi"))
     opening_ok = F.lit(False)
@@ -127,38 +174,46 @@ def _filters(openings: list[str]) -> Column:
     for text in openings:
         opening_ok = F.when(s("s_opening") == F.lit(text), folded.like(_like_pattern(text))) \
             .otherwise(opening_ok)
-    return ((F.size(F.array_except(s("s_required"), F.col("tags"))) == 0)
+    return (F.coalesce(rating_ok, F.lit(False))
             & (s("s_side").isNull() | (F.col("side_to_move") == s("s_side")))
-            & F.coalesce(rating_ok, F.lit(False))
             & (s("s_piece").isNull() | (F.col("first_move_piece") == s("s_piece")))
             & F.coalesce(F.col("nb_plays") >= s("s_plays"), F.lit(False))
             & ((s("s_pop") <= 0) | F.coalesce(F.col("popularity") >= s("s_pop"), F.lit(False)))
+            & ((F.size(s("s_required")) == 0) | (F.size(F.array_except(s("s_required"), F.col("tags"))) == 0))
             & (s("s_opening").isNull() | F.coalesce(opening_ok, F.lit(False))))
 
 
 def match_specs(rows: DataFrame, specs: DataFrame, facts: SpecFacts | None = None) -> DataFrame:
     """Pair every set with every theme row passing its filters (one scan of ``rows``).
 
-    ``rows`` are theme rows carrying the puzzle's ``tags`` array.
+    ``rows`` are theme rows carrying the puzzle's ``tags`` array.  Each set
+    is expanded to the rating bands it covers, so the equi-join key is
+    (first theme, band) -- or the band alone for sets without a theme -- and
+    a row is tested only against sets whose range can hold its rating.  The
+    (set, band) table is broadcast when its counted size is within
+    ``BROADCAST_SET_BANDS``; otherwise both sides shuffle on the key, which
+    the band also spreads when one theme dominates the corpus.
     """
     facts = facts or spec_facts(specs)
-    prepared = prepare_specs(specs)
-    if facts.n_sets <= BROADCAST_SETS:
-        prepared = F.broadcast(prepared)
+    banded = (prepare_specs(specs)
+              .select("*", F.explode("s_bands").alias("s_band")).drop("s_bands"))
+    if facts.n_set_bands <= BROADCAST_SET_BANDS:
+        banded = F.broadcast(banded)
+    # Every set needs nb_plays >= 1, and with no theme-less set only the
+    # requested first themes can match: literal filters applied before the join.
+    rows = rows.filter(F.col("nb_plays") >= 1)
     if facts.n_unthemed == 0:
-        # Only the requested first themes can match: a literal list the scan can use.
         rows = rows.filter(F.col("theme").isin(facts.first_themes))
+    rows = rows.withColumn("_band", rating_band(F.col("rating")))
     cond = _filters(facts.openings)
-    themed = rows.join(prepared.filter(F.col("s_theme").isNotNull()),
-                       (F.col("theme") == F.col("s_theme")) & cond, "inner")
-    out = themed
+    out = rows.join(banded.filter(F.col("s_theme").isNotNull()),
+                    (F.col("theme") == F.col("s_theme")) & (F.col("_band") == F.col("s_band")) & cond,
+                    "inner")
     if facts.n_unthemed:
-        if facts.n_sets > BROADCAST_SETS:
-            raise ValueError("too many sets without a theme to broadcast")
-        unthemed = rows.join(F.broadcast(prepare_specs(specs).filter(F.col("s_theme").isNull())),
-                             cond, "inner")
-        out = themed.unionByName(unthemed)
-    return out
+        unthemed = rows.join(banded.filter(F.col("s_theme").isNull()),
+                             (F.col("_band") == F.col("s_band")) & cond, "inner")
+        out = out.unionByName(unthemed)
+    return out.drop("_band", "s_band")
 
 
 def set_sort_key(entries: Column) -> Column:
@@ -292,13 +347,15 @@ def chapter_flags(specs: DataFrame) -> DataFrame:
 
 def select_books(theme_rows_with_tags: DataFrame, specs: DataFrame) -> dict[str, DataFrame]:
     """Run the whole selection; returns the intermediate stages and the final picks."""
-    facts = spec_facts(specs)
+    rows = spec_rows(specs)
+    facts = _facts_of(rows)
     limited_specs = specs.filter(F.col("count").isNotNull())
-    candidates = match_specs(theme_rows_with_tags, limited_specs, spec_facts(specs, unlimited=False))
+    candidates = match_specs(theme_rows_with_tags, limited_specs,
+                             _facts_of([r for r in rows if r["count"] is not None]))
     open_candidates = None
     if facts.n_unlimited:
         open_candidates = match_specs(theme_rows_with_tags, specs.filter(F.col("count").isNull()),
-                                      spec_facts(specs, unlimited=True))
+                                      _facts_of([r for r in rows if r["count"] is None]))
         candidates_all = candidates.unionByName(open_candidates)
     else:
         candidates_all = candidates
