@@ -105,3 +105,9 @@ def build_book(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = requests(spark, data_dir)
     return book_documents(sel["picks"], C.request_books(cfg), C.request_chapters(cfg),
                           S.set_deliveries(specs(spark, data_dir), sel["picks"]))
+
+
+def write_books(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Build every request's document and write one JSON file per book."""
+    from quire.sources.sinks import write_documents
+    return write_documents(build_book(spark, data_dir), out_dir)

@@ -141,3 +141,17 @@ def theme_rating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.analyze_corpus(_mate_aggregates(spark, data_dir))
+
+
+def resume_snapshot(spark: SparkSession, snapshot_dir: str, out_dir: str) -> str:
+    """Finish a stopped enrichment: read a catalog snapshot, derive pending rows, publish a new one.
+
+    The new snapshot goes to ``out_dir`` through a staging folder and one
+    rename, never over the snapshot being read, so a stop at any point leaves
+    either no new snapshot or a whole one; running again resumes from the
+    same input.  Rows already enriched are passed through untouched.
+    """
+    from quire.sources.sinks import publish
+    if snapshot_dir.rstrip("/") == out_dir.rstrip("/"):
+        raise ValueError("a snapshot is never written over the one being read")
+    return publish(E.resume_enrichment(spark.read.parquet(snapshot_dir)), out_dir)

@@ -173,3 +173,47 @@ def render_book(spark: SparkSession, data_dir: str) -> DataFrame:
                                    F.col("text_figurine").alias("solution")), ["doc_id", "display_id"])
             .select("doc_id", "display_id", "chapter_num", "chapter_title", "section", "page_idx", "slot",
                     "page_fill", "is_last", "position", "solution"))
+
+
+class InspectionFailed(RuntimeError):
+    """At least one document failed a check; the written tables say which."""
+
+
+def inspect_books(spark: SparkSession, data_dir: str, out_dir: str, fail: bool = True) -> DataFrame:
+    """Audit every document and write what the audit found, then give the verdicts.
+
+    Writes, each published atomically under ``out_dir``: ``checks`` (doc_id,
+    check, passed, failures, detail), ``profiles/<name>`` for the six
+    per-document profiles, ``manifests/doc_id=<id>/`` as tab-separated files
+    and ``verdicts``.  The verdicts are computed from the written check
+    table, so the audit graph runs once.  With ``fail`` the call raises
+    ``InspectionFailed`` when any document fails, after everything is written.
+    """
+    from quire.sources.sinks import publish
+    base = out_dir.rstrip("/")
+    docs, ren = documents(spark, data_dir), rendered(spark, data_dir)
+    checks = A.verdict(docs, ren, audit_parts(spark, data_dir)).withColumn(
+        "detail", F.when(F.col("passed"), F.lit("ok"))
+        .otherwise(F.format_string("%d finding(s)", F.col("failures"))))
+    publish(checks, f"{base}/checks")
+    entries = DOC.book_entries(docs)
+    manifest_rows = DOC.manifest(docs)
+    profiles = {
+        "chapter_summary": P.chapter_summary(docs),
+        "chapter_piece_mix": P.chapter_piece_mix(entries),
+        "side_distribution": P.side_distribution(docs, entries),
+        "piece_distribution": P.piece_distribution(entries),
+        "rating_histogram": P.rating_histogram(entries),
+        "top_openings": P.top_openings(docs, entries, manifest_rows),
+    }
+    for name, table in profiles.items():
+        publish(table, f"{base}/profiles/{name}")
+    DOC.write_manifests(manifest_rows, f"{base}/manifests")
+    written = spark.read.parquet(f"{base}/checks")
+    publish(A.inspect(docs, ren, written), f"{base}/verdicts")
+    verdicts = spark.read.parquet(f"{base}/verdicts")
+    if fail:
+        failed = verdicts.filter(~F.col("passed")).count()
+        if failed:
+            raise InspectionFailed(f"{failed} document(s) failed; see {base}/checks")
+    return verdicts

@@ -164,14 +164,15 @@ def manifest(docs: DataFrame) -> DataFrame:
         "opening_tags")
 
 
-def write_manifests(manifest_rows: DataFrame, out_dir: str) -> None:
+def write_manifests(manifest_rows: DataFrame, out_dir: str) -> str:
     """One tab-separated file with a header per document, under ``doc_id=<id>/``.
 
     A document is bounded (it was one row), so its rows are hashed to one
     task and sorted there: each document's file comes out whole and in
-    render order.  Empty fields stand for nulls.
+    render order.  Empty fields stand for nulls.  Published atomically.
     """
-    (manifest_rows.repartition("doc_id")
-     .sortWithinPartitions("doc_id", "puzzle_num")
-     .write.mode("overwrite").partitionBy("doc_id")
-     .csv(out_dir, sep="\t", header=True, emptyValue="", nullValue=""))
+    from quire.sources.sinks import publish
+    rows = (manifest_rows.repartition("doc_id")
+            .sortWithinPartitions("doc_id", "puzzle_num"))
+    return publish(rows, out_dir, fmt="csv", partition_by=["doc_id"],
+                   sep="\t", header=True, emptyValue="", nullValue="")
