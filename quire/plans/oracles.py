@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from quire.operators import reports, themes
-from quire.sources import dump, rendered
+from quire.operators import profile, reports, themes
+from quire.sources import documents, dump, rendered
 
 
 def oracle_queries() -> dict[str, str]:
@@ -25,4 +25,15 @@ def oracle_queries() -> dict[str, str]:
         "scan_rendered_cells": rendered.SCAN_RENDERED_CELLS_SQL,
         "audit_illegal_moves": rendered.AUDIT_ILLEGAL_MOVES_SQL,
         "audit_sequence": rendered.AUDIT_SEQUENCE_SQL,
+        "read_book_json": documents.READ_BOOK_JSON_SQL,
+        "display_numbering": documents.DISPLAY_NUMBERING_SQL,
+        "paginate": documents.PAGINATE_SQL,
+        "draft_limits": documents.DRAFT_LIMITS_SQL,
+        "export_manifest": documents.MANIFEST_SQL,
+        "chapter_summary": documents.CHAPTER_SUMMARY_SQL,
+        "chapter_piece_mix": profile.CHAPTER_PIECE_MIX_SQL,
+        "side_distribution": profile.SIDE_DISTRIBUTION_SQL,
+        "piece_distribution": profile.PIECE_DISTRIBUTION_SQL,
+        "rating_histogram": profile.RATING_HISTOGRAM_SQL,
+        "top_openings": profile.TOP_OPENINGS_SQL,
     }

@@ -176,3 +176,109 @@ def write_manifests(manifest_rows: DataFrame, out_dir: str) -> str:
             .sortWithinPartitions("doc_id", "puzzle_num"))
     return publish(rows, out_dir, fmt="csv", partition_by=["doc_id"],
                    sep="\t", header=True, emptyValue="", nullValue="")
+
+
+# DuckDB SQL stating what the document queries return (tables registered as
+# views by name).  A document is parsed against a fixed JSON structure; lists
+# are walked by position with ``range`` so list order becomes explicit numbers.
+_PUZZLE_JSON = ('{"puzzle_id":"VARCHAR","id":"VARCHAR","fen":"VARCHAR","moves":["VARCHAR"],'
+                '"move_count":"BIGINT","rating":"BIGINT","rating_deviation":"BIGINT",'
+                '"popularity":"BIGINT","nb_plays":"BIGINT","game_url":"VARCHAR",'
+                '"opening_tags":"VARCHAR","side_to_move":"VARCHAR","first_move_piece":"VARCHAR",'
+                '"display_fen":"VARCHAR"}')
+_DOCUMENT_JSON = ('{"total_puzzle_count":"BIGINT","chapters":[{"title":"VARCHAR","label":"VARCHAR",'
+                  f'"puzzles":[{_PUZZLE_JSON}],'
+                  '"set_deliveries":[{"set_index":"BIGINT","count_requested":"BIGINT","count_delivered":"BIGINT"}],'
+                  f'"groups":{{"white_to_move":[{_PUZZLE_JSON}],"black_to_move":[{_PUZZLE_JSON}]}}}}]}}')
+
+DOCUMENT_CTES_SQL = f"""
+docs AS (
+  SELECT doc_id, book_id, from_json(doc_text, '{_DOCUMENT_JSON}') AS d FROM book_documents
+),
+chapters AS (
+  SELECT doc_id, book_id, i AS chapter_num, len(d.chapters) AS n_chapters, d.chapters[i] AS ch
+  FROM (SELECT *, unnest(range(1, len(d.chapters) + 1)) AS i FROM docs)
+),
+entries AS (
+  SELECT doc_id, chapter_num, j AS chapter_pos, coalesce(ch.title, ch.label) AS chapter_title,
+         ch.puzzles[j] AS p
+  FROM (SELECT *, unnest(range(1, len(ch.puzzles) + 1)) AS j FROM chapters)
+),
+sections AS (
+  SELECT doc_id, chapter_num, n_chapters, 0 AS section, coalesce(ch.title, ch.label) AS chapter_title,
+         CASE WHEN ch.groups IS NOT NULL THEN coalesce(ch.groups.white_to_move, [])
+              ELSE list_filter(coalesce(ch.puzzles, []), lambda x: x.side_to_move = 'w') END AS items
+  FROM chapters
+  UNION ALL
+  SELECT doc_id, chapter_num, n_chapters, 1, coalesce(ch.title, ch.label),
+         CASE WHEN ch.groups IS NOT NULL THEN coalesce(ch.groups.black_to_move, [])
+              ELSE list_filter(coalesce(ch.puzzles, []), lambda x: x.side_to_move = 'b') END
+  FROM chapters
+),
+printed AS (
+  SELECT doc_id, chapter_num, n_chapters, section, k AS section_pos, chapter_title, items[k] AS p,
+         row_number() OVER (PARTITION BY doc_id ORDER BY chapter_num, section, k) AS display_id
+  FROM (SELECT *, unnest(range(1, len(items) + 1)) AS k FROM sections)
+)"""
+
+READ_BOOK_JSON_SQL = f"""WITH {DOCUMENT_CTES_SQL}
+SELECT doc_id, chapter_num, chapter_pos, chapter_title, coalesce(p.puzzle_id, p.id, '') AS puzzle_id,
+       p.fen, p.moves, p.rating, p.nb_plays, p.popularity, p.opening_tags, p.side_to_move,
+       p.first_move_piece, p.display_fen
+FROM entries"""
+
+DISPLAY_NUMBERING_SQL = f"""WITH {DOCUMENT_CTES_SQL}
+SELECT doc_id, display_id, chapter_num, section, section_pos, coalesce(p.puzzle_id, p.id) AS puzzle_id,
+       coalesce(nullif(p.display_fen, ''), p.fen) AS position
+FROM printed"""
+
+PAGINATE_SQL = f"""WITH {DOCUMENT_CTES_SQL},
+paged AS (
+  SELECT *, (section_pos - 1) // 4 AS page_idx, (section_pos - 1) % 4 AS slot FROM printed
+),
+final_page AS (
+  SELECT doc_id, arg_max(chapter_num, display_id) AS f_chapter, arg_max(section, display_id) AS f_section,
+         arg_max(page_idx, display_id) AS f_page, max(n_chapters) AS n_chapters
+  FROM paged GROUP BY doc_id
+)
+SELECT p.doc_id, display_id, chapter_num, section, page_idx, slot,
+       count(*) OVER (PARTITION BY p.doc_id, chapter_num, section, page_idx) AS page_fill,
+       coalesce(chapter_num = f.n_chapters AND chapter_num = f_chapter AND section = f_section
+                AND page_idx = f_page, false) AS is_last
+FROM paged p JOIN final_page f ON p.doc_id = f.doc_id"""
+
+DRAFT_LIMITS_SQL = f"""WITH {DOCUMENT_CTES_SQL},
+kept AS (SELECT * FROM printed WHERE chapter_num <= 2 AND section_pos <= 4 * 1)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY chapter_num, section, section_pos) AS draft_id,
+       chapter_num, section, section_pos, coalesce(p.puzzle_id, p.id) AS puzzle_id,
+       count(*) OVER (PARTITION BY doc_id) AS draft_total
+FROM kept"""
+
+MANIFEST_SQL = f"""WITH {DOCUMENT_CTES_SQL},
+ordered AS (
+  SELECT doc_id, chapter_num, coalesce(ch.title, ch.label) AS chapter_title,
+         CASE WHEN ch.groups IS NOT NULL
+              THEN list_concat(coalesce(ch.groups.white_to_move, []), coalesce(ch.groups.black_to_move, []))
+              ELSE coalesce(ch.puzzles, []) END AS items
+  FROM chapters
+),
+listed AS (
+  SELECT doc_id, chapter_num, chapter_title, k, items[k] AS p
+  FROM (SELECT *, unnest(range(1, len(items) + 1)) AS k FROM ordered)
+)
+SELECT doc_id, chapter_num, chapter_title,
+       row_number() OVER (PARTITION BY doc_id ORDER BY chapter_num, k) AS puzzle_num,
+       coalesce(p.puzzle_id, p.id, '') AS puzzle_id, p.side_to_move, p.first_move_piece, p.rating,
+       p.nb_plays, p.popularity, p.opening_tags
+FROM listed"""
+
+CHAPTER_SUMMARY_SQL = f"""WITH {DOCUMENT_CTES_SQL}
+SELECT c.doc_id, c.chapter_num, coalesce(c.ch.title, c.ch.label) AS chapter_title,
+       count(e.chapter_pos) AS puzzle_count,
+       count(e.chapter_pos) FILTER (WHERE e.p.side_to_move IN ('w', 'white')) AS white_count,
+       count(e.chapter_pos) - count(e.chapter_pos) FILTER (WHERE e.p.side_to_move IN ('w', 'white'))
+         AS black_count,
+       min(e.p.rating) AS min_rating, max(e.p.rating) AS max_rating,
+       CAST(floor(sum(e.p.rating) / count(e.p.rating)) AS BIGINT) AS mean_rating_floor
+FROM chapters c LEFT JOIN entries e ON c.doc_id = e.doc_id AND c.chapter_num = e.chapter_num
+GROUP BY c.doc_id, c.chapter_num, coalesce(c.ch.title, c.ch.label)"""
