@@ -199,3 +199,191 @@ def inspect(docs: DataFrame, rendered: DataFrame, checks: DataFrame) -> DataFram
             .select("doc_id", "book_id", F.coalesce("n_renders", F.lit(0)).cast("bigint").alias("n_renders"),
                     F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed"))
             .withColumn("passed", F.col("n_failed") == 0))
+
+
+# DuckDB SQL stating what the audits return, over the document CTEs plus the
+# parsed requests, the manifest and the rendered cells.
+_REQUEST_JSON = ('{"chapters":[{"title":"VARCHAR","sets":[{"count":"BIGINT","side_to_move":"VARCHAR",'
+                 '"first_move_piece":"VARCHAR","rating":["BIGINT"]}]}]}')
+
+
+def _audit_sql(body: str, ctes: str = "") -> str:
+    from quire.sources.documents import DOCUMENT_CTES_SQL, MANIFEST_CTES_SQL
+    from quire.sources.rendered import SCAN_RENDERED_CELLS_SQL
+    return f"""WITH {DOCUMENT_CTES_SQL},{MANIFEST_CTES_SQL},
+requests AS (SELECT book_id, from_json(config_text, '{_REQUEST_JSON}') AS r FROM book_configs),
+req_chapters AS (
+  SELECT book_id, i AS chapter_num, r.chapters[i] AS rc
+  FROM (SELECT *, unnest(range(1, len(r.chapters) + 1)) AS i FROM requests)
+),
+req_sums AS (
+  SELECT book_id, sum(coalesce(list_sum(list_transform(rc.sets, lambda s: coalesce(s.count, 0))), 0)) AS requested
+  FROM req_chapters GROUP BY book_id
+),
+quota AS (
+  SELECT d.doc_id, d.book_id, coalesce(rs.requested, 0) AS requested,
+         coalesce(list_sum(list_transform(d.d.chapters, lambda c: coalesce(len(c.puzzles), 0))), 0) AS delivered,
+         coalesce(len(q.r.chapters), 0) AS config_chapters,
+         coalesce(len(d.d.chapters), 0) AS doc_chapters
+  FROM docs d JOIN requests q ON d.book_id = q.book_id LEFT JOIN req_sums rs ON rs.book_id = d.book_id
+),
+paired AS (
+  SELECT c.doc_id, c.chapter_num, c.ch AS dc, q.rc
+  FROM chapters c JOIN quota a ON c.doc_id = a.doc_id AND a.config_chapters = a.doc_chapters
+  JOIN req_chapters q ON q.book_id = a.book_id AND q.chapter_num = c.chapter_num
+),
+chapter_quota AS (
+  SELECT doc_id, chapter_num,
+         coalesce(list_sum(list_transform(rc.sets, lambda s: coalesce(s.count, 0))), 0) AS requested,
+         coalesce(len(dc.puzzles), 0) AS delivered
+  FROM paired
+),
+cells AS ({SCAN_RENDERED_CELLS_SQL}),
+numbering AS (
+  SELECT doc_id, display_id, coalesce(nullif(p.display_fen, ''), p.fen) AS position FROM printed
+){"," + ctes if ctes else ""}
+{body}"""
+
+
+AUDIT_BOOK_QUOTA_SQL = _audit_sql("""
+SELECT doc_id, book_id, requested, delivered, config_chapters, doc_chapters,
+       requested = delivered AND config_chapters = doc_chapters AS passed
+FROM quota""")
+
+AUDIT_CHAPTER_QUOTA_SQL = _audit_sql("""
+SELECT doc_id, chapter_num, requested, delivered, requested = delivered AS passed FROM chapter_quota""")
+
+AUDIT_SET_SHORTFALL_SQL = _audit_sql("""
+SELECT * FROM judged WHERE requested IS DISTINCT FROM delivered""", """
+failing AS (
+  SELECT p.* FROM paired p JOIN chapter_quota q ON p.doc_id = q.doc_id AND p.chapter_num = q.chapter_num
+  WHERE q.requested <> q.delivered
+),
+sets AS (
+  SELECT doc_id, chapter_num, dc, j - 1 AS set_index, rc.sets[j] AS s
+  FROM (SELECT *, unnest(range(1, len(rc.sets) + 1)) AS j FROM failing)
+),
+judged AS (
+  SELECT doc_id, chapter_num, set_index, s.count AS requested,
+         list_filter(coalesce(dc.set_deliveries, []), lambda x: x.set_index = set_index)[1].count_delivered
+           AS delivered,
+         s.side_to_move AS side, s.rating[1] AS rating_lo, s.rating[2] AS rating_hi, s.first_move_piece AS piece
+  FROM sets
+)""")
+
+AUDIT_PIECE_QUOTA_SQL = _audit_sql("""
+SELECT n.doc_id, n.chapter_num, n.piece, n.requested,
+       len(list_filter(coalesce(p.dc.puzzles, []), lambda x: upper(x.first_move_piece) = n.piece)) AS actual,
+       n.requested = len(list_filter(coalesce(p.dc.puzzles, []), lambda x: upper(x.first_move_piece) = n.piece))
+         AS passed
+FROM named n JOIN paired p ON n.doc_id = p.doc_id AND n.chapter_num = p.chapter_num""", """
+named AS (
+  SELECT doc_id, chapter_num, upper(s.first_move_piece) AS piece, sum(coalesce(s.count, 0)) AS requested
+  FROM (SELECT doc_id, chapter_num, unnest(rc.sets) AS s FROM paired)
+  WHERE s.first_move_piece IS NOT NULL
+  GROUP BY ALL
+)""")
+
+AUDIT_DECLARED_TOTAL_SQL = _audit_sql("""
+SELECT a.doc_id, a.declared, a.actual, a.declared = a.actual AS total_matches,
+       min(r.n_cells) AS rendered_min, max(r.n_cells) AS rendered_max,
+       CASE WHEN count(r.render_id) > 0 THEN bool_and(r.n_cells = a.declared) END AS render_matches
+FROM actual a LEFT JOIN per_render r ON r.doc_id = a.doc_id
+GROUP BY a.doc_id, a.declared, a.actual""", """
+actual AS (
+  SELECT doc_id, n AS actual, CASE WHEN d.total_puzzle_count IS NOT NULL AND d.total_puzzle_count <> 0
+                                   THEN d.total_puzzle_count ELSE n END AS declared
+  FROM (SELECT doc_id, d,
+               coalesce(list_sum(list_transform(d.chapters, lambda c: coalesce(len(c.puzzles), 0))), 0) AS n
+        FROM docs)
+),
+per_render AS (
+  SELECT b.render_id, b.doc_id, count(c.pos) AS n_cells
+  FROM rendered_books b LEFT JOIN cells c ON c.render_id = b.render_id
+  GROUP BY b.render_id, b.doc_id
+)""")
+
+AUDIT_DUPLICATE_IDS_SQL = _audit_sql("""
+SELECT 'document' AS source, doc_id AS object_id, puzzle_id AS value, puzzle_num AS pos
+FROM (SELECT *, row_number() OVER (PARTITION BY doc_id, puzzle_id ORDER BY puzzle_num) AS k FROM manifest)
+WHERE k > 1
+UNION ALL
+SELECT 'render', render_id, display_id, pos
+FROM (SELECT *, row_number() OVER (PARTITION BY render_id, display_id ORDER BY pos) AS k FROM cells)
+WHERE k > 1""")
+
+AUDIT_RENDER_ORDER_SQL = _audit_sql("""
+SELECT coalesce(e.render_id, c.render_id) AS render_id, coalesce(e.pos, c.pos) AS pos,
+       e.expected_fen, c.fen AS rendered_fen
+FROM expected e FULL OUTER JOIN cells c ON e.render_id = c.render_id AND e.pos = c.pos
+WHERE e.pos IS NULL OR c.pos IS NULL OR e.expected_fen IS DISTINCT FROM c.fen""", """
+expected AS (
+  SELECT b.render_id, n.display_id AS pos, n.position AS expected_fen
+  FROM rendered_books b JOIN numbering n ON n.doc_id = b.doc_id
+)""")
+
+DISPLAY_ID_GAPS_SQL = _audit_sql("""
+SELECT render_id, k AS display_id, 'missing' AS kind
+FROM (SELECT render_id, unnest(range(1, n + 1)) AS k FROM sizes)
+WHERE (render_id, k) NOT IN (SELECT render_id, number FROM numbers)
+UNION ALL
+SELECT DISTINCT m.render_id, m.number, 'extra'
+FROM numbers m JOIN sizes s ON s.render_id = m.render_id
+WHERE m.number < 1 OR m.number > s.n""", """
+sizes AS (
+  SELECT b.render_id, count(n.display_id) AS n
+  FROM rendered_books b LEFT JOIN numbering n ON n.doc_id = b.doc_id
+  GROUP BY b.render_id
+),
+numbers AS (
+  SELECT render_id, TRY_CAST(display_id AS BIGINT) AS number FROM cells
+  WHERE regexp_full_match(display_id, '[0-9]+') AND TRY_CAST(display_id AS BIGINT) IS NOT NULL
+)""")
+
+
+def _verdict_sql() -> str:
+    from quire.sources.rendered import AUDIT_ILLEGAL_MOVES_SQL, AUDIT_SEQUENCE_SQL
+    checks = ", ".join(f"('{c}')" for c in VERDICT_CHECKS)
+    return f"""WITH
+bq AS ({AUDIT_BOOK_QUOTA_SQL}),
+cq AS ({AUDIT_CHAPTER_QUOTA_SQL}),
+pq AS ({AUDIT_PIECE_QUOTA_SQL}),
+dt AS ({AUDIT_DECLARED_TOTAL_SQL}),
+dup AS ({AUDIT_DUPLICATE_IDS_SQL}),
+seq AS ({AUDIT_SEQUENCE_SQL}),
+ro AS ({AUDIT_RENDER_ORDER_SQL}),
+gaps AS ({DISPLAY_ID_GAPS_SQL}),
+ill AS ({AUDIT_ILLEGAL_MOVES_SQL}),
+renders AS (SELECT render_id, doc_id FROM rendered_books),
+failures AS (
+  SELECT object_id AS doc_id, 'duplicate_ids' AS check_name FROM dup WHERE source = 'document'
+  UNION ALL SELECT doc_id, 'declared_total' FROM dt WHERE NOT total_matches
+  UNION ALL SELECT doc_id, 'book_quota' FROM bq WHERE NOT passed
+  UNION ALL SELECT doc_id, 'chapter_quota' FROM cq WHERE NOT passed
+  UNION ALL SELECT doc_id, 'piece_quota' FROM pq WHERE NOT passed
+  UNION ALL SELECT doc_id, 'render_count' FROM dt WHERE render_matches = false
+  UNION ALL SELECT r.doc_id, 'sequence' FROM seq JOIN renders r USING (render_id)
+  UNION ALL SELECT r.doc_id, 'render_order' FROM ro JOIN renders r USING (render_id)
+  UNION ALL SELECT r.doc_id, 'id_gaps' FROM gaps JOIN renders r USING (render_id)
+  UNION ALL SELECT r.doc_id, 'illegal_moves' FROM ill JOIN renders r USING (render_id)
+  UNION ALL SELECT r.doc_id, 'render_duplicates' FROM dup JOIN renders r ON dup.object_id = r.render_id
+    WHERE dup.source = 'render'
+),
+grid AS (SELECT doc_id, check_name FROM book_documents, (VALUES {checks}) AS v(check_name)),
+verdict AS (
+  SELECT g.doc_id, g.check_name AS "check", count(f.doc_id) = 0 AS passed, count(f.doc_id) AS failures
+  FROM grid g LEFT JOIN failures f ON f.doc_id = g.doc_id AND f.check_name = g.check_name
+  GROUP BY g.doc_id, g.check_name
+)"""
+
+
+AUDIT_VERDICT_SQL = _verdict_sql() + "\nSELECT * FROM verdict"
+
+INSPECT_BOOK_SQL = _verdict_sql() + """
+SELECT d.doc_id, d.book_id,
+       (SELECT count(*) FROM rendered_books b WHERE b.doc_id = d.doc_id) AS n_renders,
+       coalesce((SELECT sum(failures) FROM verdict v WHERE v.doc_id = d.doc_id AND v."check" <> 'render_count'), 0)
+         AS n_failed,
+       coalesce((SELECT sum(failures) FROM verdict v WHERE v.doc_id = d.doc_id AND v."check" <> 'render_count'), 0)
+         = 0 AS passed
+FROM book_documents d"""

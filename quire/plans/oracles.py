@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quire.operators import profile, reports, themes
+from quire.operators import audit, profile, reports, themes
 from quire.sources import documents, dump, rendered
 
 
@@ -36,4 +36,14 @@ def oracle_queries() -> dict[str, str]:
         "piece_distribution": profile.PIECE_DISTRIBUTION_SQL,
         "rating_histogram": profile.RATING_HISTOGRAM_SQL,
         "top_openings": profile.TOP_OPENINGS_SQL,
+        "audit_book_quota": audit.AUDIT_BOOK_QUOTA_SQL,
+        "audit_chapter_quota": audit.AUDIT_CHAPTER_QUOTA_SQL,
+        "audit_set_shortfall": audit.AUDIT_SET_SHORTFALL_SQL,
+        "audit_piece_quota": audit.AUDIT_PIECE_QUOTA_SQL,
+        "audit_declared_total": audit.AUDIT_DECLARED_TOTAL_SQL,
+        "audit_duplicate_ids": audit.AUDIT_DUPLICATE_IDS_SQL,
+        "audit_render_order": audit.AUDIT_RENDER_ORDER_SQL,
+        "display_id_gaps": audit.DISPLAY_ID_GAPS_SQL,
+        "audit_verdict": audit.AUDIT_VERDICT_SQL,
+        "inspect_book": audit.INSPECT_BOOK_SQL,
     }

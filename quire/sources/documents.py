@@ -254,7 +254,7 @@ SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY chapter_num, sect
        count(*) OVER (PARTITION BY doc_id) AS draft_total
 FROM kept"""
 
-MANIFEST_SQL = f"""WITH {DOCUMENT_CTES_SQL},
+MANIFEST_CTES_SQL = """
 ordered AS (
   SELECT doc_id, chapter_num, coalesce(ch.title, ch.label) AS chapter_title,
          CASE WHEN ch.groups IS NOT NULL
@@ -265,12 +265,17 @@ ordered AS (
 listed AS (
   SELECT doc_id, chapter_num, chapter_title, k, items[k] AS p
   FROM (SELECT *, unnest(range(1, len(items) + 1)) AS k FROM ordered)
-)
-SELECT doc_id, chapter_num, chapter_title,
-       row_number() OVER (PARTITION BY doc_id ORDER BY chapter_num, k) AS puzzle_num,
-       coalesce(p.puzzle_id, p.id, '') AS puzzle_id, p.side_to_move, p.first_move_piece, p.rating,
-       p.nb_plays, p.popularity, p.opening_tags
-FROM listed"""
+),
+manifest AS (
+  SELECT doc_id, chapter_num, chapter_title,
+         row_number() OVER (PARTITION BY doc_id ORDER BY chapter_num, k) AS puzzle_num,
+         coalesce(p.puzzle_id, p.id, '') AS puzzle_id, p.side_to_move, p.first_move_piece, p.rating,
+         p.nb_plays, p.popularity, p.opening_tags
+  FROM listed
+)"""
+
+MANIFEST_SQL = f"""WITH {DOCUMENT_CTES_SQL},{MANIFEST_CTES_SQL}
+SELECT * FROM manifest"""
 
 CHAPTER_SUMMARY_SQL = f"""WITH {DOCUMENT_CTES_SQL}
 SELECT c.doc_id, c.chapter_num, coalesce(c.ch.title, c.ch.label) AS chapter_title,
