@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from quire.operators import audit, profile, reports, themes
-from quire.sources import documents, dump, rendered
+from quire.sources import configs, documents, dump, rendered
 
 
 def oracle_queries() -> dict[str, str]:
@@ -46,4 +46,5 @@ def oracle_queries() -> dict[str, str]:
         "display_id_gaps": audit.DISPLAY_ID_GAPS_SQL,
         "audit_verdict": audit.AUDIT_VERDICT_SQL,
         "inspect_book": audit.INSPECT_BOOK_SQL,
+        "resolve_specs": configs.RESOLVE_SPECS_SQL,
     }

@@ -104,3 +104,39 @@ def request_books(book_configs: DataFrame) -> DataFrame:
         F.coalesce(b["chapter_title_pages"], F.lit(True)).alias("chapter_title_pages"),
         F.coalesce(F.size("req.chapters"), F.lit(0)).cast("bigint").alias("chapter_count"),
     )
+
+
+# DuckDB SQL stating what resolve_specs returns (book_configs registered as a
+# view).  JSON nulls count as absent; sort lists are kept as compact JSON text.
+def _json_or_null(path: str) -> str:
+    return f"CASE WHEN ({path}) IS NULL OR json_type({path}) = 'NULL' THEN NULL ELSE ({path}) END"
+
+
+RESOLVE_SPECS_SQL = f"""
+WITH cfg AS (SELECT book_id, CAST(config_text AS JSON) AS j FROM book_configs),
+chapters AS (
+  SELECT book_id, j, i + 1 AS chapter_num, j->'chapters'->i AS c
+  FROM (SELECT *, unnest(range(0, CAST(coalesce(json_array_length(j->'chapters'), 0) AS BIGINT))) AS i FROM cfg)
+),
+sets AS (
+  SELECT book_id, j, chapter_num, c, k AS set_index, c->'sets'->k AS s
+  FROM (SELECT *, unnest(range(0, CAST(coalesce(json_array_length({_json_or_null("c->'sets'")}), 0) AS BIGINT))) AS k
+        FROM chapters)
+)
+SELECT book_id, chapter_num, set_index, c->>'title' AS chapter_title,
+       coalesce(CAST({_json_or_null("s->'themes'")} AS VARCHAR[]), []) AS themes,
+       s->>'side_to_move' AS side_raw, s->>'first_move_piece' AS piece_raw, s->>'opening' AS opening,
+       CAST(s->'rating'->>0 AS BIGINT) AS rating_lo, CAST(s->'rating'->>1 AS BIGINT) AS rating_hi,
+       CASE WHEN {_json_or_null("s->'mate_in'")} IS NULL THEN CAST([] AS BIGINT[])
+            WHEN json_type(s->'mate_in') = 'ARRAY' THEN CAST(s->'mate_in' AS BIGINT[])
+            ELSE list_filter([TRY_CAST(trim(s->>'mate_in') AS BIGINT)], lambda x: x IS NOT NULL) END AS mate_in,
+       CAST(s->>'count' AS BIGINT) AS count,
+       coalesce(CAST(s->>'min_plays' AS BIGINT), CAST(j->'filters'->>'min_plays' AS BIGINT), 0) AS min_plays,
+       coalesce(CAST(s->>'min_popularity' AS BIGINT), CAST(j->'filters'->>'min_popularity' AS BIGINT), 0)
+         AS min_popularity,
+       coalesce(CAST({_json_or_null("s->'sort'")} AS VARCHAR), '{DEFAULT_SET_SORT}') AS set_sort,
+       coalesce(CASE WHEN json_type(c->'sort') = 'VARCHAR' THEN c->>'sort'
+                     ELSE CAST({_json_or_null("c->'sort'")} AS VARCHAR) END,
+                CASE WHEN json_type(j->'default_chapter_sort') = 'VARCHAR' THEN j->>'default_chapter_sort'
+                     ELSE CAST({_json_or_null("j->'default_chapter_sort'")} AS VARCHAR) END) AS chapter_sort
+FROM sets"""
