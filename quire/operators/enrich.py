@@ -120,3 +120,103 @@ def resume_enrichment(snapshot: DataFrame) -> DataFrame:
         .alias("display_error"),
     )
     return finished.select(*resumed.columns).unionByName(resumed)
+
+
+# DuckDB SQL stating which piece stands on the solver's first source square
+# after move 0 is played (over the catalog CTE).  Move 0 changes at most five
+# squares -- source, target, the two castling squares and an en passant
+# capture -- so the piece on one square is a CASE over those, with the FEN and
+# both moves validated the way the chess helper parses them.
+def _square(name: str) -> str:
+    return f"((ascii(substr({name}, 2, 1)) - 49) * 8 + ascii(substr({name}, 1, 1)) - 97)"
+
+
+def _at(board: str, square: str) -> str:
+    return f"substr({board}, (7 - ({square}) // 8) * 8 + ({square}) % 8 + 1, 1)"
+
+
+def _first_move_piece_sql() -> str:
+    from quire.sources.dump import CATALOG_SQL
+    ws = "[^ \\t\\n\\v\\f\\r]+"
+    expand = "replace(f[1], '/', '')"
+    for n in range(8, 0, -1):
+        expand = f"replace({expand}, '{n}', '{'.' * n}')"
+    clock = "'[+-]?[0-9]+(_[0-9]+)*'"
+    return f"""{CATALOG_SQL},
+split AS (
+  SELECT puzzle_id, regexp_extract_all(fen, '{ws}') AS f, regexp_extract_all(moves, '{ws}') AS m FROM catalog
+),
+parsed AS (
+  SELECT puzzle_id, f, m, {expand} AS e,
+         len(f) BETWEEN 1 AND 6
+         AND len(string_split(f[1], '/')) = 8
+         AND regexp_full_match(f[1], '[pnbrqkPNBRQK1-8/]*')
+         AND NOT regexp_matches(f[1], '[1-8][1-8]')
+         AND list_bool_and(list_transform(string_split(f[1], '/'), lambda r:
+               length(regexp_replace(r, '[pnbrqkPNBRQK]', '.', 'g'))
+               + list_sum(list_transform(regexp_extract_all(r, '[1-8]'), lambda d: CAST(d AS INTEGER) - 1))
+               + 0 = 8))
+         AND (len(f) < 2 OR f[2] IN ('w', 'b'))
+         AND (len(f) < 3 OR f[3] = '-' OR regexp_full_match(f[3], '[KQABCDEFGH]{{0,4}}[kqabcdefgh]{{0,4}}'))
+         AND (len(f) < 4 OR f[4] = '-' OR regexp_full_match(f[4], '[a-h][1-8]'))
+         AND (len(f) < 5 OR (regexp_full_match(f[5], {clock}) AND TRY_CAST(replace(f[5], '_', '') AS HUGEINT) >= 0))
+         AND (len(f) < 6 OR (regexp_full_match(f[6], {clock}) AND TRY_CAST(replace(f[6], '_', '') AS HUGEINT) >= 0))
+           AS fen_ok,
+         len(f) < 2 OR f[2] = 'w' AS white,
+         CASE WHEN len(f) >= 4 AND regexp_full_match(f[4], '[a-h][1-8]') THEN {_square('f[4]')} END AS ep
+  FROM split
+),
+moved AS (
+  SELECT *, m[1] = '0000' AS null_move,
+         regexp_full_match(coalesce(m[1], ''), '[a-h][1-8][a-h][1-8][nbrqpk]?')
+           AND substr(m[1], 1, 2) <> substr(m[1], 3, 2) AS move_ok,
+         {_square('substr(m[1], 1, 2)')} AS src, {_square('substr(m[1], 3, 2)')} AS dst0,
+         nullif(substr(m[1], 5, 1), '') AS promo
+  FROM parsed WHERE len(m) >= 2
+),
+castled AS (
+  SELECT *, {_at('e', 'src')} AS pc,
+         CASE WHEN src IN (4, 60) AND upper({_at('e', 'src')}) = 'K' AND promo IS NULL
+                   AND dst0 = src + 2 AND upper({_at('e', 'src + 2')}) <> 'R' THEN src + 3
+              WHEN src IN (4, 60) AND upper({_at('e', 'src')}) = 'K' AND promo IS NULL
+                   AND dst0 = src - 2 AND upper({_at('e', 'src - 2')}) <> 'R' THEN src - 4
+              ELSE dst0 END AS dst
+  FROM moved WHERE fen_ok AND (null_move OR move_ok)
+),
+played AS (
+  SELECT *, {_at('e', 'dst')} AS captured, upper(pc) AS kind, coalesce(upper(promo), upper(pc)) AS kind_after,
+         CASE WHEN white THEN 0 ELSE 56 END AS rank_base, dst % 8 < src % 8 AS a_side
+  FROM castled
+),
+flagged AS (
+  SELECT *, kind = 'P' AND dst = ep AND abs(dst - src) IN (7, 9) AND captured = '.' AS ep_capture,
+         kind_after = 'K' AND captured <> '.' AND (captured = upper(captured)) = white AS castle_own,
+         CASE WHEN white THEN (CASE WHEN ep >= 8 THEN ep - 8 ELSE ep + 56 END) ELSE ep + 8 END AS ep_square
+  FROM played
+  WHERE null_move OR pc <> '.'
+),
+answer AS (
+  SELECT puzzle_id, m, {_square('substr(m[2], 1, 2)')} AS q,
+         regexp_full_match(m[2], '[a-h][1-8][a-h][1-8][nbrqpk]?') AND substr(m[2], 1, 2) <> substr(m[2], 3, 2)
+           AS solver_ok,
+         null_move, e, dst, src, kind_after, castle_own, ep_capture, ep_square, rank_base, a_side,
+         NOT null_move AND ep_capture AND NOT white AND ep + 8 > 63 AS broken
+  FROM flagged
+),
+piece AS (
+  SELECT puzzle_id, CASE
+           WHEN null_move THEN {_at('e', 'q')}
+           WHEN castle_own AND q = rank_base + CASE WHEN a_side THEN 2 ELSE 6 END THEN 'K'
+           WHEN castle_own AND q = rank_base + CASE WHEN a_side THEN 3 ELSE 5 END THEN 'R'
+           WHEN castle_own AND q = dst THEN '.'
+           WHEN NOT castle_own AND q = dst THEN kind_after
+           WHEN q = src THEN '.'
+           WHEN ep_capture AND q = ep_square THEN '.'
+           ELSE {_at('e', 'q')} END AS p
+  FROM answer WHERE solver_ok AND NOT broken
+)
+SELECT c.puzzle_id, CASE WHEN p.p <> '.' THEN upper(p.p) END AS first_move_piece
+FROM catalog c LEFT JOIN piece p ON p.puzzle_id = c.puzzle_id"""
+
+
+FIRST_MOVE_PIECE_SQL = _first_move_piece_sql()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quire.operators import audit, profile, reports, themes
+from quire.operators import audit, enrich, profile, reports, themes
 from quire.sources import configs, documents, dump, rendered
 
 
@@ -47,4 +47,5 @@ def oracle_queries() -> dict[str, str]:
         "audit_verdict": audit.AUDIT_VERDICT_SQL,
         "inspect_book": audit.INSPECT_BOOK_SQL,
         "resolve_specs": configs.RESOLVE_SPECS_SQL,
+        "first_move_piece": enrich.FIRST_MOVE_PIECE_SQL,
     }
