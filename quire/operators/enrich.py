@@ -135,7 +135,8 @@ def _at(board: str, square: str) -> str:
     return f"substr({board}, (7 - ({square}) // 8) * 8 + ({square}) % 8 + 1, 1)"
 
 
-def _first_move_piece_sql() -> str:
+def first_move_piece_ctes() -> str:
+    """CTEs ending in ``pieces (puzzle_id, first_move_piece)`` over the catalog."""
     from quire.sources.dump import CATALOG_SQL
     ws = "[^ \\t\\n\\v\\f\\r]+"
     expand = "replace(f[1], '/', '')"
@@ -214,9 +215,11 @@ piece AS (
            WHEN ep_capture AND q = ep_square THEN '.'
            ELSE {_at('e', 'q')} END AS p
   FROM answer WHERE solver_ok AND NOT broken
-)
-SELECT c.puzzle_id, CASE WHEN p.p <> '.' THEN upper(p.p) END AS first_move_piece
-FROM catalog c LEFT JOIN piece p ON p.puzzle_id = c.puzzle_id"""
+),
+pieces AS (
+  SELECT c.puzzle_id, CASE WHEN p.p <> '.' THEN upper(p.p) END AS first_move_piece
+  FROM catalog c LEFT JOIN piece p ON p.puzzle_id = c.puzzle_id
+)"""
 
 
-FIRST_MOVE_PIECE_SQL = _first_move_piece_sql()
+FIRST_MOVE_PIECE_SQL = first_move_piece_ctes() + "\nSELECT * FROM pieces"

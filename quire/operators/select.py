@@ -408,3 +408,145 @@ def side_sections(picks: DataFrame, facts: SpecFacts | None = None,
     out = row_number_by(sided, ["book_id", "chapter_num", "section"], ["chapter_pos"], "section_pos",
                         unbounded=unbounded, max_groups=(facts.n_sets * 2 if facts else None))
     return out.select("book_id", "chapter_num", "section", "section_pos", "puzzle_id")
+
+
+# DuckDB SQL stating what the selection returns, step by step, over the
+# catalog, its first-move pieces and the resolved specs.  Chapter sorts may
+# name any puzzle column that SQL can derive (all but the display position)
+# and up to five entries.
+def _selection_ctes() -> str:
+    from quire.operators.enrich import first_move_piece_ctes
+    from quire.sources.configs import RESOLVE_SPECS_SQL
+    fold = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+    set_fields = ", ".join(f"'{f}'" for f in SET_SORT_FIELDS)
+    numeric = [f for f in NUMERIC_FIELDS]
+    text = [f for f in TEXT_FIELDS if f != "display_fen"]
+    set_value = " ".join(
+        f"WHEN '{f}' THEN " + (f"CAST(ascii({f}) AS BIGINT)" if f in ("side_to_move", "first_move_piece") else f)
+        for f in SET_SORT_FIELDS)
+    depth = 5
+    chapter_keys = []
+    for i in range(1, depth + 1):
+        num = " ".join(f"WHEN '{f}' THEN {f}" for f in numeric)
+        txt = " ".join(f"WHEN '{f}' THEN lower({f})" for f in text)
+        entry = f"ce[{i}]"
+        desc = f"(lower(coalesce({entry}.\"order\", 'asc')) = 'desc')"
+        num_v = f"(CASE {entry}.field {num} END)"
+        txt_v = f"(CASE {entry}.field {txt} END)"
+        chapter_keys += [f"CASE WHEN NOT {desc} THEN {num_v} END ASC NULLS FIRST",
+                         f"CASE WHEN {desc} THEN {num_v} END DESC NULLS LAST",
+                         f"CASE WHEN NOT {desc} THEN {txt_v} END ASC NULLS FIRST",
+                         f"CASE WHEN {desc} THEN {txt_v} END DESC NULLS LAST"]
+    chapter_order = ",\n      ".join(chapter_keys)
+    known = ", ".join(f"'{f}'" for f in numeric + TEXT_FIELDS)
+    return f"""{first_move_piece_ctes()},
+theme_rows AS (
+  SELECT unnest(c.tags) AS theme, c.puzzle_id, c.tags, c.fen, c.moves, c.move_count, c.rating,
+         c.rating_deviation, c.popularity, c.nb_plays, c.game_url, c.opening_tags,
+         CASE WHEN len(regexp_extract_all(c.fen, '[^ \\t\\n\\v\\f\\r]+')) < 2 THEN NULL
+              WHEN regexp_extract_all(c.fen, '[^ \\t\\n\\v\\f\\r]+')[2] = 'w' THEN 'b' ELSE 'w' END AS side_to_move,
+         p.first_move_piece
+  FROM catalog c JOIN pieces p ON p.puzzle_id = c.puzzle_id
+),
+specs AS ({RESOLVE_SPECS_SQL}),
+prepared AS (
+  SELECT book_id, chapter_num, set_index, count, rating_lo, rating_hi, min_plays, min_popularity, opening,
+         themes[1] AS first_theme,
+         list_distinct(list_concat(themes[2:], list_transform(mate_in, lambda n: 'mateIn' || CAST(n AS VARCHAR))))
+           AS required,
+         CASE WHEN lower(side_raw) IN ('white', 'w') THEN 'w' WHEN lower(side_raw) IN ('black', 'b') THEN 'b'
+              ELSE side_raw END AS side,
+         upper(piece_raw) AS piece,
+         from_json(set_sort, '[{{"field":"VARCHAR","order":"VARCHAR"}}]') AS sort_entries
+  FROM specs
+),
+candidates AS (
+  SELECT s.book_id, s.chapter_num, s.set_index, s.count, s.sort_entries, r.*
+  FROM prepared s JOIN theme_rows r ON s.first_theme IS NULL OR r.theme = s.first_theme
+  WHERE list_has_all(r.tags, s.required)
+    AND (s.side IS NULL OR r.side_to_move = s.side)
+    AND ((s.rating_lo IS NULL AND s.rating_hi IS NULL) OR r.rating BETWEEN s.rating_lo AND s.rating_hi)
+    AND (s.piece IS NULL OR r.first_move_piece = s.piece)
+    AND r.nb_plays >= greatest(s.min_plays, 1)
+    AND (s.min_popularity <= 0 OR r.popularity >= s.min_popularity)
+    AND (s.opening IS NULL OR translate(r.opening_tags, {fold}) LIKE '%' || translate(s.opening, {fold}) || '%')
+),
+keyed AS (
+  SELECT *, list_transform(
+           list_filter(coalesce(sort_entries, []), lambda e: coalesce(e.field, 'nb_plays') IN ({set_fields})),
+           lambda e: coalesce(CASE coalesce(e.field, 'nb_plays') {set_value} END, {NULL_LOW})
+                     * CASE WHEN lower(e."order") = 'desc' THEN -1 ELSE 1 END) AS sort_key
+  FROM candidates
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY book_id, chapter_num, set_index
+                               ORDER BY sort_key, puzzle_id, theme) AS set_rank
+  FROM keyed
+),
+top AS (SELECT * FROM ranked WHERE count IS NULL OR set_rank <= count),
+kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY book_id, puzzle_id
+                                              ORDER BY chapter_num, set_index, set_rank) AS claim FROM top)
+  WHERE claim = 1
+),
+chapter_sorts AS (
+  SELECT DISTINCT book_id, chapter_num,
+         list_filter(from_json(chapter_sort, '[{{"field":"VARCHAR","order":"VARCHAR"}}]'),
+                     lambda e: e.field IN ({known})) AS ce
+  FROM specs
+),
+picks AS (
+  SELECT k.*, row_number() OVER (
+    PARTITION BY k.book_id, k.chapter_num ORDER BY
+      {chapter_order},
+      k.set_index, k.set_rank, k.puzzle_id) AS chapter_pos
+  FROM kept k LEFT JOIN chapter_sorts c ON c.book_id = k.book_id AND c.chapter_num = k.chapter_num
+),
+request_chapters AS (
+  SELECT book_id, i + 1 AS chapter_num, n AS n_chapters
+  FROM (SELECT book_id, n, unnest(range(0, CAST(n AS BIGINT))) AS i
+        FROM (SELECT book_id, coalesce(json_array_length(CAST(config_text AS JSON)->'chapters'), 0) AS n
+              FROM book_configs))
+)"""
+
+
+SELECT_BOOK_SQL = _selection_ctes() + """
+SELECT book_id, chapter_num, chapter_pos, set_index, set_rank, puzzle_id, side_to_move, first_move_piece, rating
+FROM picks"""
+
+MATCH_SPECS_SQL = _selection_ctes() + "\nSELECT book_id, chapter_num, set_index, theme, puzzle_id FROM candidates"
+
+TOP_K_PER_SET_SQL = _selection_ctes() + """
+SELECT book_id, chapter_num, set_index, set_rank, puzzle_id, theme FROM top"""
+
+FIRST_CLAIM_DEDUP_SQL = _selection_ctes() + """
+SELECT book_id, chapter_num, set_index, set_rank, puzzle_id FROM kept"""
+
+CHAPTER_SORT_SQL = _selection_ctes() + """
+SELECT book_id, chapter_num, chapter_pos, puzzle_id, set_index FROM picks"""
+
+SET_DELIVERIES_SQL = _selection_ctes() + """
+SELECT s.book_id, s.chapter_num, s.set_index, s.count AS count_requested,
+       (SELECT count(*) FROM picks p WHERE p.book_id = s.book_id AND p.chapter_num = s.chapter_num
+                                     AND p.set_index = s.set_index) AS count_delivered
+FROM specs s"""
+
+BOOK_TOTALS_SQL = _selection_ctes() + """,
+per_chapter AS (
+  SELECT r.book_id, r.chapter_num, count(p.puzzle_id) AS puzzle_count,
+         count(p.puzzle_id) FILTER (WHERE p.side_to_move = 'w') AS white_count,
+         count(p.puzzle_id) FILTER (WHERE p.side_to_move = 'b') AS black_count
+  FROM request_chapters r LEFT JOIN picks p ON p.book_id = r.book_id AND p.chapter_num = r.chapter_num
+  GROUP BY r.book_id, r.chapter_num
+)
+SELECT book_id, chapter_num, puzzle_count, white_count, black_count, CAST(NULL AS BIGINT) AS chapter_count
+FROM per_chapter
+UNION ALL
+SELECT book_id, NULL, sum(puzzle_count), sum(white_count), sum(black_count), count(*)
+FROM per_chapter GROUP BY book_id"""
+
+SIDE_SECTIONS_SQL = _selection_ctes() + """
+SELECT book_id, chapter_num, CASE WHEN side_to_move = 'w' THEN 0 ELSE 1 END AS section,
+       row_number() OVER (PARTITION BY book_id, chapter_num, side_to_move ORDER BY chapter_pos) AS section_pos,
+       puzzle_id
+FROM picks WHERE side_to_move IN ('w', 'b')"""

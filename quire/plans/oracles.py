@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quire.operators import audit, enrich, profile, reports, themes
+from quire.operators import audit, enrich, profile, reports, select, themes
 from quire.sources import configs, documents, dump, rendered
 
 
@@ -48,4 +48,12 @@ def oracle_queries() -> dict[str, str]:
         "inspect_book": audit.INSPECT_BOOK_SQL,
         "resolve_specs": configs.RESOLVE_SPECS_SQL,
         "first_move_piece": enrich.FIRST_MOVE_PIECE_SQL,
+        "select_book": select.SELECT_BOOK_SQL,
+        "match_specs": select.MATCH_SPECS_SQL,
+        "top_k_per_set": select.TOP_K_PER_SET_SQL,
+        "first_claim_dedup": select.FIRST_CLAIM_DEDUP_SQL,
+        "chapter_sort": select.CHAPTER_SORT_SQL,
+        "set_deliveries": select.SET_DELIVERIES_SQL,
+        "book_totals": select.BOOK_TOTALS_SQL,
+        "side_sections": select.SIDE_SECTIONS_SQL,
     }
