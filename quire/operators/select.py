@@ -58,6 +58,8 @@ TOP_BAND = 40
 # Most (set, band) rows the matching join broadcasts; above it both sides are
 # shuffled on the join key instead.
 BROADCAST_SET_BANDS = 500_000
+# Most chapters whose sort and flags are broadcast to the picks.
+BROADCAST_CHAPTERS = 1_000_000
 
 
 @dataclass
@@ -326,7 +328,10 @@ def chapter_sort(picks: DataFrame, chapter_info: DataFrame, facts: SpecFacts) ->
     ``chapter_info`` has (book_id, chapter_num, chapter_sort, has_unlimited_set);
     chapters holding a set without a count take the balanced numbering.
     """
-    info = F.broadcast(chapter_info.select("book_id", "chapter_num", "chapter_sort", "has_unlimited_set"))
+    info = chapter_info.select("book_id", "chapter_num", "chapter_sort", "has_unlimited_set")
+    if facts.n_sets <= BROADCAST_CHAPTERS:
+        # At most one row per set: a size the request table bounds and the facts counted.
+        info = F.broadcast(info)
     with_sort = picks.join(info, ["book_id", "chapter_num"], "left")
     columns, order = chapter_sort_columns(facts.chapter_sorts)
     for name, expr in columns.items():
@@ -402,8 +407,10 @@ def side_sections(picks: DataFrame, facts: SpecFacts | None = None,
              .withColumn("section", F.when(F.col("side_to_move") == "w", 0).otherwise(1).cast("bigint")))
     unbounded = None
     if facts is not None and facts.n_unlimited and chapter_info is not None:
-        sided = sided.join(F.broadcast(chapter_info.select("book_id", "chapter_num", "has_unlimited_set")),
-                           ["book_id", "chapter_num"], "left")
+        info = chapter_info.select("book_id", "chapter_num", "has_unlimited_set")
+        if facts.n_sets <= BROADCAST_CHAPTERS:
+            info = F.broadcast(info)
+        sided = sided.join(info, ["book_id", "chapter_num"], "left")
         unbounded = F.col("has_unlimited_set")
     out = row_number_by(sided, ["book_id", "chapter_num", "section"], ["chapter_pos"], "section_pos",
                         unbounded=unbounded, max_groups=(facts.n_sets * 2 if facts else None))
@@ -550,3 +557,8 @@ SELECT book_id, chapter_num, CASE WHEN side_to_move = 'w' THEN 0 ELSE 1 END AS s
        row_number() OVER (PARTITION BY book_id, chapter_num, side_to_move ORDER BY chapter_pos) AS section_pos,
        puzzle_id
 FROM picks WHERE side_to_move IN ('w', 'b')"""
+
+# One drill set: mate in two, white to move, rated 1200 to 1799, played at least once.
+SEARCH_PUZZLES_SQL = _selection_ctes() + """
+SELECT theme, puzzle_id FROM theme_rows
+WHERE theme = 'mateIn2' AND side_to_move = 'w' AND rating BETWEEN 1200 AND 1799 AND nb_plays >= 1"""

@@ -56,4 +56,5 @@ def oracle_queries() -> dict[str, str]:
         "set_deliveries": select.SET_DELIVERIES_SQL,
         "book_totals": select.BOOK_TOTALS_SQL,
         "side_sections": select.SIDE_SECTIONS_SQL,
+        "search_puzzles": select.SEARCH_PUZZLES_SQL,
     }
