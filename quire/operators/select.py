@@ -28,7 +28,6 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -350,8 +349,44 @@ def chapter_flags(specs: DataFrame) -> DataFrame:
         F.bool_or(F.col("count").isNull()).alias("has_unlimited_set"))
 
 
-def select_books(theme_rows_with_tags: DataFrame, specs: DataFrame) -> dict[str, DataFrame]:
-    """Run the whole selection; returns the intermediate stages and the final picks."""
+class Selection:
+    """The stages of one selection run: facts, candidates, top, kept and picks.
+
+    ``candidates`` and ``top`` are plans.  ``kept`` and ``picks`` are read by
+    several branches (the chapter numbering, totals, sections, documents), so
+    each is computed once on first use and cut from its lineage with a
+    checkpoint in the session's shared checkpoint folder.  Nothing is left in
+    the session's cache.
+    """
+
+    def __init__(self, facts: SpecFacts, candidates: DataFrame, top: DataFrame, specs: DataFrame):
+        self.facts = facts
+        self.candidates = candidates
+        self.top = top
+        self._specs = specs
+        self._kept: DataFrame | None = None
+        self._picks: DataFrame | None = None
+
+    @property
+    def kept(self) -> DataFrame:
+        if self._kept is None:
+            from quire.session import materialize
+            self._kept = materialize(first_claim_dedup(self.top))
+        return self._kept
+
+    @property
+    def picks(self) -> DataFrame:
+        if self._picks is None:
+            from quire.session import materialize
+            self._picks = materialize(chapter_sort(self.kept, chapter_flags(self._specs), self.facts))
+        return self._picks
+
+    def __getitem__(self, name: str):
+        return getattr(self, name)
+
+
+def select_books(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection:
+    """Plan the whole selection; the stages are read from the returned ``Selection``."""
     rows = spec_rows(specs)
     facts = _facts_of(rows)
     limited_specs = specs.filter(F.col("count").isNotNull())
@@ -365,10 +400,7 @@ def select_books(theme_rows_with_tags: DataFrame, specs: DataFrame) -> dict[str,
     else:
         candidates_all = candidates
     top = top_k_per_set(candidates, facts, open_candidates)
-    # The picks are read by every chapter-numbering branch; keep them once.
-    kept = first_claim_dedup(top).persist(StorageLevel.MEMORY_AND_DISK)
-    picks = chapter_sort(kept, chapter_flags(specs), facts).persist(StorageLevel.MEMORY_AND_DISK)
-    return {"facts": facts, "candidates": candidates_all, "top": top, "kept": kept, "picks": picks}
+    return Selection(facts, candidates_all, top, specs)
 
 
 def set_deliveries(specs: DataFrame, picks: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def selectable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return TH.theme_rows(enriched, keep_tags=True)
 
 
-def selection(spark: SparkSession, data_dir: str) -> dict:
+def selection(spark: SparkSession, data_dir: str) -> S.Selection:
     return S.select_books(selectable_rows(spark, data_dir), specs(spark, data_dir))
 
 

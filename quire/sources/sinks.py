@@ -58,10 +58,12 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list
 
 
 def write_documents(documents: DataFrame, out_dir: str) -> str:
-    """One JSON file per book under ``book_id=<id>/``, published atomically.
+    """Each book's JSON documents under ``book_id=<id>/``, one per line, published atomically.
 
-    ``documents`` has ``(book_id, doc_text)``; a document is one row, so
-    each book's file holds exactly its one JSON text.
+    ``documents`` has ``(book_id, part, doc_text)``.  A book that fits in one
+    part is one line; a larger book is its header (part 0) followed by its
+    parts in order.
     """
-    rows = documents.select("book_id", "doc_text").repartition("book_id")
+    rows = (documents.select("book_id", "part", "doc_text").repartition("book_id")
+            .sortWithinPartitions("book_id", "part").drop("part"))
     return publish(rows, out_dir, fmt="text", partition_by=["book_id"])
