@@ -59,6 +59,15 @@ TOP_BAND = 40
 BROADCAST_SET_BANDS = 500_000
 # Most chapters whose sort and flags are broadcast to the picks.
 BROADCAST_CHAPTERS = 1_000_000
+# Largest quota ranked by an ordinary window.  Up to this bound Spark cuts
+# each task's candidates to the quota before the shuffle (its window group
+# limit, 1000 by default); a set without a count or with a larger one is an
+# "open" set and is numbered by the balanced global ranking instead, so a set
+# matching a third of the corpus never lands in one task.
+GROUP_LIMIT = 1000
+# Chapters whose quotas add up to more than this (or that hold an open set)
+# are numbered by the balanced global ranking too.
+CHAPTER_LIMIT = 100_000
 
 
 @dataclass
@@ -70,9 +79,10 @@ class SpecFacts:
     first_themes: list[str]
     openings: list[str]
     max_count: int
-    n_unlimited: int
+    n_open: int
     chapter_sorts: list[str]
     n_set_bands: int
+    n_large_chapters: int
 
 
 def _band(rating: int) -> int:
@@ -87,6 +97,24 @@ def _set_band_count(lo, hi) -> int:
     return _band(hi) - _band(lo) + 1
 
 
+def is_open(count) -> bool:
+    """A set without a count, or with one above the window group limit."""
+    return count is None or count > GROUP_LIMIT
+
+
+def open_set(count: Column) -> Column:
+    return count.isNull() | (count > GROUP_LIMIT)
+
+
+def _large_chapters(rows) -> int:
+    chapters: dict = {}
+    for r in rows:
+        key = (r["book_id"], r["chapter_num"])
+        open_, total = chapters.get(key, (False, 0))
+        chapters[key] = (open_ or is_open(r["count"]), total + (r["count"] or 0))
+    return sum(1 for open_, total in chapters.values() if open_ or total > CHAPTER_LIMIT)
+
+
 def _facts_of(rows) -> SpecFacts:
     counts = [r["count"] for r in rows]
     return SpecFacts(
@@ -94,29 +122,30 @@ def _facts_of(rows) -> SpecFacts:
         n_unthemed=sum(1 for r in rows if r["first_theme"] is None),
         first_themes=sorted({r["first_theme"] for r in rows if r["first_theme"] is not None}),
         openings=sorted({r["opening"] for r in rows if r["opening"] is not None}),
-        max_count=max([c for c in counts if c is not None and c > 0] + [0]),
-        n_unlimited=sum(1 for c in counts if c is None),
+        max_count=max([c for c in counts if c is not None and 0 < c <= GROUP_LIMIT] + [0]),
+        n_open=sum(1 for c in counts if is_open(c)),
         chapter_sorts=sorted({r["chapter_sort"] for r in rows if r["chapter_sort"] is not None}),
         n_set_bands=sum(_set_band_count(r["rating_lo"], r["rating_hi"]) for r in rows),
+        n_large_chapters=_large_chapters(rows),
     )
 
 
 def spec_facts(specs: DataFrame, unlimited: bool | None = None) -> SpecFacts:
-    """Facts about all sets, or only those with (``False``) or without (``True``) a count.
+    """Facts about all sets, or only the bounded (``False``) or open (``True``) ones.
 
     The request table is small by nature -- people write it -- so its few
     columns are read on the driver once.
     """
     rows = spec_rows(specs)
     if unlimited is not None:
-        rows = [r for r in rows if (r["count"] is None) == unlimited]
+        rows = [r for r in rows if is_open(r["count"]) == unlimited]
     return _facts_of(rows)
 
 
 def spec_rows(specs: DataFrame) -> list:
     """The few spec columns the plan is shaped by, read on the driver."""
-    return specs.select(F.get("themes", 0).alias("first_theme"), "opening", "count",
-                        "chapter_sort", "rating_lo", "rating_hi").collect()
+    return specs.select("book_id", "chapter_num", F.get("themes", 0).alias("first_theme"), "opening",
+                        "count", "chapter_sort", "rating_lo", "rating_hi").collect()
 
 
 def rating_band(rating: Column) -> Column:
@@ -240,11 +269,15 @@ def chapter_sort_fields(facts: SpecFacts) -> list[str]:
 
 
 def top_k_per_set(candidates: DataFrame, facts: SpecFacts,
-                  unlimited_candidates: DataFrame | None = None) -> DataFrame:
+                  open_candidates: DataFrame | None = None) -> DataFrame:
     """Rank each set's candidates by its sort (then puzzle_id, theme) and keep its quota.
 
-    ``unlimited_candidates`` may hold the matches of sets without a count,
-    joined separately so that the limited sets' plan never waits on them.
+    Sets with a quota up to ``GROUP_LIMIT`` use a window whose literal bound
+    lets Spark cut each task's candidates before the shuffle.  Open sets (no
+    count, or a larger one) are numbered by the balanced global ranking and
+    then cut to their count.  ``open_candidates`` may hold the open sets'
+    matches, joined separately so that the bounded sets' plan never waits on
+    them.
     """
     def keyed(df):
         return df.select(
@@ -252,17 +285,18 @@ def top_k_per_set(candidates: DataFrame, facts: SpecFacts,
             set_sort_key(F.col("s_sort")).alias("sort_key"), *CARRIED, *chapter_sort_fields(facts))
     order = ["sort_key", "puzzle_id", "theme"]
     window = Window.partitionBy(*SET_KEY).orderBy(*order)
-    limited = (keyed(candidates).filter(F.col("count") > 0)
+    limited = (keyed(candidates).filter((F.col("count") > 0) & ~open_set(F.col("count")))
                .withColumn("set_rank", F.row_number().over(window).cast("bigint"))
                .filter((F.col("set_rank") <= F.col("count"))
                        & (F.col("set_rank") <= F.lit(max(facts.max_count, 1)))))
-    if not facts.n_unlimited:
+    if not facts.n_open:
         return limited
-    source = candidates if unlimited_candidates is None else unlimited_candidates
-    open_sets = keyed(source).filter(F.col("count").isNull())
-    unlimited = row_number_by(open_sets, SET_KEY, order, "set_rank",
-                              unbounded=F.lit(True), max_groups=facts.n_unlimited)
-    return limited.unionByName(unlimited.select(*limited.columns))
+    source = candidates if open_candidates is None else open_candidates
+    open_sets = keyed(source).filter(open_set(F.col("count")))
+    numbered = row_number_by(open_sets, SET_KEY, order, "set_rank",
+                             unbounded=F.lit(True), max_groups=facts.n_open)
+    kept = numbered.filter(F.col("count").isNull() | (F.col("set_rank") <= F.col("count")))
+    return limited.unionByName(kept.select(*limited.columns))
 
 
 def first_claim_dedup(top: DataFrame) -> DataFrame:
@@ -324,10 +358,11 @@ def chapter_sort_columns(chapter_sorts: list[str]) -> tuple[dict[str, Column], l
 def chapter_sort(picks: DataFrame, chapter_info: DataFrame, facts: SpecFacts) -> DataFrame:
     """Number each chapter's picks 1.. (``chapter_pos``) by the chapter sort, then set order.
 
-    ``chapter_info`` has (book_id, chapter_num, chapter_sort, has_unlimited_set);
-    chapters holding a set without a count take the balanced numbering.
+    ``chapter_info`` has (book_id, chapter_num, chapter_sort, large): large
+    chapters (an open set, or quotas above ``CHAPTER_LIMIT``) take the
+    balanced numbering.
     """
-    info = chapter_info.select("book_id", "chapter_num", "chapter_sort", "has_unlimited_set")
+    info = chapter_info.select("book_id", "chapter_num", "chapter_sort", "large")
     if facts.n_sets <= BROADCAST_CHAPTERS:
         # At most one row per set: a size the request table bounds and the facts counted.
         info = F.broadcast(info)
@@ -337,16 +372,17 @@ def chapter_sort(picks: DataFrame, chapter_info: DataFrame, facts: SpecFacts) ->
         with_sort = with_sort.withColumn(name, expr)
     order = order + [F.col("set_index").asc(), F.col("set_rank").asc(), F.col("puzzle_id").asc()]
     numbered = row_number_by(with_sort, ["book_id", "chapter_num"], order, "chapter_pos",
-                             unbounded=F.col("has_unlimited_set") if facts.n_unlimited else None,
+                             unbounded=F.col("large") if facts.n_large_chapters else None,
                              max_groups=facts.n_sets)
-    return numbered.drop(*columns.keys(), "chapter_sort", "has_unlimited_set")
+    return numbered.drop(*columns.keys(), "chapter_sort", "large")
 
 
 def chapter_flags(specs: DataFrame) -> DataFrame:
-    """Per chapter with sets: its sort text and whether a set has no count."""
+    """Per chapter with sets: its sort text and whether it is large (see ``CHAPTER_LIMIT``)."""
     return specs.groupBy("book_id", "chapter_num").agg(
         F.first("chapter_sort").alias("chapter_sort"),
-        F.bool_or(F.col("count").isNull()).alias("has_unlimited_set"))
+        (F.bool_or(open_set(F.col("count"))) | (F.sum(F.coalesce(F.col("count"), F.lit(0))) > CHAPTER_LIMIT))
+        .alias("large"))
 
 
 class Selection:
@@ -389,13 +425,13 @@ def select_books(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection
     """Plan the whole selection; the stages are read from the returned ``Selection``."""
     rows = spec_rows(specs)
     facts = _facts_of(rows)
-    limited_specs = specs.filter(F.col("count").isNotNull())
+    limited_specs = specs.filter(~open_set(F.col("count")))
     candidates = match_specs(theme_rows_with_tags, limited_specs,
-                             _facts_of([r for r in rows if r["count"] is not None]))
+                             _facts_of([r for r in rows if not is_open(r["count"])]))
     open_candidates = None
-    if facts.n_unlimited:
-        open_candidates = match_specs(theme_rows_with_tags, specs.filter(F.col("count").isNull()),
-                                      _facts_of([r for r in rows if r["count"] is None]))
+    if facts.n_open:
+        open_candidates = match_specs(theme_rows_with_tags, specs.filter(open_set(F.col("count"))),
+                                      _facts_of([r for r in rows if is_open(r["count"])]))
         candidates_all = candidates.unionByName(open_candidates)
     else:
         candidates_all = candidates
@@ -438,12 +474,12 @@ def side_sections(picks: DataFrame, facts: SpecFacts | None = None,
     sided = (picks.filter(F.col("side_to_move").isin("w", "b"))
              .withColumn("section", F.when(F.col("side_to_move") == "w", 0).otherwise(1).cast("bigint")))
     unbounded = None
-    if facts is not None and facts.n_unlimited and chapter_info is not None:
-        info = chapter_info.select("book_id", "chapter_num", "has_unlimited_set")
+    if facts is not None and facts.n_large_chapters and chapter_info is not None:
+        info = chapter_info.select("book_id", "chapter_num", "large")
         if facts.n_sets <= BROADCAST_CHAPTERS:
             info = F.broadcast(info)
         sided = sided.join(info, ["book_id", "chapter_num"], "left")
-        unbounded = F.col("has_unlimited_set")
+        unbounded = F.col("large")
     out = row_number_by(sided, ["book_id", "chapter_num", "section"], ["chapter_pos"], "section_pos",
                         unbounded=unbounded, max_groups=(facts.n_sets * 2 if facts else None))
     return out.select("book_id", "chapter_num", "section", "section_pos", "puzzle_id")

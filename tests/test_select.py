@@ -213,3 +213,30 @@ def test_result_independent_of_partitioning(spark):
     b = S.select_books(theme_rows(spark, CORPUS).coalesce(1), resolve_specs(cfg))["picks"]
     cols = ["book_id", "chapter_num", "chapter_pos", "set_index", "set_rank", "puzzle_id"]
     assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect()))
+
+
+def test_balanced_paths_give_the_same_picks(spark, monkeypatch):
+    """Quotas above the window bound and large chapters take the balanced ranking; picks must not change."""
+    rng = random.Random(11)
+    corpus = random_corpus(rng, 80)
+    books = {i: random_book(rng) for i in range(1, 11)}
+    rows = [(p["id"], p["tags"], p["side"], p["piece"], p["rating"], p["pop"], p["plays"], "")
+            for p in corpus]
+    cols = ["book_id", "chapter_num", "chapter_pos", "set_index", "set_rank", "puzzle_id"]
+
+    def run():
+        picks = S.select_books(theme_rows(spark, rows), resolve_specs(requests(spark, books)))["picks"]
+        return sorted(map(tuple, picks.select(cols).collect()))
+
+    plain = run()
+    monkeypatch.setattr(S, "GROUP_LIMIT", 2)
+    monkeypatch.setattr(S, "CHAPTER_LIMIT", 4)
+    facts = S.spec_facts(resolve_specs(requests(spark, books)))
+    assert facts.n_open > 0 and facts.n_large_chapters > 0
+    balanced = run()
+    assert balanced == plain
+    got = {}
+    for book_id, chapter_num, _, set_index, set_rank, puzzle_id in balanced:
+        got.setdefault(book_id, []).append((chapter_num, set_index, set_rank, puzzle_id))
+    for book_id, doc in books.items():
+        assert sorted(got.get(book_id, [])) == sequential_model(corpus, doc), book_id
