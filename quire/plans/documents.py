@@ -16,7 +16,14 @@ DRAFT_PAGES = 1
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DOC.parse_documents(read_table(spark, data_dir, "book_documents"))
+    """Parsed book documents, hash-partitioned by ``doc_id``.
+
+    Documents are few and large, so a handful of files can hold all of them;
+    spreading them by key before parsing lets every task share the JSON and
+    chess work, and the per-document aggregations that follow keep that
+    partitioning.
+    """
+    return DOC.parse_documents(read_table(spark, data_dir, "book_documents").repartition("doc_id"))
 
 
 def rendered(spark: SparkSession, data_dir: str) -> DataFrame:
