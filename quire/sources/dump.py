@@ -11,7 +11,7 @@ so every job starts from one of two views:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import (is_bad_number, is_blank_or_null, parse_int,
@@ -29,6 +29,34 @@ class LoadRefused(RuntimeError):
     """The export breaks a key or number rule, so nothing was written."""
 
 
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw export from CSV files, every column as text, picked by header name.
+
+    Columns may come in any order; quotes are doubled inside quoted fields.
+    Records are one per line, so large exports split across many tasks.  An
+    empty field reads as null, which ``typed_lines`` treats as ''.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+           .csv(path))
+    return raw.select(*RAW_COLUMNS)
+
+
+def write_theme_rows(rows: DataFrame, out_dir: str) -> str:
+    """Publish denormalized theme rows laid out for lookups by theme, side and rating.
+
+    One folder per theme (so a theme filter prunes folders), rows
+    range-partitioned on (theme, side_to_move, rating) so that a theme held
+    by a large share of the corpus is spread over many tasks and files, and
+    sorted within each file so that Parquet statistics let a rating filter
+    skip files.  Keep the ``tags`` column to run selections from the table.
+    """
+    from quire.sources.sinks import publish
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["theme", "side_to_move", "rating"]
+    laid = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return publish(laid, out_dir, partition_by=["theme"])
+
+
 def typed_lines(dump: DataFrame) -> DataFrame:
     """One row per export line with the typed puzzle columns.
 

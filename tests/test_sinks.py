@@ -156,3 +156,30 @@ def test_large_books_are_written_as_header_and_parts(spark, small_dir):
     totals = {r["book_id"]: r["n"] for r in picks.groupBy("book_id").agg(F.count("*").alias("n")).collect()}
     for book_id, doc in headers.items():
         assert doc["total_puzzle_count"] == totals.get(book_id, 0)
+
+
+def test_export_csv_reads_back_as_the_table(spark, small_dir):
+    from quire.sources.dump import RAW_COLUMNS, read_export_csv, typed_lines
+    out = os.path.join(_fresh(), "export")
+    dump = spark.read.parquet(os.path.join(small_dir, "puzzle_dump.parquet"))
+    # Columns written in another order: the reader picks them by header name.
+    dump.select(*reversed(RAW_COLUMNS)).write.csv(out, header=True, escape='"', quoteAll=True)
+    read = read_export_csv(spark, out)
+    assert read.columns == RAW_COLUMNS
+    cols = ["puzzle_id", "fen", "moves", "move_count", "rating", "rating_deviation", "popularity", "nb_plays",
+            "game_url", "opening_tags"]
+    assert rows_of(typed_lines(read), cols) == rows_of(typed_lines(dump), cols)
+
+
+def test_selection_runs_from_the_written_theme_rows(spark, small_dir):
+    from quire.operators import select as S
+    from quire.sources.dump import write_theme_rows
+    out = os.path.join(_fresh(), "theme_rows")
+    write_theme_rows(books.selectable_rows(spark, small_dir), out)
+    table = spark.read.parquet(out)
+    picked = S.select_books(table, books.specs(spark, small_dir))["picks"]
+    cols = ["book_id", "chapter_num", "chapter_pos", "set_index", "set_rank", "puzzle_id"]
+    assert rows_of(picked, cols) == rows_of(books.select_book(spark, small_dir), cols)
+    filtered = table.filter(F.col("theme").isin("mateIn1", "fork"))
+    scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "theme" in scan.partitionFilters().toString()
