@@ -240,3 +240,17 @@ def test_balanced_paths_give_the_same_picks(spark, monkeypatch):
         got.setdefault(book_id, []).append((chapter_num, set_index, set_rank, puzzle_id))
     for book_id, doc in books.items():
         assert sorted(got.get(book_id, [])) == sequential_model(corpus, doc), book_id
+
+
+def test_a_book_is_selected_the_same_alone_or_with_others(spark, small_dir):
+    from quire.plans import books as B
+    from quire.sources import configs as C
+    rows = B.selectable_rows(spark, small_dir)
+    cfg = B.requests(spark, small_dir)
+    cols = ["book_id", "chapter_num", "chapter_pos", "set_index", "set_rank", "puzzle_id"]
+    together = S.select_books(rows, C.resolve_specs(cfg))["picks"].select(cols).collect()
+    ids = sorted(r["book_id"] for r in cfg.select("book_id").collect())
+    for book_id in ids[:3] + ids[-2:]:
+        alone = S.select_books(rows, C.resolve_specs(cfg.filter(F.col("book_id") == book_id)))["picks"]
+        assert sorted(map(tuple, alone.select(cols).collect())) == \
+            sorted(tuple(r) for r in together if r["book_id"] == book_id), book_id
