@@ -447,6 +447,30 @@ def set_deliveries(specs: DataFrame, picks: DataFrame) -> DataFrame:
             .withColumn("count_delivered", F.coalesce(F.col("count_delivered"), F.lit(0)).cast("bigint")))
 
 
+def set_pool_depth(specs: DataFrame, candidates: DataFrame, picks: DataFrame) -> DataFrame:
+    """Per set: the candidate pool behind its quota, and what the book finally kept.
+
+    ``candidates`` are the matches of every set (theme rows, so one puzzle
+    may count once per tag for a set without themes).  ``pool_rows`` counts
+    them, ``pool_puzzles`` the distinct puzzles, ``delivered`` the picks the
+    set kept after earlier sets of its book claimed theirs.  ``thin`` marks a
+    set whose pool is smaller than its count: no ordering could fill it.
+    The counts are partial aggregations per set, so a hot set costs no more
+    than any other.
+    """
+    pool = (candidates.groupBy(F.col("s_book_id").alias("book_id"), F.col("s_chapter_num").alias("chapter_num"),
+                               F.col("s_set_index").alias("set_index"))
+            .agg(F.count(F.lit(1)).alias("pool_rows"), F.count_distinct("puzzle_id").alias("pool_puzzles")))
+    delivered = picks.groupBy(*SET_KEY).agg(F.count(F.lit(1)).alias("delivered"))
+    out = (specs.select(*SET_KEY, F.col("count").alias("count_requested"))
+           .join(pool, SET_KEY, "left").join(delivered, SET_KEY, "left")
+           .fillna(0, ["pool_rows", "pool_puzzles", "delivered"]))
+    return out.select(
+        *SET_KEY, "count_requested", F.col("pool_rows").cast("bigint"), F.col("pool_puzzles").cast("bigint"),
+        F.col("delivered").cast("bigint"),
+        F.coalesce(F.col("pool_puzzles") < F.col("count_requested"), F.lit(False)).alias("thin"))
+
+
 def book_totals(chapters: DataFrame, picks: DataFrame) -> DataFrame:
     """Per chapter and per book: puzzles, white and black; books add their chapter count."""
     per_chapter = picks.groupBy("book_id", "chapter_num").agg(
@@ -630,3 +654,13 @@ FROM picks WHERE side_to_move IN ('w', 'b')"""
 SEARCH_PUZZLES_SQL = _selection_ctes() + """
 SELECT theme, puzzle_id FROM theme_rows
 WHERE theme = 'mateIn2' AND side_to_move = 'w' AND rating BETWEEN 1200 AND 1799 AND nb_plays >= 1"""
+
+SET_POOL_DEPTH_SQL = _selection_ctes() + """
+SELECT s.book_id, s.chapter_num, s.set_index, s.count AS count_requested,
+       count(c.puzzle_id) AS pool_rows, count(DISTINCT c.puzzle_id) AS pool_puzzles,
+       (SELECT count(*) FROM picks p WHERE p.book_id = s.book_id AND p.chapter_num = s.chapter_num
+                                     AND p.set_index = s.set_index) AS delivered,
+       coalesce(count(DISTINCT c.puzzle_id) < s.count, false) AS thin
+FROM specs s LEFT JOIN candidates c
+  ON c.book_id = s.book_id AND c.chapter_num = s.chapter_num AND c.set_index = s.set_index
+GROUP BY s.book_id, s.chapter_num, s.set_index, s.count"""

@@ -87,6 +87,12 @@ def set_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.set_deliveries(specs(spark, data_dir), sel["picks"])
 
 
+def set_pool_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per set of every request: candidates available, distinct puzzles, delivered, and thin pools."""
+    sel = selection(spark, data_dir)
+    return S.set_pool_depth(specs(spark, data_dir), sel["candidates"], sel["picks"])
+
+
 def book_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     sel = selection(spark, data_dir)
     return S.book_totals(C.request_chapters(requests(spark, data_dir)), sel["picks"])

@@ -57,4 +57,5 @@ def oracle_queries() -> dict[str, str]:
         "book_totals": select.BOOK_TOTALS_SQL,
         "side_sections": select.SIDE_SECTIONS_SQL,
         "search_puzzles": select.SEARCH_PUZZLES_SQL,
+        "set_pool_depth": select.SET_POOL_DEPTH_SQL,
     }
