@@ -155,3 +155,31 @@ def resume_snapshot(spark: SparkSession, snapshot_dir: str, out_dir: str) -> str
     if snapshot_dir.rstrip("/") == out_dir.rstrip("/"):
         raise ValueError("a snapshot is never written over the one being read")
     return publish(E.resume_enrichment(spark.read.parquet(snapshot_dir)), out_dir)
+
+
+def write_enriched(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Enrich the whole catalog, publish it as a new snapshot and report its progress.
+
+    The snapshot goes to ``out_dir`` through a staging folder and one rename,
+    never over the export it was read from; the progress rows are computed
+    from the written snapshot.
+    """
+    from quire.sources.sinks import publish
+    publish(enriched_catalog(spark, data_dir), out_dir)
+    return E.enrichment_progress(spark.read.parquet(out_dir))
+
+
+def write_theme_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Publish the theme-row table laid out for theme lookups and report its counts.
+
+    The report (puzzles, tag rows, distinct themes, theme rows) is read back
+    from the written table, so it describes exactly what was published.
+    """
+    from quire.sources.dump import write_theme_rows
+    write_theme_rows(TH.theme_rows(enriched_catalog(spark, data_dir)), out_dir)
+    written = spark.read.parquet(out_dir)
+    return written.agg(
+        F.count_distinct("puzzle_id").alias("puzzles"),
+        F.count(F.lit(1)).alias("tag_rows"),
+        F.count_distinct("theme").alias("distinct_themes"),
+        F.count(F.lit(1)).alias("theme_rows"))

@@ -183,3 +183,18 @@ def test_selection_runs_from_the_written_theme_rows(spark, small_dir):
     filtered = table.filter(F.col("theme").isin("mateIn1", "fork"))
     scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert "theme" in scan.partitionFilters().toString()
+
+
+def test_enriched_snapshot_and_theme_table_report_what_they_wrote(spark, small_dir):
+    base = _fresh()
+    progress = {r["stage"]: r for r in catalog.write_enriched(spark, small_dir, os.path.join(base, "enriched"))
+                .collect()}
+    expected = {r["stage"]: r for r in catalog.enrichment_progress(spark, small_dir).collect()}
+    assert progress == expected
+    with pytest.raises(TargetExists):
+        catalog.write_enriched(spark, small_dir, os.path.join(base, "enriched"))
+    counts = catalog.write_theme_table(spark, small_dir, os.path.join(base, "themes")).first()
+    want = catalog.catalog_counts(spark, small_dir).first()
+    assert counts["tag_rows"] == counts["theme_rows"] == want["theme_rows"]
+    assert counts["distinct_themes"] == want["distinct_themes"]
+    assert counts["puzzles"] == want["puzzles"] - want["untagged"]
