@@ -198,3 +198,20 @@ def test_enriched_snapshot_and_theme_table_report_what_they_wrote(spark, small_d
     assert counts["tag_rows"] == counts["theme_rows"] == want["theme_rows"]
     assert counts["distinct_themes"] == want["distinct_themes"]
     assert counts["puzzles"] == want["puzzles"] - want["untagged"]
+
+
+def test_one_manifest_file_per_document_with_a_header(spark, small_dir):
+    out = os.path.join(_fresh(), "manifests")
+    rows = documents.export_manifest(spark, small_dir)
+    DOC.write_manifests(rows, out)
+    folders = sorted(d for d in os.listdir(out) if d.startswith("doc_id="))
+    assert len(folders) == rows.select("doc_id").distinct().count()
+    for folder in folders:
+        files = [f for f in os.listdir(os.path.join(out, folder)) if f.endswith(".csv")]
+        assert len(files) == 1, folder
+        with open(os.path.join(out, folder, files[0]), encoding="utf-8") as fh:
+            header = fh.readline().rstrip("\n").split("\t")
+            body = [line.rstrip("\n").split("\t") for line in fh]
+        assert header[:3] == ["chapter_num", "chapter_title", "puzzle_num"]
+        numbers = [int(r[2]) for r in body]
+        assert numbers == sorted(numbers) == list(range(1, len(numbers) + 1))
