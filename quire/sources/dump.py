@@ -85,16 +85,16 @@ def catalog(dump: DataFrame) -> DataFrame:
     """Puzzles a strict load accepts: id on one line only, rating present, numbers readable.
 
     Lines are grouped by id with partial aggregation, so a heavily repeated id
-    is collapsed on the map side before any shuffle.
+    is collapsed on the map side before any shuffle.  Each column is its own
+    aggregate, so a query that uses few columns reads and shuffles only those
+    (plus the numbers the acceptance rule needs).
     """
     lines = typed_lines(dump)
     payload = [c for c in lines.columns if c != "puzzle_id"]
-    grouped = (lines.groupBy("puzzle_id")
-               .agg(F.count(F.lit(1)).alias("_n"),
-                    F.any_value(F.struct(*payload)).alias("_row")))
-    return (grouped.filter((F.col("_n") == 1) & ~F.col("_row.bad") & ~F.col("_row.rating_missing"))
-            .select("puzzle_id", *[F.col(f"_row.{c}").alias(c) for c in payload])
-            .drop("bad", "rating_missing"))
+    grouped = lines.groupBy("puzzle_id").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in payload])
+    return (grouped.filter((F.col("_n") == 1) & ~F.col("bad") & ~F.col("rating_missing"))
+            .drop("_n", "bad", "rating_missing"))
 
 
 def parse_numeric_fields(dump: DataFrame) -> DataFrame:
