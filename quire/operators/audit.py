@@ -15,7 +15,8 @@ from quire.sources.configs import SET_SCHEMA, parse_requests
 from quire.sources.documents import _puzzles, render_order
 from quire.sources.rendered import cell_arrays
 
-BROADCAST_REQUESTS = 100_000
+# Most request text, in bytes, broadcast to the documents; beyond it both sides shuffle on book_id.
+BROADCAST_REQUEST_BYTES = 64 * 1024 * 1024
 VERDICT_CHECKS = ["duplicate_ids", "declared_total", "book_quota", "chapter_quota", "piece_quota",
                   "render_count", "sequence", "render_order", "id_gaps", "illegal_moves",
                   "render_duplicates"]
@@ -30,11 +31,12 @@ def _set_count_sum(ch):
 
 
 def documents_with_requests(docs: DataFrame, book_configs: DataFrame) -> DataFrame:
-    """Documents joined to their request (by book_id); requests are broadcast when few."""
+    """Documents joined to their request (by book_id); requests are broadcast when their text is small."""
     chapters_type = f"array<struct<title: string, sort: string, sets: array<{SET_SCHEMA}>>>"
     req = parse_requests(book_configs).select(
         "book_id", F.coalesce(F.col("req.chapters"), F.array().cast(chapters_type)).alias("req_chapters"))
-    if book_configs.count() <= BROADCAST_REQUESTS:
+    size = book_configs.agg(F.sum(F.length("config_text")).alias("n")).first()["n"] or 0
+    if size <= BROADCAST_REQUEST_BYTES:
         req = F.broadcast(req)
     return docs.join(req, "book_id", "inner")
 

@@ -54,11 +54,11 @@ NULL_LOW = -(2 ** 62)
 # only sets without a range reach.
 BAND_WIDTH = 100
 TOP_BAND = 40
-# Most (set, band) rows the matching join broadcasts; above it both sides are
-# shuffled on the join key instead.
-BROADCAST_SET_BANDS = 500_000
+# Most (set, band) rows the matching join broadcasts (a few hundred bytes each);
+# above it both sides are shuffled on the join key instead.
+BROADCAST_SET_BANDS = 200_000
 # Most chapters whose sort and flags are broadcast to the picks.
-BROADCAST_CHAPTERS = 1_000_000
+BROADCAST_CHAPTERS = 200_000
 # Largest quota ranked by an ordinary window.  Up to this bound Spark cuts
 # each task's candidates to the quota before the shuffle (its window group
 # limit, 1000 by default); a set without a count or with a larger one is an

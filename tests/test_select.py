@@ -254,3 +254,31 @@ def test_a_book_is_selected_the_same_alone_or_with_others(spark, small_dir):
         alone = S.select_books(rows, C.resolve_specs(cfg.filter(F.col("book_id") == book_id)))["picks"]
         assert sorted(map(tuple, alone.select(cols).collect())) == \
             sorted(tuple(r) for r in together if r["book_id"] == book_id), book_id
+
+
+def test_shuffled_joins_give_the_same_picks(spark, monkeypatch):
+    """Beyond the broadcast bounds the sets and chapters are shuffled instead; picks must not change."""
+    rng = random.Random(13)
+    corpus = random_corpus(rng, 60)
+    books = {i: random_book(rng) for i in range(1, 8)}
+    rows = [(p["id"], p["tags"], p["side"], p["piece"], p["rating"], p["pop"], p["plays"], "")
+            for p in corpus]
+    cols = ["book_id", "chapter_num", "chapter_pos", "set_index", "set_rank", "puzzle_id"]
+
+    def run():
+        picks = S.select_books(theme_rows(spark, rows), resolve_specs(requests(spark, books)))["picks"]
+        return sorted(map(tuple, picks.select(cols).collect()))
+
+    plain = run()
+    monkeypatch.setattr(S, "BROADCAST_SET_BANDS", 0)
+    monkeypatch.setattr(S, "BROADCAST_CHAPTERS", 0)
+    monkeypatch.setattr(S, "GROUP_LIMIT", 3)
+    # Spark would still broadcast small tables by itself; switch that off too.
+    for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        spark.conf.set(key, "-1")
+    try:
+        shuffled = run()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert shuffled == plain
