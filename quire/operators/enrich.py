@@ -48,6 +48,8 @@ def with_positions(df: DataFrame, prefix: str = "") -> DataFrame:
     ``moves`` is the trimmed, space-separated move text.  Runs as one
     ``mapInPandas`` stage; every input column passes through unchanged.
     """
+    from quire.session import ship_package
+    ship_package(df.sparkSession)
     schema = T.StructType(list(df.schema.fields) + _position_fields(prefix))
     names = [f.name for f in _position_fields(prefix)]
 
