@@ -223,8 +223,9 @@ req_sums AS (
   FROM req_chapters GROUP BY book_id
 ),
 quota AS (
-  SELECT d.doc_id, d.book_id, coalesce(rs.requested, 0) AS requested,
-         coalesce(list_sum(list_transform(d.d.chapters, lambda c: coalesce(len(c.puzzles), 0))), 0) AS delivered,
+  SELECT d.doc_id, d.book_id, CAST(coalesce(rs.requested, 0) AS BIGINT) AS requested,
+         CAST(coalesce(list_sum(list_transform(d.d.chapters, lambda c: coalesce(len(c.puzzles), 0))), 0) AS BIGINT)
+           AS delivered,
          coalesce(len(q.r.chapters), 0) AS config_chapters,
          coalesce(len(d.d.chapters), 0) AS doc_chapters
   FROM docs d JOIN requests q ON d.book_id = q.book_id LEFT JOIN req_sums rs ON rs.book_id = d.book_id
@@ -236,7 +237,7 @@ paired AS (
 ),
 chapter_quota AS (
   SELECT doc_id, chapter_num,
-         coalesce(list_sum(list_transform(rc.sets, lambda s: coalesce(s.count, 0))), 0) AS requested,
+         CAST(coalesce(list_sum(list_transform(rc.sets, lambda s: coalesce(s.count, 0))), 0) AS BIGINT) AS requested,
          coalesce(len(dc.puzzles), 0) AS delivered
   FROM paired
 ),
@@ -280,7 +281,8 @@ SELECT n.doc_id, n.chapter_num, n.piece, n.requested,
          AS passed
 FROM named n JOIN paired p ON n.doc_id = p.doc_id AND n.chapter_num = p.chapter_num""", """
 named AS (
-  SELECT doc_id, chapter_num, upper(s.first_move_piece) AS piece, sum(coalesce(s.count, 0)) AS requested
+  SELECT doc_id, chapter_num, upper(s.first_move_piece) AS piece,
+         CAST(sum(coalesce(s.count, 0)) AS BIGINT) AS requested
   FROM (SELECT doc_id, chapter_num, unnest(rc.sets) AS s FROM paired)
   WHERE s.first_move_piece IS NOT NULL
   GROUP BY ALL
@@ -293,8 +295,9 @@ SELECT a.doc_id, a.declared, a.actual, a.declared = a.actual AS total_matches,
 FROM actual a LEFT JOIN per_render r ON r.doc_id = a.doc_id
 GROUP BY a.doc_id, a.declared, a.actual""", """
 actual AS (
-  SELECT doc_id, n AS actual, CASE WHEN d.total_puzzle_count IS NOT NULL AND d.total_puzzle_count <> 0
-                                   THEN d.total_puzzle_count ELSE n END AS declared
+  SELECT doc_id, CAST(n AS BIGINT) AS actual,
+         CAST(CASE WHEN d.total_puzzle_count IS NOT NULL AND d.total_puzzle_count <> 0
+                   THEN d.total_puzzle_count ELSE n END AS BIGINT) AS declared
   FROM (SELECT doc_id, d,
                coalesce(list_sum(list_transform(d.chapters, lambda c: coalesce(len(c.puzzles), 0))), 0) AS n
         FROM docs)
@@ -384,8 +387,8 @@ AUDIT_VERDICT_SQL = _verdict_sql() + "\nSELECT * FROM verdict"
 INSPECT_BOOK_SQL = _verdict_sql() + """
 SELECT d.doc_id, d.book_id,
        (SELECT count(*) FROM rendered_books b WHERE b.doc_id = d.doc_id) AS n_renders,
-       coalesce((SELECT sum(failures) FROM verdict v WHERE v.doc_id = d.doc_id AND v."check" <> 'render_count'), 0)
-         AS n_failed,
+       CAST(coalesce((SELECT sum(failures) FROM verdict v
+                      WHERE v.doc_id = d.doc_id AND v."check" <> 'render_count'), 0) AS BIGINT) AS n_failed,
        coalesce((SELECT sum(failures) FROM verdict v WHERE v.doc_id = d.doc_id AND v."check" <> 'render_count'), 0)
          = 0 AS passed
 FROM book_documents d"""

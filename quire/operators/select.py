@@ -641,11 +641,12 @@ per_chapter AS (
 SELECT book_id, chapter_num, puzzle_count, white_count, black_count, CAST(NULL AS BIGINT) AS chapter_count
 FROM per_chapter
 UNION ALL
-SELECT book_id, NULL, sum(puzzle_count), sum(white_count), sum(black_count), count(*)
+SELECT book_id, NULL, CAST(sum(puzzle_count) AS BIGINT), CAST(sum(white_count) AS BIGINT),
+       CAST(sum(black_count) AS BIGINT), count(*)
 FROM per_chapter GROUP BY book_id"""
 
 SIDE_SECTIONS_SQL = _selection_ctes() + """
-SELECT book_id, chapter_num, CASE WHEN side_to_move = 'w' THEN 0 ELSE 1 END AS section,
+SELECT book_id, chapter_num, CAST(CASE WHEN side_to_move = 'w' THEN 0 ELSE 1 END AS BIGINT) AS section,
        row_number() OVER (PARTITION BY book_id, chapter_num, side_to_move ORDER BY chapter_pos) AS section_pos,
        puzzle_id
 FROM picks WHERE side_to_move IN ('w', 'b')"""

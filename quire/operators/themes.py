@@ -88,9 +88,9 @@ REQUIRE_MATE_AND_MATE_IN_TWO_SQL = _over_catalog(
     "SELECT puzzle_id, len(tags) AS n_tags FROM catalog "
     "WHERE list_contains(tags, 'mate') AND list_contains(tags, 'mateIn2')")
 CATALOG_COUNTS_SQL = _over_catalog(
-    "SELECT count(*) AS puzzles, sum(len(tags)) AS tag_rows, "
+    "SELECT count(*) AS puzzles, CAST(sum(len(tags)) AS BIGINT) AS tag_rows, "
     "(SELECT count(DISTINCT t) FROM (SELECT unnest(tags) AS t FROM catalog)) AS distinct_themes, "
-    "sum(len(tags)) AS theme_rows, count(*) FILTER (WHERE len(tags) = 0) AS untagged FROM catalog")
+    "CAST(sum(len(tags)) AS BIGINT) AS theme_rows, count(*) FILTER (WHERE len(tags) = 0) AS untagged FROM catalog")
 SOLVER_SIDE_SQL = _over_catalog(
     "SELECT puzzle_id, CASE WHEN len(regexp_extract_all(fen, '[^ \\t\\n\\v\\f\\r]+')) < 2 THEN NULL "
     "WHEN regexp_extract_all(fen, '[^ \\t\\n\\v\\f\\r]+')[2] = 'w' THEN 'b' ELSE 'w' END AS side_to_move "

@@ -205,7 +205,7 @@ entries AS (
   FROM (SELECT *, unnest(range(1, len(ch.puzzles) + 1)) AS j FROM chapters)
 ),
 sections AS (
-  SELECT doc_id, chapter_num, n_chapters, 0 AS section, coalesce(ch.title, ch.label) AS chapter_title,
+  SELECT doc_id, chapter_num, n_chapters, CAST(0 AS BIGINT) AS section, coalesce(ch.title, ch.label) AS chapter_title,
          CASE WHEN ch.groups IS NOT NULL THEN coalesce(ch.groups.white_to_move, [])
               ELSE list_filter(coalesce(ch.puzzles, []), lambda x: x.side_to_move = 'w') END AS items
   FROM chapters

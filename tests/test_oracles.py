@@ -47,3 +47,15 @@ def test_query_matches_sql(spark, duck, mid_dir, name):
     want = sorted((tuple(_norm(v) for v in row) for row in expected_rel.fetchall()), key=repr)
     assert len(got) == len(want)
     assert got == want
+
+
+DUCK_TYPES = {"bigint": "BIGINT", "string": "VARCHAR", "double": "DOUBLE", "boolean": "BOOLEAN",
+              "array<string>": "VARCHAR[]", "array<bigint>": "BIGINT[]"}
+
+
+@pytest.mark.parametrize("name", sorted(oracle_queries()))
+def test_sql_types_match_the_query(spark, duck, mid_dir, name):
+    rel = duck.sql(oracle_queries()[name])
+    sql_types = dict(zip(rel.columns, [str(t) for t in rel.types]))
+    for field in _query(name)(spark, mid_dir).schema.fields:
+        assert sql_types.get(field.name) == DUCK_TYPES[field.dataType.simpleString()], field.name
