@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators, grouped by pipeline stage."""
+"""DataFrame-to-DataFrame operators, grouped by processing stage."""

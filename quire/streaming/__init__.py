@@ -1,0 +1,7 @@
+"""No streaming jobs.
+
+The corpus, the book requests and the built documents are bounded tables, so
+every job is a batch job.  The one incremental behaviour, resuming an
+enrichment that stopped part-way, is a batch job over the last snapshot:
+``quire.plans.catalog.resume_snapshot``.
+"""
