@@ -134,13 +134,16 @@ def sequence(cells: DataFrame) -> DataFrame:
 
 
 def render_order_mismatches(rendered: DataFrame, numbering: DataFrame, cells: DataFrame) -> DataFrame:
+    """Positions where a file's cell differs from its document's, or exists on one side only."""
     expected = (rendered.select("render_id", "doc_id")
                 .join(numbering.select("doc_id", F.col("display_id").alias("pos"),
                                        F.col("position").alias("expected_fen")), "doc_id")
-                .select("render_id", "pos", "expected_fen"))
-    got = cells.select("render_id", "pos", F.col("fen").alias("rendered_fen"))
+                .select("render_id", "pos", "expected_fen", F.lit(True).alias("_expected")))
+    got = cells.select("render_id", "pos", F.col("fen").alias("rendered_fen"), F.lit(True).alias("_rendered"))
     both = expected.join(got, ["render_id", "pos"], "full_outer")
-    return both.filter(~F.col("expected_fen").eqNullSafe(F.col("rendered_fen")))
+    one_side = F.col("_expected").isNull() | F.col("_rendered").isNull()
+    return (both.filter(one_side | ~F.col("expected_fen").eqNullSafe(F.col("rendered_fen")))
+            .select("render_id", "pos", "expected_fen", "rendered_fen"))
 
 
 def display_id_gaps(rendered: DataFrame, docs: DataFrame) -> DataFrame:
