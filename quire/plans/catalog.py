@@ -92,7 +92,7 @@ def build_theme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = catalog(spark, data_dir).select("puzzle_id", "fen", "moves", "move_count", "tags")
     positioned = E.with_positions(cat).withColumn("side_to_move", E.solver_side("fen"))
-    return R.replay(R.solver_line(positioned))
+    return R.replay_puzzles(positioned)
 
 
 def solver_line(spark: SparkSession, data_dir: str) -> DataFrame:
