@@ -29,9 +29,14 @@ def book_documents(picks: DataFrame, books: DataFrame, chapters: DataFrame,
                    deliveries: DataFrame, part_size: int = BOOK_PART_SIZE) -> DataFrame:
     """``(book_id, part, doc_text)``: every chapter of the request, empty ones included.
 
-    ``picks`` carry every puzzle column.  Part 0 is the book document; it
+    ``picks`` carry every puzzle column; when they lack the display position
+    it is derived here, for the picks alone.  Part 0 is the book document; it
     holds the puzzle lists itself when the book fits in one part.
     """
+    if "display_fen" not in picks.columns:
+        from quire.operators.enrich import with_positions
+        picks = (with_positions(picks, prefix="_p_").withColumn("display_fen", F.col("_p_display_fen"))
+                 .drop("_p_display_fen", "_p_display_error", "_p_first_move_piece"))
     puzzle = F.struct(
         F.col("puzzle_id"), F.col("fen"), tokens("moves").alias("moves"), F.col("move_count"),
         *[F.col(c) for c in PUZZLE_FIELDS[4:]])

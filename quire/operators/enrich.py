@@ -192,7 +192,8 @@ played AS (
   FROM castled
 ),
 flagged AS (
-  SELECT *, kind = 'P' AND dst = ep AND abs(dst - src) IN (7, 9) AND captured = '.' AS ep_capture,
+  SELECT *, coalesce(kind = 'P' AND dst = ep AND abs(dst - src) IN (7, 9) AND captured = '.', false)
+           AS ep_capture,
          kind_after = 'K' AND captured <> '.' AND (captured = upper(captured)) = white AS castle_own,
          CASE WHEN white THEN (CASE WHEN ep >= 8 THEN ep - 8 ELSE ep + 56 END) ELSE ep + 8 END AS ep_square
   FROM played

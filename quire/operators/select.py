@@ -42,11 +42,13 @@ SET_SORT_FIELDS = ["rating", "popularity", "nb_plays", "rating_deviation",
 NUMERIC_FIELDS = ["move_count", "rating", "rating_deviation", "popularity", "nb_plays"]
 TEXT_FIELDS = ["puzzle_id", "fen", "moves", "game_url", "opening_tags", "side_to_move",
                "first_move_piece", "display_fen"]
-# Columns carried from a theme row into the candidates: every puzzle column, so
-# a selection can be written as a book without going back to the catalog.
+# Columns carried from a theme row into the candidates: every puzzle column
+# but the display position, which needs the chess stage and is derived for
+# the picks alone when a book is written (or for the rows when a chapter
+# sort names it).
 CARRIED = ["theme", "puzzle_id", "fen", "moves", "move_count", "rating", "rating_deviation",
            "popularity", "nb_plays", "game_url", "opening_tags", "side_to_move",
-           "first_move_piece", "display_fen"]
+           "first_move_piece"]
 NULL_LOW = -(2 ** 62)
 # Rating bands of the matching join: a set is paired only with rows in the
 # bands its rating range covers.  Ratings below 0 or above the top band are

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.board import with_first_move_piece
 from quire.operators import enrich as E
 from quire.operators import select as S
 from quire.operators import themes as TH
@@ -25,19 +26,29 @@ def specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.resolve_specs(requests(spark, data_dir))
 
 
-def selectable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def selectable_rows(spark: SparkSession, data_dir: str, with_display: bool = False) -> DataFrame:
     """Theme rows with side, piece and the tag array, ready for matching.
 
-    The chess stage runs once per puzzle: the selection reads its result from
-    several branches, so it is checkpointed once instead of recomputed in each.
+    The solver's side and first piece are column expressions, so matching
+    runs without a Python pass over the corpus; the chess stage runs on the
+    rows only when a chapter sort names the display position.  The rows are
+    checkpointed once: the selection reads them from several branches, and
+    reading a written table twice is cheaper than shuffling the export twice.
     """
-    enriched = materialize(E.with_positions(catalog(spark, data_dir))
-                           .withColumn("side_to_move", E.solver_side("fen")))
-    return TH.theme_rows(enriched, keep_tags=True)
+    rows = with_first_move_piece(catalog(spark, data_dir)).withColumn("side_to_move", E.solver_side("fen"))
+    if with_display:
+        positioned = E.with_positions(rows, prefix="_p_")
+        rows = (positioned.withColumn("display_fen", F.col("_p_display_fen"))
+                .drop("_p_display_fen", "_p_display_error", "_p_first_move_piece"))
+    else:
+        rows = rows.withColumn("display_fen", F.lit(None).cast("string"))
+    return TH.theme_rows(materialize(rows), keep_tags=True)
 
 
 def selection(spark: SparkSession, data_dir: str) -> S.Selection:
-    return S.select_books(selectable_rows(spark, data_dir), specs(spark, data_dir))
+    sp = specs(spark, data_dir)
+    needs_display = sp.filter(F.col("chapter_sort").contains('"display_fen"')).limit(1).count() > 0
+    return S.select_books(selectable_rows(spark, data_dir, needs_display), sp)
 
 
 def resolve_specs(spark: SparkSession, data_dir: str) -> DataFrame:

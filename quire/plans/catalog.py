@@ -69,7 +69,10 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_move_piece(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _positions(spark, data_dir).select("puzzle_id", "first_move_piece")
+    """The solver's first piece from column expressions (no Python stage)."""
+    from quire.functions.board import with_first_move_piece
+    cat = catalog(spark, data_dir).select("puzzle_id", "fen", "moves")
+    return with_first_move_piece(cat).select("puzzle_id", "first_move_piece")
 
 
 def display_position(spark: SparkSession, data_dir: str) -> DataFrame:
