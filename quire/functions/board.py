@@ -43,16 +43,22 @@ def _clock_ok(field: Column) -> Column:
 
 def with_first_move_piece(df: DataFrame, fen: str = "fen", moves: str = "moves",
                           out: str = "first_move_piece") -> DataFrame:
-    """Add ``out``: the upper-case piece on move 1's source square after move 0, else null."""
-    f, m = tokens(fen), tokens(moves)
+    """Add ``out``: the upper-case piece on move 1's source square after move 0, else null.
+
+    Intermediate values are staged as columns so that each regular
+    expression runs once per row rather than once per branch that reads it.
+    """
+    original = set(df.columns)
+    df = df.withColumns({"_f": tokens(fen), "_m": tokens(moves)})
+    f, m = F.col("_f"), F.col("_m")
     board_text = F.get(f, 0)
-    ranks = F.split(board_text, "/")
+    expanded = _expand(board_text)
     fen_ok = (
         (F.size(f) >= 1) & (F.size(f) <= 6)
-        & (F.size(ranks) == 8)
         & board_text.rlike(r"^[pnbrqkPNBRQK1-8/]*$")
         & ~board_text.rlike(r"[1-8][1-8]")
-        & F.forall(ranks, lambda r: F.length(_expand(r)) == 8)
+        # Eight ranks of exactly eight squares once digits are expanded.
+        & expanded.rlike(r"^([^/]{8}/){7}[^/]{8}$")
         & ((F.size(f) < 2) | F.get(f, 1).isin("w", "b"))
         & ((F.size(f) < 3) | (F.get(f, 2) == "-")
            | F.get(f, 2).rlike(r"^[KQABCDEFGH]{0,4}[kqabcdefgh]{0,4}$"))
@@ -61,7 +67,7 @@ def with_first_move_piece(df: DataFrame, fen: str = "fen", moves: str = "moves",
         & ((F.size(f) < 6) | _clock_ok(F.get(f, 5))))
     m0, m1 = F.get(m, 0), F.get(m, 1)
     staged = df.withColumns({
-        "_e": F.replace(_expand(board_text), F.lit("/"), F.lit("")),
+        "_e": F.replace(expanded, F.lit("/"), F.lit("")),
         "_fen_ok": F.coalesce(fen_ok, F.lit(False)),
         "_white": (F.size(f) < 2) | (F.get(f, 1) == "w"),
         "_ep": F.when((F.size(f) >= 4) & F.get(f, 3).rlike(r"^[a-h][1-8]$"), _square(F.get(f, 3))),
@@ -106,5 +112,4 @@ def with_first_move_piece(df: DataFrame, fen: str = "fen", moves: str = "moves",
     valid = (F.col("_two") & F.col("_fen_ok") & (F.col("_null") | F.col("_move_ok"))
              & (F.col("_null") | (F.col("_pc") != ".")) & F.col("_solver_ok") & ~F.coalesce(broken, F.lit(False)))
     piece = F.when(F.coalesce(valid, F.lit(False)) & (after != "."), F.upper(after))
-    return staged.withColumn(out, piece).drop(*[c for c in staged.columns if c.startswith("_")
-                                                and c not in df.columns])
+    return staged.withColumn(out, piece).drop(*[c for c in staged.columns if c not in original])
