@@ -33,10 +33,11 @@ def book_documents(picks: DataFrame, books: DataFrame, chapters: DataFrame,
     it is derived here, for the picks alone.  Part 0 is the book document; it
     holds the puzzle lists itself when the book fits in one part.
     """
+    positioned = picks
     if "display_fen" not in picks.columns:
         from quire.operators.enrich import with_positions
-        picks = (with_positions(picks, prefix="_p_").withColumn("display_fen", F.col("_p_display_fen"))
-                 .drop("_p_display_fen", "_p_display_error", "_p_first_move_piece"))
+        positioned = (with_positions(picks, prefix="_p_").withColumn("display_fen", F.col("_p_display_fen"))
+                      .drop("_p_display_fen", "_p_display_error", "_p_first_move_piece"))
     puzzle = F.struct(
         F.col("puzzle_id"), F.col("fen"), tokens("moves").alias("moves"), F.col("move_count"),
         *[F.col(c) for c in PUZZLE_FIELDS[4:]])
@@ -47,7 +48,8 @@ def book_documents(picks: DataFrame, books: DataFrame, chapters: DataFrame,
     sizes = counts.groupBy("book_id").agg(F.sum("puzzle_count").alias("book_size"))
     whole = F.col("book_size") <= part_size
     chunk = F.when(whole, F.lit(0)).otherwise(F.floor((F.col("chapter_pos") - 1) / part_size)).cast("bigint")
-    rows = (picks.select("book_id", "chapter_num", "chapter_pos", puzzle.alias("p"))
+    # Only the puzzle lists need the display position; counts come from the picks as they are.
+    rows = (positioned.select("book_id", "chapter_num", "chapter_pos", puzzle.alias("p"))
             .join(sizes, "book_id").withColumn("whole", whole).withColumn("chunk", chunk))
     # Each group holds at most part_size puzzles: a whole book is that small,
     # and a larger one is cut into chunks of that size.
