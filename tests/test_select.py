@@ -282,3 +282,25 @@ def test_shuffled_joins_give_the_same_picks(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert shuffled == plain
+
+
+def _physical(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plan_scans_rows_once_per_branch_whatever_the_number_of_sets(spark):
+    """One set or sixty: a broadcast join on theme, a per-task quota cut, and the same row scans."""
+    rows = theme_rows(spark, CORPUS)
+    few = requests(spark, {1: one_chapter({"themes": ["pin"], "count": 2})})
+    many_sets = [{"themes": [t], "count": c, "rating": [lo, lo + 300]}
+                 for t in ("pin", "fork") for c in (1, 2, 3) for lo in range(900, 1900, 100)]
+    many = requests(spark, {b: one_chapter(*many_sets) for b in (1, 2)})
+    plans = {}
+    for name, cfg in (("few", few), ("many", many)):
+        top = S.select_books(rows, resolve_specs(cfg))["top"]
+        top.write.format("noop").mode("overwrite").save()
+        plans[name] = _physical(top)
+    for plan in plans.values():
+        assert "BroadcastHashJoin" in plan
+        assert "WindowGroupLimit" in plan
+    assert plans["few"].count("LocalTableScan") == plans["many"].count("LocalTableScan")
