@@ -94,8 +94,9 @@ def select_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def set_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Counting needs the kept picks only, not their order in the chapter.
     sel = selection(spark, data_dir)
-    return S.set_deliveries(specs(spark, data_dir), sel["picks"])
+    return S.set_deliveries(specs(spark, data_dir), sel["kept"])
 
 
 def set_pool_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def set_pool_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     sel = selection(spark, data_dir)
-    return S.book_totals(C.request_chapters(requests(spark, data_dir)), sel["picks"])
+    return S.book_totals(C.request_chapters(requests(spark, data_dir)), sel["kept"])
 
 
 def side_sections(spark: SparkSession, data_dir: str) -> DataFrame:
