@@ -106,3 +106,15 @@ def test_quotas_against_a_request(spark, docs):
     assert shortfall == [(2, 0, 2, 1, "w", 1400, 1600, "r")]
     pieces = rows_of(A.piece_quota(joined), ["chapter_num", "piece", "requested", "actual", "passed"])
     assert pieces == [(2, "R", 2, 1, False)]
+
+
+def test_side_labels_match_exact_letters_only(spark):
+    from quire.operators import profile as P
+    # A made-up document whose entries spell the side in several ways.
+    doc = {"title": "s", "chapters": [{"title": "c", "puzzles": [
+        _puzzle("p1", "w", "F1"), _puzzle("p2", "white", "F2"), _puzzle("p3", "W", "F3"),
+        _puzzle("p4", "BLACK", "F4"), _puzzle("p5", None, "F5")]}]}
+    table = spark.createDataFrame([(2, 7, json.dumps(doc))], "doc_id bigint, book_id bigint, doc_text string")
+    docs = DOC.parse_documents(table)
+    got = rows_of(P.side_distribution(docs, DOC.book_entries(docs)), ["side", "side_count", "pct"])
+    assert got == sorted([("White", 2, 40.0), ("W", 1, 20.0), ("Black", 1, 20.0), ("", 1, 20.0)], key=repr)
