@@ -90,15 +90,25 @@ def with_first_move_piece(df: DataFrame, fen: str = "fen", moves: str = "moves",
                  .otherwise(dst0)),
     })
     dst, white, ep = F.col("_dst"), F.col("_white"), F.col("_ep")
-    captured = _at(e, dst)
-    kind = F.upper(F.col("_pc"))
-    kind_after = F.coalesce(F.upper(F.col("_promo")), kind)
-    ep_capture = F.coalesce((kind == "P") & (dst == ep) & F.abs(dst - src).isin(7, 9) & (captured == "."),
-                            F.lit(False))
-    castle_own = (kind_after == "K") & (captured != ".") & ((captured == F.upper(captured)) == white)
-    ep_square = F.when(white, F.when(ep >= 8, ep - 8).otherwise(ep + 56)).otherwise(ep + 8)
-    rank_base = F.when(white, F.lit(0)).otherwise(F.lit(56))
-    a_side = dst % 8 < src % 8
+    staged = staged.withColumns({
+        "_captured": _at(e, dst),
+        "_kind": F.upper(F.col("_pc")),
+        "_a_side": dst % 8 < src % 8,
+        "_rank_base": F.when(white, F.lit(0)).otherwise(F.lit(56)),
+        "_ep_square": F.when(white, F.when(ep >= 8, ep - 8).otherwise(ep + 56)).otherwise(ep + 8),
+    })
+    captured, kind = F.col("_captured"), F.col("_kind")
+    staged = staged.withColumns({
+        "_kind_after": F.coalesce(F.upper(F.col("_promo")), kind),
+        "_ep_capture": F.coalesce((kind == "P") & (dst == ep) & F.abs(dst - src).isin(7, 9) & (captured == "."),
+                                  F.lit(False)),
+    })
+    kind_after, ep_capture = F.col("_kind_after"), F.col("_ep_capture")
+    staged = staged.withColumn(
+        "_castle_own", F.coalesce((kind_after == "K") & (captured != ".") & ((captured == F.upper(captured)) == white),
+                                  F.lit(False)))
+    castle_own, a_side, rank_base = F.col("_castle_own"), F.col("_a_side"), F.col("_rank_base")
+    ep_square = F.col("_ep_square")
     q = F.col("_q")
     after = (F.when(F.col("_null"), _at(e, q))
              .when(castle_own & (q == rank_base + F.when(a_side, 2).otherwise(6)), F.lit("K"))
