@@ -37,3 +37,22 @@ def test_numbers_read_like_python(spark, values):
            df.select("i", parse_int("v").alias("n"), is_bad_number("v").alias("bad")).collect()}
     for i, v in enumerate(values):
         assert got[i] == expected(v), repr(v)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10 ** 9, 10 ** 9), st.integers(1, 10 ** 6)), min_size=1, max_size=40),
+       st.sampled_from([0, 1, 2]))
+def test_means_round_half_away_from_zero_and_floor_exactly(spark, pairs, digits):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pyspark.sql import functions as F
+
+    from quire.functions.text import mean_floor, round_mean
+    df = spark.createDataFrame([(i, t, n) for i, (t, n) in enumerate(pairs)], "i int, t bigint, n bigint")
+    got = {r["i"]: (r["m"], r["f"]) for r in df.select(
+        "i", round_mean(F.col("t"), F.col("n"), digits).alias("m"), mean_floor(F.col("t"), F.col("n")).alias("f"))
+        .collect()}
+    for i, (t, n) in enumerate(pairs):
+        exact = (Decimal(t) / Decimal(n)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP)
+        assert got[i][0] == float(exact), (t, n, digits)
+        assert got[i][1] == t // n, (t, n)
