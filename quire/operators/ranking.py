@@ -42,8 +42,11 @@ def global_row_number(df: DataFrame, group_cols: list[str], order_cols: list, ou
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + order
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = (ranged.withColumn("_task", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id()))
+    # The task and sequence numbers are read twice (counts, then the join back),
+    # so they are written once: a recomputation could place rows differently.
+    from quire.session import materialize
+    tagged = materialize(ranged.withColumn("_task", F.spark_partition_id())
+                         .withColumn("_seq", F.monotonically_increasing_id()))
     stats = (tagged.groupBy("_task", *group_cols)
              .agg(F.min("_seq").alias("_seq0"), F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
