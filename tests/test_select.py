@@ -304,3 +304,20 @@ def test_plan_scans_rows_once_per_branch_whatever_the_number_of_sets(spark):
         assert "BroadcastHashJoin" in plan
         assert "WindowGroupLimit" in plan
     assert plans["few"].count("LocalTableScan") == plans["many"].count("LocalTableScan")
+
+
+@pytest.mark.parametrize("partitions", [3, 8, 16])
+def test_global_row_number_equals_a_window_at_any_partition_count(spark, partitions):
+    from pyspark.sql import Window
+    from quire.operators.ranking import global_row_number
+    # Made-up rows: one hot group holding most rows, ties on the first key broken by the id.
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 5).cast("string")).alias("g"),
+        (F.col("id") % 37).alias("k"), F.col("id"))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = global_row_number(df, ["g"], ["k", "id"], "r").select("g", "id", "r").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("k", "id"))).select("g", "id", "r")
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want.collect()))
