@@ -42,8 +42,7 @@ RULES = (
     Rule("mean word length", "word_chars / n_words", 3, 10),
     Rule("symbols per word", "n_symbols / n_words", None, 0.1),
     Rule("share of stop words", "n_stop_words / n_words", 0.06, None),
-    Rule("share of words without a letter", "n_other_words / n_words", None, 0.2),
-    Rule("share of shouted words", "n_shouted_words / n_words", None, 0.4),
+    Rule("share of plain letters", "n_plain_letters / word_chars", 0.6, None),
     Rule("share of repeated lines", "n_dup_lines / n_lines", None, 0.3),
 )
 
@@ -51,27 +50,38 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 
+#: A window's place in its text takes this many low bits beside its hash.
+PLACE_BITS = 28
+
+
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found at least twice in the text.
 
-    The windows are sorted by hash so that equal ones become neighbours, and
-    the union of the repeated ones is measured in text order.
+    Most texts repeat no window, which the number of distinct hashes shows.  In
+    the others, windows are sorted by hash so that equal ones become
+    neighbours, and the union of the repeated ones is measured in text order.
     """
-    windows = F.when(F.size(words) >= 3, F.sort_array(F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("h"), i.alias("i")))))
+    def place(packed: Column) -> Column:
+        return packed.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+
+    def twins(ordered: Column) -> Column:
+        def equal(w: Column, other: Column) -> Column:
+            near = F.coalesce(F.shiftright(w, PLACE_BITS) == F.shiftright(other, PLACE_BITS), F.lit(False))
+            return near & (F.slice(words, place(w) + 1, 3) == F.slice(words, place(other) + 1, 3))
+        again = F.filter(ordered, lambda w, k: equal(w, F.get(ordered, k - 1)) | equal(w, F.get(ordered, k + 1)))
+        return F.sort_array(F.transform(again, place))
 
-    def twins(sorted_windows: Column) -> Column:
-        def again(w: Column, k: Column) -> Column:
-            before = F.get(sorted_windows, k - 1)["h"].eqNullSafe(w["h"])
-            return before | F.get(sorted_windows, k + 1)["h"].eqNullSafe(w["h"])
-        return F.sort_array(F.transform(F.filter(sorted_windows, again), lambda w: w["i"]))
+    def covered(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda h, i: F.shiftleft(h, PLACE_BITS).bitwiseOR(i.cast("long")))
+        return F.aggregate(
+            bind(F.sort_array(packed), twins), F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")),
+            lambda done, i: F.struct(i.alias("last"), (done["n"] + F.least(F.lit(3), i - done["last"])).alias("n")),
+            lambda done: done["n"])
 
-    covered = F.aggregate(
-        bind(windows, twins), F.struct(F.lit(-3).alias("last"), F.lit(0).cast("long").alias("n")),
-        lambda done, i: F.struct(i.alias("last"), (done["n"] + F.least(F.lit(3), i - done["last"])).alias("n")),
-        lambda done: done["n"])
-    return F.coalesce(covered, F.lit(0).cast("long"))
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3),
+                          lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2]))
+    return F.when(F.size(words) > 3, bind(windows, lambda h: F.when(
+        F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))).otherwise(0)
 
 
 def measures(text: Column) -> Column:
@@ -81,7 +91,6 @@ def measures(text: Column) -> Column:
     can repeat the splitting.  An empty text has 0 everywhere.
     """
     def of(words: Column, lines: Column) -> Column:
-        bare = F.transform(words, lambda w: F.lower(F.regexp_replace(w, r"^\p{P}+|\p{P}+$", "")))
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -89,9 +98,9 @@ def measures(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
-            "n_stop_words": F.size(F.filter(bare, lambda w: w.isin(*STOP_WORDS))),
-            "n_other_words": F.size(F.filter(words, lambda w: ~w.rlike(r"\p{L}"))),
-            "n_shouted_words": F.size(F.filter(words, lambda w: w.rlike(r"^\P{Ll}*+$") & w.rlike(r"\p{Lu}\P{Ll}*\p{Lu}"))),
+            "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)))),
+            # Small letters, and letters of scripts that have no capitals.
+            "n_plain_letters": F.length(F.regexp_replace(text, r"[^\p{Ll}\p{Lo}]+", "")),
         }
         return F.struct(*[v.cast("long").alias(k) for k, v in values.items()])
 
