@@ -43,7 +43,7 @@ RULES = (
     Rule("symbols per word", "n_symbols / n_words", None, 0.1),
     Rule("share of stop words", "n_stop_words / n_words", 0.06, None),
     Rule("share of plain letters", "n_plain_letters / word_chars", 0.6, None),
-    Rule("share of repeated lines", "n_dup_lines / n_lines", None, 0.3),
+    Rule("share of repeated lines", "n_dup_lines / n_lines", None, 0.5),
 )
 
 MIN_WORDS = 50
