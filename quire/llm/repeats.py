@@ -26,8 +26,8 @@ from quire.session import ship_package
 
 #: Windows filed together; longer texts are filed piece by piece.
 PIECE = 1 << 19
-#: A file with more distinct segments is decided window by window over many tasks instead of in one shard.
-FILE_SEGMENTS = 500
+#: A file with more distinct segments is decided window by window over many tasks; smaller ones share a shard.
+FILE_SEGMENTS = 50
 
 
 @dataclass(frozen=True)
