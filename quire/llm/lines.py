@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.columns import text_of
 from quire.llm.hashing import mix64
-from quire.llm.scratch import stored
+from quire.llm.scratch import sent_if_small, stored
 from quire.session import ship_package
 from quire.sources.tables import read_table
 
@@ -70,6 +70,7 @@ def candidate_lines(lines: DataFrame) -> DataFrame:
     long_enough = lines.filter(F.col("size") >= MIN_CHARS)
     rests = long_enough.select("a", "b", "doc_id", "line_no", F.posexplode("rests").alias("k", "rest"))
     shared = rests.groupBy("rest").agg(F.min("a").alias("low"), F.max("a").alias("high")).filter("low != high").select("rest")
+    shared = sent_if_small(stored(shared, "shared-rests"))
     return (rests.join(shared, "rest").groupBy("a", "b")
             .agg(F.min(place).alias("first"), F.collect_set("k").alias("quarters")))
 
@@ -91,7 +92,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     keyed = stored(keyed_lines(docs), "lines")
     place = F.struct("doc_id", "line_no")
-    candidates = candidate_lines(keyed).select("a", "b", "quarters", "first.*")
+    candidates = sent_if_small(stored(candidate_lines(keyed).select("a", "b", "quarters", "first.*"), "candidates"))
     texts = stored(lines_of(docs).join(candidates, ["doc_id", "line_no"]), "close-lines")
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.session import ensure_checkpoint_dir
 
@@ -19,3 +20,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: A table of short rows up to this long may be sent to every executor.
+SENT_ROWS = 200_000
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for a broadcast when its counted rows allow it; else joins shuffle it."""
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
