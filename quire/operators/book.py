@@ -1,145 +1,66 @@
 """Nest selected puzzles into book documents (the JSON a typesetter reads).
 
-A book whose picks fit in one part (``part_size`` puzzles) is one document:
-chapters in order, each with its puzzles, side groups, deliveries and counts.
-A larger book -- a set without a count can pull in a large share of the
-corpus -- is written as a header document (part 0: the chapters with their
-counts and deliveries, no puzzle lists) and numbered part documents of at most
-``part_size`` puzzles each.  Every list is therefore built from a bounded
-group, and no task ever nests an unbounded book into one row.
+Every book is one document whatever its size: chapters in order, each with its
+puzzles, side groups, deliveries and counts.  Puzzles are nested chapter by
+chapter, so only the last step holds a whole book, as its reader does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import tokens
 
 PUZZLE_FIELDS = ["puzzle_id", "fen", "moves", "move_count", "rating", "rating_deviation", "popularity",
                  "nb_plays", "game_url", "opening_tags", "side_to_move", "first_move_piece", "display_fen"]
-BOOK_PART_SIZE = 5000
 
 
 def _sorted_values(key: str, value: str) -> Column:
     return F.transform(F.sort_array(F.collect_list(F.struct(key, value))), lambda x: x[value])
 
 
-def book_documents(picks: DataFrame, books: DataFrame, chapters: DataFrame,
-                   deliveries: DataFrame, part_size: int = BOOK_PART_SIZE) -> DataFrame:
-    """``(book_id, part, doc_text)``: every chapter of the request, empty ones included.
+def with_display(picks: DataFrame) -> DataFrame:
+    """``picks`` with the position the reader sees, derived here when they lack it."""
+    if "display_fen" in picks.columns:
+        return picks
+    from quire.operators.enrich import with_positions
+    return (with_positions(picks, prefix="_p_").withColumn("display_fen", F.col("_p_display_fen"))
+            .drop("_p_display_fen", "_p_display_error", "_p_first_move_piece"))
 
-    ``picks`` carry every puzzle column; when they lack the display position
-    it is derived here, for the picks alone.  Part 0 is the book document; it
-    holds the puzzle lists itself when the book fits in one part.
-    """
-    positioned = picks
-    if "display_fen" not in picks.columns:
-        from quire.operators.enrich import with_positions
-        positioned = (with_positions(picks, prefix="_p_").withColumn("display_fen", F.col("_p_display_fen"))
-                      .drop("_p_display_fen", "_p_display_error", "_p_first_move_piece"))
+
+def book_documents(picks: DataFrame, books: DataFrame, chapters: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``(book_id, doc_text)``: one document per request with every chapter of it, empty ones included."""
     puzzle = F.struct(
         F.col("puzzle_id"), F.col("fen"), tokens("moves").alias("moves"), F.col("move_count"),
         *[F.col(c) for c in PUZZLE_FIELDS[4:]])
-    counts = picks.groupBy("book_id", "chapter_num").agg(
-        F.count(F.lit(1)).alias("puzzle_count"),
-        F.count_if(F.col("side_to_move") == "w").alias("white_to_move_count"),
-        F.count_if(F.col("side_to_move") == "b").alias("black_to_move_count"))
-    sizes = counts.groupBy("book_id").agg(F.sum("puzzle_count").alias("book_size"))
-    whole = F.col("book_size") <= part_size
-    chunk = F.when(whole, F.lit(0)).otherwise(F.floor((F.col("chapter_pos") - 1) / part_size)).cast("bigint")
     # Only the puzzle lists need the display position; counts come from the picks as they are.
-    rows = (positioned.select("book_id", "chapter_num", "chapter_pos", puzzle.alias("p"))
-            .join(sizes, "book_id").withColumn("whole", whole).withColumn("chunk", chunk))
-    # Each group holds at most part_size puzzles: a whole book is that small,
-    # and a larger one is cut into chunks of that size.
-    lists = rows.groupBy("book_id", "chapter_num", "chunk", "whole").agg(
-        _sorted_values("chapter_pos", "p").alias("puzzles"),
-        F.min("chapter_pos").alias("first_position"))
+    lists = (with_display(picks).select("book_id", "chapter_num", "chapter_pos", puzzle.alias("p"))
+             .groupBy("book_id", "chapter_num").agg(_sorted_values("chapter_pos", "p").alias("puzzles")))
     sets = deliveries.groupBy("book_id", "chapter_num").agg(
         F.sort_array(F.collect_list(F.struct("set_index", "count_requested", "count_delivered")))
         .alias("set_deliveries"))
-    whole_docs = _whole_documents(lists.filter("whole").drop("chunk", "whole", "first_position"),
-                                  books.join(sizes, "book_id", "left_anti"),
-                                  books.join(sizes.filter(whole), "book_id", "left_semi"),
-                                  chapters, counts, sets)
-    headers = _header_documents(books.join(sizes.filter(~whole), "book_id", "left_semi"),
-                                chapters, counts, sets, part_size)
-    parts = _part_documents(lists.filter(~F.col("whole")), counts, part_size)
-    return whole_docs.unionByName(headers).unionByName(parts)
-
-
-def _chapter_rows(chapters: DataFrame, books: DataFrame, counts: DataFrame, sets: DataFrame) -> DataFrame:
-    return (chapters.select("book_id", "chapter_num", "chapter_title")
-            .join(books.select("book_id"), "book_id", "left_semi")
-            .join(counts, ["book_id", "chapter_num"], "left")
-            .join(sets, ["book_id", "chapter_num"], "left")
-            .fillna(0, ["puzzle_count", "white_to_move_count", "black_to_move_count"]))
-
-
-def _book_json(books: DataFrame, per_book: DataFrame, chapter_type: str, extra: list[Column]) -> DataFrame:
-    doc = (books.join(per_book, "book_id", "left")
-           .withColumn("chapters", F.coalesce("chapters", F.array().cast(chapter_type))))
-    total = F.aggregate("chapters", F.lit(0).cast("bigint"), lambda acc, ch: acc + ch["puzzle_count"])
-    body = F.struct("title", "subtitle", "author", "publisher", "toc", "chapter_title_pages",
-                    total.alias("total_puzzle_count"), *extra, "chapters")
-    return doc.select("book_id", F.lit(0).cast("bigint").alias("part"),
-                      F.to_json(body, {"ignoreNullFields": "false"}).alias("doc_text"))
-
-
-def _whole_documents(lists: DataFrame, empty_books: DataFrame, small_books: DataFrame,
-                     chapters: DataFrame, counts: DataFrame, sets: DataFrame) -> DataFrame:
-    """Books that fit in one part, plus books with no picks at all."""
-    books = small_books.unionByName(empty_books)
+    key = ["book_id", "chapter_num"]
     empty = F.array().cast(lists.schema["puzzles"].dataType.simpleString())
-    chapter = (_chapter_rows(chapters, books, counts, sets)
-               .join(lists, ["book_id", "chapter_num"], "left")
+    chapter = (chapters.select("book_id", "chapter_num", "chapter_title").join(sets, key, "left").join(lists, key, "left")
                .withColumn("puzzles", F.coalesce("puzzles", empty)))
     white = F.filter("puzzles", lambda p: p["side_to_move"] == "w")
     black = F.filter("puzzles", lambda p: p["side_to_move"] == "b")
     nested = chapter.select(
         "book_id", "chapter_num",
         F.struct(F.col("chapter_title").alias("title"),
-                 F.col("puzzle_count").cast("int").alias("puzzle_count"),
-                 F.col("white_to_move_count").cast("int").alias("white_to_move_count"),
-                 F.col("black_to_move_count").cast("int").alias("black_to_move_count"),
+                 F.size("puzzles").alias("puzzle_count"),
+                 F.size(white).alias("white_to_move_count"),
+                 F.size(black).alias("black_to_move_count"),
                  F.col("puzzles"),
                  F.coalesce("set_deliveries", F.array()).alias("set_deliveries"),
                  F.struct(white.alias("white_to_move"), black.alias("black_to_move")).alias("groups"))
         .alias("chapter"))
     per_book = nested.groupBy("book_id").agg(_sorted_values("chapter_num", "chapter").alias("chapters"))
-    return _book_json(books, per_book, per_book.schema["chapters"].dataType.simpleString(), [])
-
-
-def _header_documents(books: DataFrame, chapters: DataFrame, counts: DataFrame, sets: DataFrame,
-                      part_size: int) -> DataFrame:
-    """Part 0 of a large book: chapters with counts and deliveries; puzzles live in the parts."""
-    parts = F.ceil(F.col("puzzle_count") / part_size).cast("bigint")
-    nested = _chapter_rows(chapters, books, counts, sets).select(
-        "book_id", "chapter_num",
-        F.struct(F.col("chapter_title").alias("title"),
-                 F.col("puzzle_count").cast("int").alias("puzzle_count"),
-                 F.col("white_to_move_count").cast("int").alias("white_to_move_count"),
-                 F.col("black_to_move_count").cast("int").alias("black_to_move_count"),
-                 F.coalesce("set_deliveries", F.array()).alias("set_deliveries"),
-                 parts.alias("part_count"))
-        .alias("chapter"))
-    per_book = nested.groupBy("book_id").agg(_sorted_values("chapter_num", "chapter").alias("chapters"))
-    return _book_json(books, per_book, per_book.schema["chapters"].dataType.simpleString(),
-                      [F.lit(part_size).alias("part_size")])
-
-
-def _part_documents(lists: DataFrame, counts: DataFrame, part_size: int) -> DataFrame:
-    """Parts 1.. of large books, numbered through the book in (chapter, chunk) order.
-
-    A chapter's first part number is 1 plus the parts of the chapters before
-    it, a running sum over the book's chapters (a request bounds how many).
-    """
-    parts = F.ceil(F.col("puzzle_count") / part_size).cast("bigint")
-    before = Window.partitionBy("book_id").orderBy("chapter_num").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("book_id", "chapter_num",
-                            F.coalesce(F.sum(parts).over(before), F.lit(0)).alias("offset"))
-    numbered = lists.join(offsets, ["book_id", "chapter_num"]).withColumn(
-        "part", (F.col("offset") + F.col("chunk") + 1).cast("bigint"))
-    body = F.struct("chapter_num", "part", "first_position", "puzzles")
-    return numbered.select("book_id", "part", F.to_json(body, {"ignoreNullFields": "false"}).alias("doc_text"))
+    chapter_type = per_book.schema["chapters"].dataType.simpleString()
+    doc = (books.join(per_book, "book_id", "left")
+           .withColumn("chapters", F.coalesce("chapters", F.array().cast(chapter_type))))
+    total = F.aggregate("chapters", F.lit(0).cast("bigint"), lambda acc, ch: acc + ch["puzzle_count"])
+    body = F.struct("title", "subtitle", "author", "publisher", "toc", "chapter_title_pages",
+                    total.alias("total_puzzle_count"), "chapters")
+    return doc.select("book_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("doc_text"))

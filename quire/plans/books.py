@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.board import with_first_move_piece
+from quire.functions.text import tokens
 from quire.operators import enrich as E
 from quire.operators import select as S
 from quire.operators import themes as TH
@@ -125,6 +126,50 @@ def build_book(spark: SparkSession, data_dir: str) -> DataFrame:
                           S.set_deliveries(specs(spark, data_dir), sel["picks"]))
 
 
+def book_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every request's document, read it back and hold it against the selection.
+
+    One row per book and puzzle that either side has, with the values read
+    back.  ``agrees`` also needs the chapter's declared counts, side groups and
+    deliveries to be those of the selection.
+    """
+    from quire.operators.book import book_documents, with_display
+    from quire.sources.documents import book_entries, parse_documents
+    cfg = requests(spark, data_dir)
+    chapters = C.request_chapters(cfg)
+    picks = materialize(with_display(selection(spark, data_dir)["picks"]))
+    deliveries = S.set_deliveries(specs(spark, data_dir), picks)
+    written = materialize(book_documents(picks, C.request_books(cfg), chapters, deliveries))
+    docs = parse_documents(written.withColumn("doc_id", F.col("book_id")))
+    values = ["chapter_num", "chapter_pos", "chapter_title", "fen", "moves", "rating", "nb_plays", "popularity",
+              "opening_tags", "side_to_move", "first_move_piece", "display_fen"]
+    key = ["book_id", "puzzle_id"]
+    read = book_entries(docs).select(*key, *values)
+
+    ids = lambda side: F.transform(F.col(f"ch.groups.{side}"), lambda p: p["puzzle_id"])
+    told = docs.select("book_id", F.posexplode("doc.chapters").alias("i", "ch")).select(
+        "book_id", (F.col("i") + 1).cast("bigint").alias("chapter_num"), F.array(
+            F.col("ch.puzzle_count"), F.col("ch.white_to_move_count"), F.col("ch.black_to_move_count")
+        ).cast("array<bigint>").alias("counts"), ids("white_to_move").alias("white"), ids("black_to_move").alias("black"),
+        F.aggregate("ch.set_deliveries", F.lit(0).cast("bigint"), lambda n, d: n + d["count_delivered"]).alias("delivered"))
+    side = lambda s: F.transform(F.sort_array(F.collect_list(F.when(
+        F.col("side_to_move") == s, F.struct("chapter_pos", "puzzle_id")))), lambda p: p["puzzle_id"])
+    held = picks.groupBy("book_id", "chapter_num").agg(F.count(F.lit(1)).alias("n"), side("w").alias("w"), side("b").alias("b"))
+    right = told.join(held, ["book_id", "chapter_num"]).select(
+        "book_id", "chapter_num", ((F.col("white") == F.col("w")) & (F.col("black") == F.col("b"))
+                                   & (F.col("delivered") == F.col("n"))
+                                   & (F.col("counts") == F.array("n", F.size("w").cast("bigint"), F.size("b").cast("bigint")))
+                                   ).alias("chapter_agrees"))
+    want = (picks.drop("chapter_title").join(chapters.select("book_id", "chapter_num", "chapter_title"), ["book_id", "chapter_num"])
+            .withColumn("moves", tokens("moves")).join(right, ["book_id", "chapter_num"], "left")
+            .select(*key, F.struct(*values).alias("want"), "chapter_agrees"))
+    both = read.withColumn("got", F.struct(*values)).join(want, key, "full_outer")
+    same = F.coalesce(F.col("chapter_agrees"), F.lit(False)) & F.col("got").isNotNull()
+    for v in values:
+        same = same & F.col(f"got.{v}").eqNullSafe(F.col(f"want.{v}"))
+    return both.select(*key, *values, same.alias("agrees"))
+
+
 def write_books(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Build every request's document and write one JSON file per book."""
     from quire.sources.sinks import write_documents

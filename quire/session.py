@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import zipfile
 
@@ -62,15 +63,17 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a local one only when unset.
+    """Return the session's checkpoint folder, choosing one only when unset and the session is local.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is; a private temporary folder is only chosen for local runs and tests.
+    On a cluster ``spark.checkpoint.dir`` must name a folder that all executors
+    share; without it there is no safe place, and this raises.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="quire-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not spark.sparkContext.getCheckpointDir():

@@ -26,8 +26,15 @@ DEFAULT_SET_SORT = '[{"field":"nb_plays","order":"desc"}]'
 
 
 def parse_requests(book_configs: DataFrame) -> DataFrame:
-    """``book_id`` and the parsed request struct ``req``."""
-    return book_configs.select("book_id", F.from_json("config_text", REQUEST_SCHEMA).alias("req"))
+    """``book_id``, the parsed request struct ``req`` and each chapter's keys with their JSON text, ``given``."""
+    given = F.from_json("config_text", "chapters array<map<string, string>>")["chapters"]
+    return book_configs.select("book_id", F.from_json("config_text", REQUEST_SCHEMA).alias("req"), given.alias("given"))
+
+
+def _chapter_sort(position: str) -> Column:
+    """The chapter's own sort when it has that key, an empty or null one too; else the request's default."""
+    own = F.map_contains_key(F.get("given", F.col(position)), "sort")
+    return F.when(F.coalesce(own, F.lit(False)), F.col("ch.sort")).otherwise(F.col("default_sort"))
 
 
 def _mate_in(raw: Column) -> Column:
@@ -44,7 +51,7 @@ def resolve_specs(book_configs: DataFrame) -> DataFrame:
     """One row per set with its position, filters and thresholds resolved against defaults."""
     req = parse_requests(book_configs)
     chapters = req.select(
-        "book_id", F.col("req.filters").alias("filters"),
+        "book_id", "given", F.col("req.filters").alias("filters"),
         F.col("req.default_chapter_sort").alias("default_sort"),
         F.posexplode("req.chapters").alias("ch_pos", "ch"))
     sets = chapters.select(
@@ -68,21 +75,21 @@ def resolve_specs(book_configs: DataFrame) -> DataFrame:
         F.coalesce(s["min_popularity"], F.col("filters.min_popularity"), F.lit(0)).cast("bigint")
         .alias("min_popularity"),
         F.coalesce(s["sort"], F.lit(DEFAULT_SET_SORT)).alias("set_sort"),
-        F.coalesce(F.col("ch.sort"), F.col("default_sort")).alias("chapter_sort"),
+        _chapter_sort("ch_pos").alias("chapter_sort"),
     )
 
 
 def request_chapters(book_configs: DataFrame) -> DataFrame:
     """Every chapter of every request, sets or not, with its set count and quota facts."""
     req = parse_requests(book_configs)
-    ch = req.select("book_id", F.col("req.default_chapter_sort").alias("default_sort"),
+    ch = req.select("book_id", "given", F.col("req.default_chapter_sort").alias("default_sort"),
                     F.posexplode("req.chapters").alias("ch_pos", "ch"))
     sets = F.coalesce(F.col("ch.sets"), F.array().cast(f"array<{SET_SCHEMA}>"))
     return ch.select(
         "book_id",
         (F.col("ch_pos") + 1).cast("bigint").alias("chapter_num"),
         F.col("ch.title").alias("chapter_title"),
-        F.coalesce(F.col("ch.sort"), F.col("default_sort")).alias("chapter_sort"),
+        _chapter_sort("ch_pos").alias("chapter_sort"),
         F.size(sets).cast("bigint").alias("n_sets"),
         F.exists(sets, lambda x: x["count"].isNull()).alias("has_unlimited_set"),
         F.aggregate(sets, F.lit(0).cast("bigint"),
@@ -135,8 +142,8 @@ SELECT book_id, chapter_num, set_index, c->>'title' AS chapter_title,
        coalesce(CAST(s->>'min_popularity' AS BIGINT), CAST(j->'filters'->>'min_popularity' AS BIGINT), 0)
          AS min_popularity,
        coalesce(CAST({_json_or_null("s->'sort'")} AS VARCHAR), '{DEFAULT_SET_SORT}') AS set_sort,
-       coalesce(CASE WHEN json_type(c->'sort') = 'VARCHAR' THEN c->>'sort'
-                     ELSE CAST({_json_or_null("c->'sort'")} AS VARCHAR) END,
-                CASE WHEN json_type(j->'default_chapter_sort') = 'VARCHAR' THEN j->>'default_chapter_sort'
-                     ELSE CAST({_json_or_null("j->'default_chapter_sort'")} AS VARCHAR) END) AS chapter_sort
+       CASE WHEN json_type(c->'sort') = 'VARCHAR' THEN c->>'sort'
+            WHEN json_exists(c, '$.sort') THEN CAST({_json_or_null("c->'sort'")} AS VARCHAR)
+            ELSE (CASE WHEN json_type(j->'default_chapter_sort') = 'VARCHAR' THEN j->>'default_chapter_sort'
+                     ELSE CAST({_json_or_null("j->'default_chapter_sort'")} AS VARCHAR) END) END AS chapter_sort
 FROM sets"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import (is_bad_number, is_blank_or_null, parse_int,
                                   strip, tokens)
+from quire.session import materialize
 
 RAW_COLUMNS = ["PuzzleId", "FEN", "Moves", "Rating", "RatingDeviation", "Popularity",
                "NbPlays", "Themes", "GameUrl", "OpeningTags"]
@@ -81,20 +82,24 @@ def typed_lines(dump: DataFrame) -> DataFrame:
     return dump.select(*cols)
 
 
+#: Repeated ids up to this many are sent to every task, which then drops their lines in place.
+SENT_IDS = 500_000
+
+
 def catalog(dump: DataFrame) -> DataFrame:
     """Puzzles a strict load accepts: id on one line only, rating present, numbers readable.
 
-    Lines are grouped by id with partial aggregation, so a heavily repeated id
-    is collapsed on the map side before any shuffle.  Each column is its own
-    aggregate, so a query that uses few columns reads and shuffles only those
-    (plus the numbers the acceptance rule needs).
+    Only the ids are grouped, with partial aggregation.  The few that repeat
+    are then removed from the lines by an anti join, so the lines themselves
+    are neither sorted nor shuffled while the repeated ids stay within
+    ``SENT_IDS``; beyond it the join shuffles both sides.
     """
-    lines = typed_lines(dump)
-    payload = [c for c in lines.columns if c != "puzzle_id"]
-    grouped = lines.groupBy("puzzle_id").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in payload])
-    return (grouped.filter((F.col("_n") == 1) & ~F.col("bad") & ~F.col("rating_missing"))
-            .drop("_n", "bad", "rating_missing"))
+    repeated = materialize(dump.groupBy(F.coalesce("PuzzleId", F.lit("")).alias("puzzle_id"))
+                           .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("puzzle_id"))
+    if repeated.count() <= SENT_IDS:
+        repeated = F.broadcast(repeated)
+    return (typed_lines(dump).filter(~F.col("bad") & ~F.col("rating_missing"))
+            .join(repeated, "puzzle_id", "left_anti").drop("bad", "rating_missing"))
 
 
 def parse_numeric_fields(dump: DataFrame) -> DataFrame:

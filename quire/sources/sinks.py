@@ -39,6 +39,8 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list
     """
     spark = df.sparkSession
     target = target.rstrip("/")
+    if not replace and path_exists(spark, target):
+        raise TargetExists(f"{target} exists")
     staging = f"{target}._staging-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists").format(fmt).options(**options)
     if partition_by:
@@ -58,12 +60,6 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list
 
 
 def write_documents(documents: DataFrame, out_dir: str) -> str:
-    """Each book's JSON documents under ``book_id=<id>/``, one per line, published atomically.
-
-    ``documents`` has ``(book_id, part, doc_text)``.  A book that fits in one
-    part is one line; a larger book is its header (part 0) followed by its
-    parts in order.
-    """
-    rows = (documents.select("book_id", "part", "doc_text").repartition("book_id")
-            .sortWithinPartitions("book_id", "part").drop("part"))
-    return publish(rows, out_dir, fmt="text", partition_by=["book_id"])
+    """Each book's JSON document ``(book_id, doc_text)`` under ``book_id=<id>/``, published atomically."""
+    return publish(documents.select("book_id", "doc_text").repartition("book_id"), out_dir, fmt="text",
+                   partition_by=["book_id"])

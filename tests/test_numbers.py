@@ -56,3 +56,10 @@ def test_means_round_half_away_from_zero_and_floor_exactly(spark, pairs, digits)
         exact = (Decimal(t) / Decimal(n)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP)
         assert got[i][0] == float(exact), (t, n, digits)
         assert got[i][1] == t // n, (t, n)
+
+
+def test_a_null_chapter_sort_is_no_missing_sort(spark):
+    from quire.sources.configs import resolve_specs
+    text = '{"default_chapter_sort": "d", "chapters": [{"sort": null, "sets": [{}]}, {"sets": [{}]}, {"sort": [], "sets": [{}]}]}'
+    rows = resolve_specs(spark.createDataFrame([(1, text)], "book_id bigint, config_text string")).orderBy("chapter_num")
+    assert [r.chapter_sort for r in rows.collect()] == [None, "d", "[]"]

@@ -128,34 +128,11 @@ def test_resume_keeps_values_already_written(spark):
     assert out["b2"]["first_move_piece"] == "K"
 
 
-def test_large_books_are_written_as_header_and_parts(spark, small_dir):
-    from quire.operators.book import book_documents
-    from quire.operators import select as S
-    from quire.sources import configs as C
-    cfg = books.requests(spark, small_dir)
-    sel = books.selection(spark, small_dir)
-    picks = sel["picks"]
-    deliveries = S.set_deliveries(books.specs(spark, small_dir), picks)
-    docs = book_documents(picks, C.request_books(cfg), C.request_chapters(cfg), deliveries, part_size=3)
-    header_rows = docs.filter("part = 0").collect()
-    assert len(header_rows) == cfg.count()
-    parts = docs.filter("part > 0").select(
-        "book_id", "part", F.from_json("doc_text", "chapter_num bigint, part bigint, first_position bigint, "
-                                       "puzzles array<struct<puzzle_id: string>>").alias("d"))
-    assert parts.filter("size(d.puzzles) > 3").count() == 0
-    assert parts.filter("d.part <> part").count() == 0
-    flat = parts.select("book_id", "d.chapter_num", "d.first_position", F.posexplode("d.puzzles").alias("i", "p"))
-    read_back = flat.select("book_id", "chapter_num", (F.col("first_position") + F.col("i")).alias("chapter_pos"),
-                            F.col("p.puzzle_id").alias("puzzle_id"))
-    assert rows_of(read_back) == rows_of(picks.select("book_id", "chapter_num", "chapter_pos", "puzzle_id"))
-    numbers = sorted((r["book_id"], r["part"]) for r in docs.filter("part > 0").select("book_id", "part").collect())
-    for book_id in {b for b, _ in numbers}:
-        mine = [p for b, p in numbers if b == book_id]
-        assert mine == list(range(1, len(mine) + 1))
-    headers = {r["book_id"]: json.loads(r["doc_text"]) for r in header_rows}
-    totals = {r["book_id"]: r["n"] for r in picks.groupBy("book_id").agg(F.count("*").alias("n")).collect()}
-    for book_id, doc in headers.items():
-        assert doc["total_puzzle_count"] == totals.get(book_id, 0)
+def test_every_book_reads_back_as_selected(spark, small_dir):
+    rows = books.book_roundtrip(spark, small_dir)
+    assert rows.filter("NOT agrees").count() == 0
+    key = ["book_id", "puzzle_id", "chapter_num", "chapter_pos"]
+    assert rows_of(rows.select(*key)) == rows_of(books.select_book(spark, small_dir).select(*key))
 
 
 def test_export_csv_reads_back_as_the_table(spark, small_dir):
