@@ -128,8 +128,12 @@ def repeated_spans(docs: DataFrame, how: Units, index: Index, shard_units: int)
     # Equal segments enter the index once, with their number.
     distinct = filed.groupBy("file", "same").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("first"))
     files = distinct.groupBy("file").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("segments")).filter("all > 1")
-    wanted = distinct.join(files, "file").select("file", "same", "n", "segments", "first.*")
-    asked = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("file", "same", "n", "segments", "start", "windows")).alias("asked"))
+    wanted = stored(distinct.join(files, "file").select("file", "same", "n", "segments", "first.*"), "files")
+    # The only segment of a file that came several times is repeated as a whole; there is nothing to compare it with.
+    alone = wanted.filter("segments = 1").select(
+        "file", "same", F.lit(0).alias("low"), (F.col("windows") + (window - 1)).alias("high"))
+    asked = wanted.filter("segments > 1").groupBy("doc_id").agg(
+        F.collect_list(F.struct("file", "same", "n", "segments", "start", "windows")).alias("asked"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["file", "same", "n", "segments"]
@@ -177,7 +181,7 @@ def repeated_spans(docs: DataFrame, how: Units, index: Index, shard_units: int)
     found_type = "file long, same long, low int, high int"
     small = segments.filter(F.col("segments") <= FILE_SEGMENTS).select("file", "same", "n", "units")
     found = small.repartition("file").sortWithinPartitions("file").mapInArrow(ask, found_type)
-    found = found.unionByName(_window_by_window(segments.filter(F.col("segments") > FILE_SEGMENTS), window, unit_type))
+    found = found.unionByName(alone).unionByName(_window_by_window(segments.filter(F.col("segments") > FILE_SEGMENTS), window, unit_type))
     back = filed.join(found, ["file", "same"]).select(
         "doc_id", F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")).alias("span"))
     return back.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
