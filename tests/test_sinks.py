@@ -192,3 +192,12 @@ def test_one_manifest_file_per_document_with_a_header(spark, small_dir):
         assert header[:3] == ["chapter_num", "chapter_title", "puzzle_num"]
         numbers = [int(r[2]) for r in body]
         assert numbers == sorted(numbers) == list(range(1, len(numbers) + 1))
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    from types import SimpleNamespace
+    from quire.session import ensure_checkpoint_dir
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(session)
