@@ -9,7 +9,6 @@ The library is a set of ``DataFrame -> DataFrame`` operators grouped by stage:
   selection, layout, profiles and audits.
 * ``quire.plans``     -- end-to-end jobs that read tables from a folder and
   chain the operators; the named queries and the writing jobs live here.
-* ``quire.streaming`` -- empty: every job works on bounded tables.
 """
 
 __all__ = ["session"]
