@@ -87,67 +87,30 @@ class SpecFacts:
     n_large_chapters: int
 
 
-def _band(rating: int) -> int:
-    return min(max(rating // BAND_WIDTH, 0), TOP_BAND)
-
-
-def _set_band_count(lo, hi) -> int:
-    if lo is None and hi is None:
-        return TOP_BAND + 2
-    if lo is None or hi is None or lo > hi:
-        return 0
-    return _band(hi) - _band(lo) + 1
-
-
-def is_open(count) -> bool:
-    """A set without a count, or with one above the window group limit."""
-    return count is None or count > GROUP_LIMIT
-
-
 def open_set(count: Column) -> Column:
     return count.isNull() | (count > GROUP_LIMIT)
 
 
-def _large_chapters(rows) -> int:
-    chapters: dict = {}
-    for r in rows:
-        key = (r["book_id"], r["chapter_num"])
-        open_, total = chapters.get(key, (False, 0))
-        chapters[key] = (open_ or is_open(r["count"]), total + (r["count"] or 0))
-    return sum(1 for open_, total in chapters.values() if open_ or total > CHAPTER_LIMIT)
-
-
-def _facts_of(rows) -> SpecFacts:
-    counts = [r["count"] for r in rows]
-    return SpecFacts(
-        n_sets=len(rows),
-        n_unthemed=sum(1 for r in rows if r["first_theme"] is None),
-        first_themes=sorted({r["first_theme"] for r in rows if r["first_theme"] is not None}),
-        openings=sorted({r["opening"] for r in rows if r["opening"] is not None}),
-        max_count=max([c for c in counts if c is not None and 0 < c <= GROUP_LIMIT] + [0]),
-        n_open=sum(1 for c in counts if is_open(c)),
-        chapter_sorts=sorted({r["chapter_sort"] for r in rows if r["chapter_sort"] is not None}),
-        n_set_bands=sum(_set_band_count(r["rating_lo"], r["rating_hi"]) for r in rows),
-        n_large_chapters=_large_chapters(rows),
-    )
-
-
 def spec_facts(specs: DataFrame, unlimited: bool | None = None) -> SpecFacts:
     """Facts about all sets, or only the bounded (``False``) or open (``True``) ones.
 
-    The request table is small by nature -- people write it -- so its few
-    columns are read on the driver once.
+    Spark aggregates them, so only counts and the distinct themes, openings
+    and chapter sorts reach the driver, however many requests there are.
     """
-    rows = spec_rows(specs)
     if unlimited is not None:
-        rows = [r for r in rows if is_open(r["count"]) == unlimited]
-    return _facts_of(rows)
-
-
-def spec_rows(specs: DataFrame) -> list:
-    """The few spec columns the plan is shaped by, read on the driver."""
-    return specs.select("book_id", "chapter_num", F.get("themes", 0).alias("first_theme"), "opening",
-                        "count", "chapter_sort", "rating_lo", "rating_hi").collect()
+        specs = specs.filter(open_set(F.col("count")) == unlimited)
+    theme, count = F.get("themes", 0), F.col("count")
+    facts = specs.agg(
+        F.count(F.lit(1)).alias("n_sets"),
+        F.count_if(theme.isNull()).alias("n_unthemed"),
+        F.sort_array(F.collect_set(theme)).alias("first_themes"),
+        F.sort_array(F.collect_set("opening")).alias("openings"),
+        F.coalesce(F.max(F.when((count > 0) & (count <= GROUP_LIMIT), count)), F.lit(0)).alias("max_count"),
+        F.count_if(open_set(count)).alias("n_open"),
+        F.sort_array(F.collect_set("chapter_sort")).alias("chapter_sorts"),
+        F.coalesce(F.sum(F.size(set_bands(F.col("rating_lo"), F.col("rating_hi")))), F.lit(0)).alias("n_set_bands"))
+    large = chapter_flags(specs).agg(F.count_if("large").alias("n_large_chapters"))
+    return SpecFacts(**facts.first().asDict(), **large.first().asDict())
 
 
 def rating_band(rating: Column) -> Column:
@@ -425,20 +388,41 @@ class Selection:
 
 def select_books(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection:
     """Plan the whole selection; the stages are read from the returned ``Selection``."""
-    rows = spec_rows(specs)
-    facts = _facts_of(rows)
-    limited_specs = specs.filter(~open_set(F.col("count")))
-    candidates = match_specs(theme_rows_with_tags, limited_specs,
-                             _facts_of([r for r in rows if not is_open(r["count"])]))
-    open_candidates = None
-    if facts.n_open:
-        open_candidates = match_specs(theme_rows_with_tags, specs.filter(open_set(F.col("count"))),
-                                      _facts_of([r for r in rows if is_open(r["count"])]))
-        candidates_all = candidates.unionByName(open_candidates)
-    else:
-        candidates_all = candidates
+    facts = spec_facts(specs)
+    candidates, open_candidates = _candidates(theme_rows_with_tags, specs, facts)
     top = top_k_per_set(candidates, facts, open_candidates)
-    return Selection(facts, candidates_all, top, specs)
+    return Selection(facts, candidates if open_candidates is None else candidates.unionByName(open_candidates), top, specs)
+
+
+def _candidates(rows: DataFrame, specs: DataFrame, facts: SpecFacts) -> tuple[DataFrame, DataFrame | None]:
+    """Matches of the bounded sets and, when there are any, of the open ones."""
+    if not facts.n_open:
+        return match_specs(rows, specs, facts), None
+    return tuple(match_specs(rows, specs.filter(open_set(F.col("count")) == unlimited), spec_facts(specs, unlimited))
+                 for unlimited in (False, True))
+
+
+def select_many(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection:
+    """The selection of ``select_books`` for a backlog of requests that ask for much the same.
+
+    Sets with equal filters, sort and count rank the same puzzles, so each
+    distinct one is matched and ranked once and its quota handed to every set
+    like it.  Matching then grows with the number of different sets.
+    """
+    from quire.session import materialize
+    same = F.to_json(F.struct(*[c for c in specs.columns if c not in (*SET_KEY, "chapter_title", "chapter_sort")]))
+    named = materialize(specs.withColumn("_same", F.xxhash64(same)).withColumn("_text", same))
+    firsts = named.groupBy("_same", "_text").agg(F.min(F.struct(*SET_KEY)).alias("_first"))
+    alike = materialize(named.join(firsts, ["_same", "_text"]).drop("_same", "_text"))
+    own = F.struct(*SET_KEY)
+    distinct = alike.filter(own == F.col("_first")).drop("_first")
+    facts = spec_facts(specs)
+    candidates, open_candidates = _candidates(theme_rows_with_tags, distinct, facts)
+    ranked = materialize(top_k_per_set(candidates, facts, open_candidates))
+    members = alike.select(*SET_KEY, *[F.col(f"_first.{c}").alias(f"_{c}") for c in SET_KEY])
+    first = ranked.select(*[F.col(c).alias(f"_{c}") if c in SET_KEY else F.col(c) for c in ranked.columns])
+    top = members.join(first, [f"_{c}" for c in SET_KEY]).select(*ranked.columns)
+    return Selection(facts, candidates, top, specs)
 
 
 def set_deliveries(specs: DataFrame, picks: DataFrame) -> DataFrame:

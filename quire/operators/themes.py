@@ -35,7 +35,7 @@ def require_all_themes(catalog: DataFrame, required: list[str]) -> DataFrame:
 def count_moves(catalog: DataFrame) -> DataFrame:
     """Move count per puzzle and the smallest n of its 'mateIn<n>' tags."""
     mates = F.filter("tags", lambda t: t.rlike(r"^mateIn[0-9]+$"))
-    mate_in = F.array_min(F.transform(mates, lambda t: F.substring(t, 7, 1000).try_cast("bigint")))
+    mate_in = F.array_min(F.transform(mates, lambda t: F.regexp_replace(t, "^mateIn", "").try_cast("bigint")))
     return catalog.select("puzzle_id", "move_count", mate_in.alias("mate_in"))
 
 

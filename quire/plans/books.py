@@ -10,9 +10,10 @@ from quire.functions.text import tokens
 from quire.operators import enrich as E
 from quire.operators import select as S
 from quire.operators import themes as TH
-from quire.plans.catalog import catalog
+from quire.plans.catalog import catalog, enriched_catalog
 from quire.sources import configs as C
-from quire.session import materialize
+from quire.session import materialize, work_folder
+from quire.sources.dump import write_theme_rows
 from quire.sources.tables import read_table
 
 PICK_COLUMNS = ["book_id", "chapter_num", "chapter_pos", "set_index", "set_rank", "puzzle_id",
@@ -126,6 +127,30 @@ def build_book(spark: SparkSession, data_dir: str) -> DataFrame:
                           S.set_deliveries(specs(spark, data_dir), sel["picks"]))
 
 
+def fill_requests(spark: SparkSession, theme_table: str, requested: DataFrame, out_dir: str) -> DataFrame:
+    """Fill requests ``(book_id, config_text)`` from a written theme table and write one document for each.
+
+    The table is what ``write_theme_rows`` lays out, with the ``tags`` column.
+    Returns the picks.
+    """
+    from quire.operators.book import book_documents
+    from quire.sources.sinks import write_documents
+    wanted = C.resolve_specs(requested)
+    picks = S.select_many(spark.read.parquet(theme_table), wanted)["picks"]
+    write_documents(book_documents(picks, C.request_books(requested), C.request_chapters(requested),
+                                   S.set_deliveries(wanted, picks)), out_dir)
+    return picks
+
+
+def fill_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the enriched theme table once, then fill every waiting request from it in one job."""
+    table = write_theme_rows(TH.theme_rows(enriched_catalog(spark, data_dir), keep_tags=True),
+                             work_folder(spark, "theme-rows"))
+    waiting = read_table(spark, data_dir, "request_backlog").withColumnRenamed("request_id", "book_id")
+    return fill_requests(spark, table, waiting, work_folder(spark, "requested-books")).select(
+        F.col("book_id").alias("request_id"), "puzzle_id", "chapter_num", "chapter_pos", "set_index", "set_rank")
+
+
 def book_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every request's document, read it back and hold it against the selection.
 

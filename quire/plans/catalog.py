@@ -9,6 +9,8 @@ from quire.operators import enrich as E
 from quire.operators import replay as R
 from quire.operators import reports
 from quire.operators import themes as TH
+from quire.operators import upkeep as U
+from quire.session import materialize, work_folder
 from quire.sources import dump as D
 from quire.sources.tables import read_table
 
@@ -160,6 +162,26 @@ def resume_snapshot(spark: SparkSession, snapshot_dir: str, out_dir: str) -> str
     return publish(E.resume_enrichment(spark.read.parquet(snapshot_dir)), out_dir)
 
 
+def refresh_tables(spark: SparkSession, stored: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
+    """Bring a stored catalog up to the export in ``data_dir`` and publish it with its theme rows.
+
+    ``out_dir`` gets ``puzzles`` and ``theme_rows``, which replace earlier ones
+    together.  Returns what happened to every puzzle, removed ones included.
+    """
+    from quire.sources.sinks import publish_tables
+    found = materialize(U.refresh(stored, catalog(spark, data_dir)))
+    kept = found.filter("status != 'removed'")
+    publish_tables({"puzzles": kept.drop("status", "tags"), "theme_rows": TH.theme_rows(kept, keep_tags=True)},
+                   out_dir, replace=True)
+    return found.select(*U.REFRESHED)
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the partly enriched ``catalog_snapshot`` into new tables in the session's shared folder."""
+    return refresh_tables(spark, read_table(spark, data_dir, "catalog_snapshot"), data_dir,
+                          work_folder(spark, "refreshed-catalog"))
+
+
 def write_enriched(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Enrich the whole catalog, publish it as a new snapshot and report its progress.
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.board import with_first_move_piece
 from quire.operators import audit as A
 from quire.operators import profile as P
+from quire.operators import upkeep as U
+from quire.operators.enrich import solver_side
+from quire.plans.catalog import catalog
 from quire.sources import documents as DOC
 from quire.sources import rendered as REN
 from quire.sources.tables import read_table
@@ -40,6 +44,17 @@ def read_book_json(spark: SparkSession, data_dir: str) -> DataFrame:
         "nb_plays", "popularity", "opening_tags", "side_to_move", "first_move_piece", "display_fen")
 
 
+def document_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book documents that share puzzles, to see before they are sold side by side."""
+    return U.document_overlap(DOC.book_entries(documents(spark, data_dir)))
+
+
+def stale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values in book documents that the current catalog no longer backs, to mend before a reprint."""
+    current = with_first_move_piece(catalog(spark, data_dir)).withColumn("side_to_move", solver_side("fen"))
+    return U.stale_entries(DOC.book_entries(documents(spark, data_dir)), current)
+
+
 def display_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     return DOC.display_numbering(documents(spark, data_dir))
 

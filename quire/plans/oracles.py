@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quire.operators import audit, enrich, profile, reports, select, themes
+from quire.operators import audit, enrich, profile, reports, select, themes, upkeep
 from quire.sources import configs, documents, dump, rendered
 
 
@@ -26,6 +26,8 @@ def oracle_queries() -> dict[str, str]:
         "audit_illegal_moves": rendered.AUDIT_ILLEGAL_MOVES_SQL,
         "audit_sequence": rendered.AUDIT_SEQUENCE_SQL,
         "read_book_json": documents.READ_BOOK_JSON_SQL,
+        "document_overlap": upkeep.DOCUMENT_OVERLAP_SQL,
+        "stale_entries": upkeep.STALE_ENTRIES_SQL,
         "display_numbering": documents.DISPLAY_NUMBERING_SQL,
         "paginate": documents.PAGINATE_SQL,
         "draft_limits": documents.DRAFT_LIMITS_SQL,

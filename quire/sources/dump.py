@@ -144,8 +144,8 @@ def load_catalog(dump: DataFrame, out_dir: str) -> dict[str, int]:
     """Strict load: validate the whole export, then write ``puzzles`` and ``puzzle_themes``.
 
     Nothing is written when any id repeats, a rating is missing or a number is
-    unreadable; ``LoadRefused`` names the counts instead.  Both tables replace
-    earlier ones.  Returns the row counts written.
+    unreadable; ``LoadRefused`` names the counts instead.  The folder is replaced
+    as a whole, so both tables always belong to one export.  Returns the row counts written.
     """
     lines = typed_lines(dump)
     checks = (lines.agg(
@@ -159,10 +159,9 @@ def load_catalog(dump: DataFrame, out_dir: str) -> dict[str, int]:
         raise LoadRefused(
             f"export refused: {duplicates} repeated id lines, {checks['missing_rating']} missing "
             f"ratings, {checks['bad_number']} lines with unreadable numbers")
-    base = out_dir.rstrip("/")
-    lines.select(*PUZZLE_COLUMNS).write.mode("overwrite").parquet(f"{base}/puzzles")
-    (lines.select("puzzle_id", F.explode("tags").alias("theme"))
-     .write.mode("overwrite").parquet(f"{base}/puzzle_themes"))
+    from quire.sources.sinks import publish_tables
+    publish_tables({"puzzles": lines.select(*PUZZLE_COLUMNS),
+                    "puzzle_themes": lines.select("puzzle_id", F.explode("tags").alias("theme"))}, out_dir, replace=True)
     return {"puzzles": checks["lines"]}
 
 

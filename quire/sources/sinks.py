@@ -10,6 +10,7 @@ running again is safe.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _write(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> None:
+    writer = df.write.mode("errorifexists").format(fmt).options(**options)
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+
+
 def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None,
             replace: bool = False, **options) -> str:
     """Write ``df`` to ``target`` through a staging folder and one rename.
@@ -37,17 +43,26 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list
     first (it is not deleted), else an existing target raises
     ``TargetExists``.  Returns the target path.
     """
-    spark = df.sparkSession
+    return _swap_in(df.sparkSession, target, replace, lambda staging: _write(df, staging, fmt, partition_by, **options))
+
+
+def publish_tables(tables: dict[str, DataFrame], target: str, replace: bool = False) -> str:
+    """Write tables that belong together below ``target``; readers see all of them change or none."""
+    def write_all(staging: str) -> None:
+        for name, df in tables.items():
+            _write(df, f"{staging}/{name}")
+    return _swap_in(next(iter(tables.values())).sparkSession, target, replace, write_all)
+
+
+def _swap_in(spark: SparkSession, target: str, replace: bool, write: Callable[[str], None]) -> str:
     target = target.rstrip("/")
     if not replace and path_exists(spark, target):
         raise TargetExists(f"{target} exists")
     staging = f"{target}._staging-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists").format(fmt).options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
+    write(staging)
     fs, target_path = _filesystem(spark, target)
     _, staging_path = _filesystem(spark, staging)
+    backup_path = None
     if fs.exists(target_path):
         if not replace:
             raise TargetExists(f"{target} exists; the new table stays in {staging}")
@@ -55,6 +70,8 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list
         if not fs.rename(target_path, backup_path):
             raise OSError(f"could not move {target} aside")
     if not fs.rename(staging_path, target_path):
+        if backup_path is not None:
+            fs.rename(backup_path, target_path)
         raise OSError(f"could not rename {staging} to {target}")
     return target
 
