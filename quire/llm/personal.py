@@ -16,7 +16,7 @@ from quire.sources.tables import read_table
 # digits or letters linear.  A run is entered at its start or where the last match ended.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+"
-CARD = r"[0-9](?:[ -]?[0-9])++"
+CARD = r"[0-9](?:[ -]?[0-9]){12,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b"
 LOCAL_PHONE = r"(?<![+0-9().-])\(?0[0-9]{2,4}\)?[ /-][0-9][0-9 -]{4,9}[0-9](?![0-9])"
