@@ -8,12 +8,12 @@ array functions; only the cell-by-cell comparisons shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.sources.configs import SET_SCHEMA, parse_requests
 from quire.sources.documents import _puzzles, render_order
-from quire.sources.rendered import cell_arrays
+from quire.sources.rendered import ILLEGAL_MARKER, cell_arrays
 
 # Most request text, in bytes, broadcast to the documents; beyond it both sides shuffle on book_id.
 BROADCAST_REQUEST_BYTES = 64 * 1024 * 1024
@@ -30,7 +30,7 @@ def _set_count_sum(ch):
     return F.aggregate(_sets(ch), F.lit(0).cast("bigint"), lambda acc, s: acc + F.coalesce(s["count"], F.lit(0)))
 
 
-def documents_with_requests(docs: DataFrame, book_configs: DataFrame) -> DataFrame:
+def documents_with_requests(docs: DataFrame, book_configs: DataFrame, how: str = "inner") -> DataFrame:
     """Documents joined to their request (by book_id); requests are broadcast when their text is small."""
     chapters_type = f"array<struct<title: string, sort: string, sets: array<{SET_SCHEMA}>>>"
     req = parse_requests(book_configs).select(
@@ -38,15 +38,28 @@ def documents_with_requests(docs: DataFrame, book_configs: DataFrame) -> DataFra
     size = book_configs.agg(F.sum(F.length("config_text")).alias("n")).first()["n"] or 0
     if size <= BROADCAST_REQUEST_BYTES:
         req = F.broadcast(req)
-    return docs.join(req, "book_id", "inner")
+    return docs.join(req, "book_id", how)
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda acc, n: acc + n)
+
+
+def _requested() -> Column:
+    return _total(F.transform("req_chapters", _set_count_sum))
+
+
+def _delivered() -> Column:
+    return _total(F.transform("doc.chapters", lambda ch: F.size(_puzzles(ch))))
+
+
+def _declared(actual: Column) -> Column:
+    """The total that a document states; the actual one when it states none or 0."""
+    return F.coalesce(F.nullif(F.col("doc.total_puzzle_count"), F.lit(0)), actual)
 
 
 def book_quota(joined: DataFrame) -> DataFrame:
-    delivered = F.aggregate(F.transform("doc.chapters", lambda ch: F.size(_puzzles(ch))),
-                            F.lit(0).cast("bigint"), lambda acc, n: acc + n)
-    requested = F.aggregate(F.transform("req_chapters", _set_count_sum), F.lit(0).cast("bigint"),
-                            lambda acc, n: acc + n)
-    out = joined.select("doc_id", "book_id", requested.alias("requested"), delivered.alias("delivered"),
+    out = joined.select("doc_id", "book_id", _requested().alias("requested"), _delivered().alias("delivered"),
                         F.size("req_chapters").cast("bigint").alias("config_chapters"),
                         F.size("doc.chapters").cast("bigint").alias("doc_chapters"))
     return out.withColumn("passed", (F.col("requested") == F.col("delivered"))
@@ -97,11 +110,8 @@ def piece_quota(joined: DataFrame) -> DataFrame:
 
 
 def declared_total(docs: DataFrame, rendered: DataFrame) -> DataFrame:
-    actual = F.aggregate(F.transform("doc.chapters", lambda ch: F.size(_puzzles(ch))),
-                         F.lit(0).cast("bigint"), lambda acc, n: acc + n)
-    totals = docs.select("doc_id", actual.alias("actual"),
-                         F.col("doc.total_puzzle_count").alias("total"))
-    totals = totals.withColumn("declared", F.coalesce(F.nullif(F.col("total"), F.lit(0)), F.col("actual")))
+    totals = docs.select("doc_id", "doc", _delivered().alias("actual"))
+    totals = totals.select("doc_id", "actual", _declared(F.col("actual")).alias("declared"))
     cells = cell_arrays(rendered).select("doc_id", F.size("ids").cast("bigint").alias("cells"))
     per_doc = (totals.join(cells, "doc_id", "left")
                .groupBy("doc_id", "declared", "actual")
@@ -146,9 +156,8 @@ def render_order_mismatches(rendered: DataFrame, numbering: DataFrame, cells: Da
             .select("render_id", "pos", "expected_fen", "rendered_fen"))
 
 
-def display_id_gaps(rendered: DataFrame, docs: DataFrame) -> DataFrame:
-    sizes = docs.select("doc_id", F.size(render_order(docs)).cast("bigint").alias("n"))
-    arrays = cell_arrays(rendered).join(sizes, "doc_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+def _with_gaps(arrays: DataFrame) -> DataFrame:
+    """Add ``gaps``: numbers from 1 to ``n`` that ``ids`` lacks, and numbers in it beyond them."""
     numbers = F.filter(F.transform(F.filter("ids", lambda x: x.rlike(r"^[0-9]+$")),
                                    lambda x: x.try_cast("bigint")), lambda x: x.isNotNull())
     expected = F.when(F.col("n") > 0, F.sequence(F.lit(1).cast("bigint"), F.col("n"))) \
@@ -157,52 +166,98 @@ def display_id_gaps(rendered: DataFrame, docs: DataFrame) -> DataFrame:
                           lambda x: F.struct(x.alias("display_id"), F.lit("missing").alias("kind")))
     extra = F.transform(F.array_distinct(F.filter("nums", lambda x: (x < 1) | (x > F.col("n")))),
                         lambda x: F.struct(x.alias("display_id"), F.lit("extra").alias("kind")))
-    return (arrays.withColumn("nums", numbers)
-            .select("render_id", F.inline(F.concat(missing, extra))))
+    return arrays.withColumn("nums", numbers).withColumn("gaps", F.concat(missing, extra)).drop("nums")
 
 
-def verdict(docs: DataFrame, rendered: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
-    """One row per (document, check) with the number of failures."""
-    renders = rendered.select("render_id", "doc_id")
-    dups = parts["duplicate_ids"]
-    failures = [
-        dups.filter(F.col("source") == "document")
-        .select(F.col("object_id").alias("doc_id"), F.lit("duplicate_ids").alias("check")),
-        parts["declared_total"].filter(~F.col("total_matches")).select("doc_id", F.lit("declared_total")),
-        parts["book_quota"].filter(~F.col("passed")).select("doc_id", F.lit("book_quota")),
-        parts["chapter_quota"].filter(~F.col("passed")).select("doc_id", F.lit("chapter_quota")),
-        parts["piece_quota"].filter(~F.col("passed")).select("doc_id", F.lit("piece_quota")),
-        parts["declared_total"].filter(F.col("render_matches") == F.lit(False))
-        .select("doc_id", F.lit("render_count")),
-    ]
-    per_render = {
-        "sequence": parts["sequence"].select("render_id"),
-        "render_order": parts["render_order"].select("render_id"),
-        "id_gaps": parts["display_id_gaps"].select("render_id"),
-        "illegal_moves": parts["illegal_moves"].select("render_id"),
-        "render_duplicates": dups.filter(F.col("source") == "render").select(F.col("object_id").alias("render_id")),
+def display_id_gaps(rendered: DataFrame, docs: DataFrame) -> DataFrame:
+    sizes = docs.select("doc_id", F.size(render_order(docs)).cast("bigint").alias("n"))
+    arrays = cell_arrays(rendered).join(sizes, "doc_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    return _with_gaps(arrays).select("render_id", F.inline("gaps"))
+
+
+def _count(flags: Column) -> Column:
+    return F.size(F.filter(flags, lambda x: x))
+
+
+def _repeats(ids: str) -> Column:
+    return F.size(ids) - F.size(F.array_distinct(ids))
+
+
+def _wrong_pieces(requested: Column, delivered: Column) -> Column:
+    """How many of the pieces that a chapter's sets name were not delivered in the requested number."""
+    named = F.filter(_sets(requested), lambda s: s["first_move_piece"].isNotNull())
+
+    def is_wrong(piece: Column) -> Column:
+        asked = F.filter(named, lambda s: F.upper(s["first_move_piece"]) == piece)
+        found = F.filter(_puzzles(delivered), lambda p: F.upper(p["first_move_piece"]) == piece)
+        return _total(F.transform(asked, lambda s: F.coalesce(s["count"], F.lit(0)))) != F.size(found)
+    return F.size(F.filter(F.array_distinct(F.transform(named, lambda s: F.upper(s["first_move_piece"]))), is_wrong))
+
+
+def _own_failures(docs: DataFrame, book_configs: DataFrame) -> DataFrame:
+    """Failures that a document shows by itself or against its request, counted on its own row."""
+    joined = documents_with_requests(docs, book_configs, "left").select(
+        "doc_id", "book_id", "doc", "req_chapters", _delivered().alias("delivered"), _requested().alias("requested"),
+        F.transform(render_order(docs, split_sides=False), lambda e: e["puzzle_id"]).alias("ids"))
+    paired = F.size("req_chapters") == F.size("doc.chapters")
+
+    def over_pairs(count) -> Column:
+        return F.when(paired, _total(F.zip_with("req_chapters", "doc.chapters", count)))
+    failures = {
+        "duplicate_ids": _repeats("ids"),
+        "declared_total": (_declared(F.col("delivered")) != F.col("delivered")).cast("int"),
+        "book_quota": F.when(F.col("req_chapters").isNotNull(),
+                             (~paired | (F.col("requested") != F.col("delivered"))).cast("int")),
+        "chapter_quota": over_pairs(lambda rc, dc: (_set_count_sum(rc) != F.size(_puzzles(dc))).cast("int")),
+        "piece_quota": over_pairs(_wrong_pieces),
+    }
+    return joined.select("doc_id", "book_id", *[n.alias(name) for name, n in failures.items()])
+
+
+def _render_failures(docs: DataFrame, rendered: DataFrame) -> DataFrame:
+    """Per document, the number of its rendered files and the failures found in them."""
+    positions = F.transform(render_order(docs), lambda e: F.coalesce(F.nullif(e["display_fen"], F.lit("")), e["fen"]))
+    expected = docs.select("doc_id", positions.alias("positions"), _declared(_delivered()).alias("declared"))
+    illegal = _count(F.transform(F.split("tex_text", "\n"), lambda line: line.contains(ILLEGAL_MARKER)))
+    files = (cell_arrays(rendered, illegal.alias("illegal")).join(expected, "doc_id")
+             .withColumn("n", F.size("positions").cast("bigint")))
+    shared = F.least(F.size("positions"), F.size("fens"))
+    differ = F.zip_with(F.slice("positions", F.lit(1), shared), F.slice("fens", F.lit(1), shared),
+                        lambda want, got: ~want.eqNullSafe(got))
+    failures = {
+        "sequence": _count(F.transform("ids", lambda x, i: x != (i + 1).cast("string"))),
+        "render_order": _count(differ) + F.abs(F.size("positions") - F.size("fens")),
+        "id_gaps": F.size("gaps"),
+        "illegal_moves": F.col("illegal"),
+        "render_duplicates": _repeats("ids"),
     }
-    for name, rows in per_render.items():
-        failures.append(rows.join(renders, "render_id").select("doc_id", F.lit(name)))
-    union = failures[0].toDF("doc_id", "check")
-    for part in failures[1:]:
-        union = union.unionByName(part.toDF("doc_id", "check"))
-    counted = union.groupBy("doc_id", "check").agg(F.count(F.lit(1)).alias("failures"))
-    grid = docs.select("doc_id", F.explode(F.array(*[F.lit(c) for c in VERDICT_CHECKS])).alias("check"))
-    return (grid.join(counted, ["doc_id", "check"], "left")
-            .withColumn("failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint"))
-            .withColumn("passed", F.col("failures") == 0)
-            .select("doc_id", "check", "passed", "failures"))
-
-
-def inspect(docs: DataFrame, rendered: DataFrame, checks: DataFrame) -> DataFrame:
+    return _with_gaps(files).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_renders"), F.max((F.size("ids") != F.col("declared")).cast("int")).alias("render_count"),
+        *[F.sum(n).alias(name) for name, n in failures.items()])
+
+
+def document_checks(docs: DataFrame, rendered: DataFrame, book_configs: DataFrame) -> DataFrame:
+    """One row per document: its number of rendered files and the failures of every check.
+
+    Failures are counted with array functions on the row of a document or a
+    file, so each text is parsed once for each side and no cell is shuffled.
+    """
+    both = _own_failures(docs, book_configs).join(_render_failures(docs, rendered), "doc_id", "left")
+    return both.select("doc_id", "book_id", *[
+        F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["n_renders", *VERDICT_CHECKS]])
+
+
+def verdict(checks: DataFrame) -> DataFrame:
+    """One row per (document, check) with the number of failures."""
+    rows = F.array(*[F.struct(F.lit(c).alias("check"), (F.col(c) == 0).alias("passed"), F.col(c).alias("failures"))
+                     for c in VERDICT_CHECKS])
+    return checks.select("doc_id", F.inline(rows))
+
+
+def inspect(checks: DataFrame) -> DataFrame:
     """One verdict per document from its checks (the render count is reported, not counted)."""
-    n_renders = rendered.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_renders"))
-    failed = (checks.filter(F.col("check") != "render_count")
-              .groupBy("doc_id").agg(F.sum("failures").cast("bigint").alias("n_failed")))
-    return (docs.select("doc_id", "book_id").join(failed, "doc_id", "left").join(n_renders, "doc_id", "left")
-            .select("doc_id", "book_id", F.coalesce("n_renders", F.lit(0)).cast("bigint").alias("n_renders"),
-                    F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed"))
+    failed = sum((F.col(c) for c in VERDICT_CHECKS if c != "render_count"), F.lit(0).cast("bigint"))
+    return (checks.select("doc_id", "book_id", "n_renders", failed.alias("n_failed"))
             .withColumn("passed", F.col("n_failed") == 0))
 
 

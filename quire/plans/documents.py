@@ -11,6 +11,7 @@ from quire.operators import profile as P
 from quire.operators import upkeep as U
 from quire.operators.enrich import solver_side
 from quire.plans.catalog import catalog
+from quire.session import materialize
 from quire.sources import documents as DOC
 from quire.sources import rendered as REN
 from quire.sources.tables import read_table
@@ -149,32 +150,17 @@ def audit_illegal_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return REN.illegal_lines(rendered(spark, data_dir))
 
 
-def audit_parts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every audit of every document, sharing the parsed inputs."""
-    docs, ren, cfg = documents(spark, data_dir), rendered(spark, data_dir), requests(spark, data_dir)
-    joined = A.documents_with_requests(docs, cfg)
-    cells = REN.scan_cells(ren)
-    return {
-        "duplicate_ids": A.duplicate_ids(DOC.manifest(docs), cells),
-        "declared_total": A.declared_total(docs, ren),
-        "book_quota": A.book_quota(joined),
-        "chapter_quota": A.chapter_quota(joined),
-        "piece_quota": A.piece_quota(joined),
-        "sequence": A.sequence(cells),
-        "render_order": A.render_order_mismatches(ren, DOC.display_numbering(docs), cells),
-        "display_id_gaps": A.display_id_gaps(ren, docs),
-        "illegal_moves": REN.illegal_lines(ren),
-        "set_shortfall": A.set_shortfall(joined),
-    }
+def document_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of every check, one row per document."""
+    return A.document_checks(documents(spark, data_dir), rendered(spark, data_dir), requests(spark, data_dir))
 
 
 def audit_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.verdict(documents(spark, data_dir), rendered(spark, data_dir), audit_parts(spark, data_dir))
+    return A.verdict(document_checks(spark, data_dir))
 
 
 def inspect_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs, ren = documents(spark, data_dir), rendered(spark, data_dir)
-    return A.inspect(docs, ren, A.verdict(docs, ren, audit_parts(spark, data_dir)))
+    return A.inspect(document_checks(spark, data_dir))
 
 
 def render_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,14 +193,13 @@ def inspect_books(spark: SparkSession, data_dir: str, out_dir: str, fail: bool =
     Writes, each published atomically under ``out_dir``: ``checks`` (doc_id,
     check, passed, failures, detail), ``profiles/<name>`` for the six
     per-document profiles, ``manifests/doc_id=<id>/`` as tab-separated files
-    and ``verdicts``.  The verdicts are computed from the written check
-    table, so the audit graph runs once.  With ``fail`` the call raises
+    and ``verdicts``.  The failures are counted once for both tables.  With ``fail`` the call raises
     ``InspectionFailed`` when any document fails, after everything is written.
     """
     from quire.sources.sinks import publish
     base = out_dir.rstrip("/")
-    docs, ren = documents(spark, data_dir), rendered(spark, data_dir)
-    checks = A.verdict(docs, ren, audit_parts(spark, data_dir)).withColumn(
+    docs, counted = documents(spark, data_dir), materialize(document_checks(spark, data_dir))
+    checks = A.verdict(counted).withColumn(
         "detail", F.when(F.col("passed"), F.lit("ok"))
         .otherwise(F.format_string("%d finding(s)", F.col("failures"))))
     publish(checks, f"{base}/checks")
@@ -231,8 +216,7 @@ def inspect_books(spark: SparkSession, data_dir: str, out_dir: str, fail: bool =
     for name, table in profiles.items():
         publish(table, f"{base}/profiles/{name}")
     DOC.write_manifests(manifest_rows, f"{base}/manifests")
-    written = spark.read.parquet(f"{base}/checks")
-    publish(A.inspect(docs, ren, written), f"{base}/verdicts")
+    publish(A.inspect(counted), f"{base}/verdicts")
     verdicts = spark.read.parquet(f"{base}/verdicts")
     if fail:
         failed = verdicts.filter(~F.col("passed")).count()

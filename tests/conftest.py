@@ -38,9 +38,3 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def mid_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
-
-
-def rows_of(df, columns=None):
-    """Rows as sorted tuples, for order-free comparison."""
-    columns = columns or df.columns
-    return sorted((tuple(r[c] for c in columns) for r in df.select(*columns).collect()), key=repr)

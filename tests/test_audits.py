@@ -10,7 +10,7 @@ from quire.operators import audit as A
 from quire.sources import documents as DOC
 from quire.sources import rendered as REN
 
-from conftest import rows_of
+from helpers import rows_of
 
 
 def _puzzle(pid, side, fen, piece="Q", rating=1500):
@@ -118,3 +118,21 @@ def test_side_labels_match_exact_letters_only(spark):
     docs = DOC.parse_documents(table)
     got = rows_of(P.side_distribution(docs, DOC.book_entries(docs)), ["side", "side_count", "pct"])
     assert got == sorted([("White", 2, 40.0), ("W", 1, 20.0), ("Black", 1, 20.0), ("", 1, 20.0)], key=repr)
+
+
+def test_every_failure_is_counted_once_and_inputs_are_parsed_twice_at_most(spark, docs, rendered):
+    request = {"chapters": [{"sets": [{"count": 3, "first_move_piece": "q"}]}, {"sets": [{"count": 2, "first_move_piece": "r"}]}]}
+    requests = spark.createDataFrame([(7, json.dumps(request))], "book_id bigint, config_text string")
+    checks = A.document_checks(docs, rendered, requests)
+    assert {r["check"]: r.failures for r in A.verdict(checks).collect()} == {
+        "duplicate_ids": 0, "declared_total": 1, "book_quota": 1, "chapter_quota": 1, "piece_quota": 1,
+        "render_count": 1, "sequence": 2, "render_order": 5, "id_gaps": 4, "illegal_moves": 1, "render_duplicates": 1}
+    verdict = A.inspect(checks).first()
+    assert (verdict.n_renders, verdict.n_failed, verdict.passed) == (3, 17, False)
+    assert checks._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 4
+
+
+def test_a_document_without_request_or_files_is_judged_on_itself(spark, docs, rendered):
+    requests = spark.createDataFrame([], "book_id bigint, config_text string")
+    checks = A.document_checks(docs, rendered.filter("doc_id = 0"), requests)
+    assert {r["check"] for r in A.verdict(checks).filter("NOT passed").collect()} == {"declared_total"}

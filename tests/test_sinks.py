@@ -15,7 +15,7 @@ from quire.sources import documents as DOC
 from quire.sources.dump import LoadRefused, load_catalog
 from quire.sources.sinks import TargetExists, publish
 
-from conftest import rows_of
+from helpers import rows_of
 
 
 def _fresh() -> str:

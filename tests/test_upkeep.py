@@ -12,7 +12,7 @@ from quire.operators import upkeep as U
 from quire.plans import books, catalog
 from quire.sources import configs as C
 from quire.sources.tables import read_table
-from tests.conftest import rows_of
+from helpers import rows_of
 
 
 def test_refreshing_twice_changes_nothing(spark, small_dir):
