@@ -16,7 +16,10 @@ from quire.sources.tables import read_table
 
 
 def raw_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "puzzle_dump").select(*D.RAW_COLUMNS)
+    """The export's lines; one that is read in fewer pieces than there are cores is spread over them."""
+    dump = read_table(spark, data_dir, "puzzle_dump").select(*D.RAW_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    return dump.repartition(cores) if dump.rdd.getNumPartitions() < cores else dump
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
