@@ -1,17 +1,18 @@
 """Benchmark decontamination by templates, which also catches re-parameterised questions.
 
-Numbers, names and units become typed placeholders, so a question keeps its
-template when its figures or people are swapped.  Windows of template tokens
-are joined by hash.  Where a document follows an item window by window, the
-values in the slots must map one to one, as they do when someone fills the
-same question with other values, and seldom do by chance.
+Numbers, names and units are slots, so a question keeps its template when its
+figures or people are swapped.  Windows of template tokens lead to the places
+where a document follows an item.  There the two are compared word by word: a
+slot may hold another value, as long as values map one to one.  Words that
+break this do not count; the rest of the copy does.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,12 @@ from quire.sources.tables import read_table
 WINDOW = 5
 #: Plain words that a window must have; a window of placeholders says nothing.
 PLAIN_WORDS = 2
-#: Share of an item's windows that a document must follow.
+#: Share of an item's words that a document must follow.
 COVERED = 0.8
-#: Benchmarks up to this many windows are sent to every executor; larger ones are joined by a shuffle.
+#: Items are sent to the executors in parts of up to this many windows; the documents are read once for each part.
 SENT_WINDOWS = 500_000
+#: Words of documents and items that are compared at once.
+CELLS = 1 << 20
 
 #: Units of measure and currencies, singular and plural.
 UNITS = frozenset((
@@ -40,86 +43,193 @@ UNITS = frozenset((
     "dollar", "dollars", "euro", "euros", "cent", "cents", "percent", "degrees",
 ))
 _EDGE = re.compile(r"^\W+|\W+$")
-_PLAIN = frozenset(STOP_WORDS)
-_COLUMNS = ("id", "place", "template", "first", "last")
+_STOPS = frozenset(STOP_WORDS)
+#: What a word is; from ``NUMBER`` on it is a slot.
+PLAIN, STOP, NUMBER, UNIT, NAME = range(5)
+_SLOTS = np.array([0, 0, *map(xxhash.xxh3_64_intdigest, ("<number>", "<unit>", "<name>"))], np.uint64)
+_KIND, _KIND_BITS = np.uint64(7), np.uint64(3)
+#: Leading bits of a window hash that tell most windows of documents from those of items.
+_SIEVE_BITS = 22
+_SIEVE = np.uint64(64 - _SIEVE_BITS)
 
 
 @lru_cache(maxsize=1 << 18)
-def template_token(word: str) -> tuple[int, int]:
-    """The hash of a word's template token and, for a placeholder, of its value; punctuation alone is (0, 0)."""
+def template_token(word: str) -> int:
+    """A hash of the word in lower case, with its kind in the last three bits; 0 for punctuation alone."""
     bare = _EDGE.sub("", word)
     low = bare.lower()
     if not bare:
-        return 0, 0
+        return 0
     if any(c.isdigit() for c in bare):
-        kind = "<number>"
+        kind = NUMBER
     elif low in UNITS:
-        kind = "<unit>"
-    elif bare[0].isupper() and low not in _PLAIN:
-        kind = "<name>"
+        kind = UNIT
+    elif low in _STOPS:
+        kind = STOP
     else:
-        return xxhash.xxh3_64_intdigest(low), 0
-    return xxhash.xxh3_64_intdigest(kind), xxhash.xxh3_64_intdigest(low) | 1
-
-
-def template_windows(text: str | None) -> tuple[np.ndarray, ...]:
-    """Place, template hash, and the values in the first and last slot of every window with enough plain words."""
-    tokens = [t for t in map(template_token, (text or "").split()) if t[0]]
-    pairs = np.array(tokens, np.uint64).reshape(-1, 2)
-    hashes = run_hashes(pairs[:, 0], WINDOW)
-    plain = np.concatenate([[0], np.cumsum(pairs[:, 1] == 0)])
-    places = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= PLAIN_WORDS) if len(hashes) else np.zeros(0, np.int64)
-    values = pairs[:, 1].view(np.int64) if len(pairs) else np.zeros(0, np.int64)
-    return places.astype(np.int32), hashes[places].view(np.int64), values[places], values[places + WINDOW - 1]
-
-
-def _windows(table: DataFrame, key: str) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = NAME if bare[0].isupper() else PLAIN
+    return xxhash.xxh3_64_intdigest(low) & ~7 | kind
+
+
+def template_tokens(text: str | None) -> np.ndarray:
+    """The tokens of a text in order, without punctuation."""
+    words = (text or "").split()
+    tokens = np.fromiter(map(template_token, words), np.uint64, len(words))
+    return tokens[tokens != 0]
+
+
+def template_windows(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and hash of every window with enough plain words."""
+    if len(tokens) < WINDOW:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    kinds = tokens & _KIND
+    hashes = run_hashes(np.where(kinds >= NUMBER, _SLOTS[kinds], tokens >> _KIND_BITS), WINDOW)
+    plain = np.concatenate([[0], np.cumsum(kinds < NUMBER)])
+    places = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= PLAIN_WORDS)
+    return places, hashes[places]
+
+
+def _in_windows(agree: np.ndarray) -> np.ndarray:
+    """Per row, the agreeing words that lie in a window of agreeing words."""
+    sums = np.pad(np.cumsum(agree, axis=1), ((0, 0), (1, 0)))
+    whole = sums[:, WINDOW:] - sums[:, :-WINDOW] >= WINDOW
+    held = np.zeros_like(agree)
+    for k in range(WINDOW):
+        held[:, k:k + whole.shape[1]] |= whole
+    return held & agree
+
+
+def _one_to_one(item: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """True for the slots whose values keep to a one-to-one mapping; equal and frequent pairs go first."""
+    pairs = list(zip(item.tolist(), doc.tolist()))
+    mapped: dict[int, int] = {}
+    taken: set[int] = set()
+    for (i, d), _ in sorted(Counter(pairs).items(), key=lambda p: (p[0][0] != p[0][1], -p[1])):
+        if i not in mapped and d not in taken:
+            mapped[i] = d
+            taken.add(d)
+    return np.array([mapped.get(i) == d for i, d in pairs], bool)
+
+
+def follow(item: np.ndarray, doc: np.ndarray, lines: np.ndarray) -> tuple[float, bool] | None:
+    """The share of an item's words that a document has, and whether all slots hold the item's own values.
+
+    A line is the place in the document where the item would start.  Inserted
+    or removed words spread one copy over several lines.  None when the
+    document does not have enough of the item.
+    """
+    words, kinds = item >> _KIND_BITS, item & _KIND
+    found, verbatim = np.zeros(len(item), bool), True
+    step = max(1, CELLS // len(item))
+    for k in range(0, len(lines), step):
+        at = lines[k:k + step, None] + np.arange(len(item))
+        inside = (at >= 0) & (at < len(doc))
+        there = doc[np.clip(at, 0, len(doc) - 1)]
+        values = there >> _KIND_BITS
+        equal = inside & (values == words)
+        swapped = inside & ~equal & (kinds >= NUMBER) & (there & _KIND == kinds)
+        held = _in_windows(equal | swapped)
+        other = (held & swapped).any(axis=1)
+        verbatim &= not other.any()
+        for row in np.flatnonzero(other):
+            slots = np.flatnonzero(held[row] & (kinds >= NUMBER))
+            fits = _one_to_one(words[slots], values[row, slots]) | equal[row, slots]
+            held[row, slots[~fits]] = False
+        alike = (held & equal).sum(axis=1) * WINDOW >= held.sum(axis=1) * PLAIN_WORDS
+        found |= held[alike].any(axis=0)
+    covered = float(found.mean())
+    return (covered, verbatim) if covered >= COVERED else None
+
+
+class ItemIndex:
+    """Benchmark items by the hashes of their windows."""
+
+    def __init__(self, ids: list[int], items: list[np.ndarray]):
+        self.ids, self.items = ids, items
+        windows = [template_windows(t) for t in items]
+        hashes = np.concatenate([h for _, h in windows])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.at = np.concatenate([p for p, _ in windows])[order]
+        self.owner = np.repeat(np.arange(len(items)), [len(h) for _, h in windows])[order]
+        self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self.sieve[hashes >> _SIEVE] = True
+
+    def _lines(self, doc: np.ndarray) -> np.ndarray:
+        """The distinct pairs of an item and a line on which the document has one of its windows."""
+        places, hashes = template_windows(doc)
+        near = self.sieve[hashes >> _SIEVE]
+        places, hashes = places[near], hashes[near]
+        first = np.searchsorted(self.hashes, hashes)
+        many = np.searchsorted(self.hashes, hashes, "right") - first
+        ends = np.cumsum(many)
+        pairs = [np.zeros((0, 2), np.int64)]
+        for part in np.split(np.arange(len(many)), np.flatnonzero(np.diff(ends // CELLS)) + 1):
+            n = many[part]
+            rows = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            pairs.append(np.unique(np.stack([self.owner[rows], np.repeat(places[part], n) - self.at[rows]], 1), axis=0))
+        return np.unique(np.concatenate(pairs), axis=0) if len(pairs) > 2 else pairs[-1]
+
+    def find(self, text: str | None) -> Iterator[tuple[int, float, bool]]:
+        """Id, covered share and verbatim flag of every item that the text contains."""
+        doc = template_tokens(text)
+        pairs = self._lines(doc)
+        for own in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1) if len(pairs) else ():
+            copy = follow(self.items[own[0, 0]], doc, own[:, 1])
+            if copy:
+                yield self.ids[own[0, 0]], *copy
+
+
+def _texts(table: DataFrame, key: str) -> DataFrame:
+    return table.select(F.col(key).cast("long"), F.col("text").cast("string")).filter(F.col(key).isNotNull())
+
+
+def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
+    """The items in parts that fit the executors; only one part at a time is held here."""
+    ids: list[int] = []
+    items: list[np.ndarray] = []
+    size = 0
+    for item_id, text in _texts(benchmark, "item_id").toLocalIterator():
+        tokens = template_tokens(text)
+        if len(tokens) < WINDOW:
+            continue
+        if items and size + len(tokens) > SENT_WINDOWS:
+            yield ItemIndex(ids, items)
+            ids, items, size = [], [], 0
+        ids.append(item_id)
+        items.append(tokens)
+        size += len(tokens)
+    if items:
+        yield ItemIndex(ids, items)
+
+
+_FOUND = "doc_id long, item_id long, covered double, verbatim boolean"
+
+
+def _search(docs: DataFrame, index: ItemIndex) -> DataFrame:
+    sent = docs.sparkSession.sparkContext.broadcast(index)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held: list[tuple[np.ndarray, ...]] = []
-            rows = 0
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = template_windows(text.as_py())
-                held.append((np.full(len(found[0]), i, np.int64), *found))
-                rows += len(found[0])
-                if rows > 50_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], _COLUMNS)
-                    held, rows = [], 0
-            if held:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], _COLUMNS)
-    rows = table.select(F.col(key).cast("long"), F.col("text").cast("string")).filter(F.col(key).isNotNull())
-    return rows.mapInArrow(cut, "id long, place int, template long, first long, last long")
+            rows = [(i, *copy) for i, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                    for copy in sent.value.find(text.as_py())]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
+                                                 ["doc_id", "item_id", "covered", "verbatim"])
+    return _texts(docs, "doc_id").mapInArrow(search, _FOUND)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, covered, verbatim)`` for every benchmark item that a document contains.
 
-    ``covered`` is the share of the item's windows found with consistent slots,
+    ``covered`` is the share of the item's words found in the document,
     ``verbatim`` tells a copy from a re-parameterised one.  Rows without an id
     are left out.  Items shorter than a window, null ones too, are never found.
     """
     ship_package(docs.sparkSession)
-    items = _windows(benchmark.dropDuplicates(["item_id", "text"]), "item_id").select(
-        F.col("id").alias("item_id"), F.col("place").alias("at"), "template",
-        F.col("first").alias("item_first"), F.col("last").alias("item_last"))
-    whole = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    if items.count() <= SENT_WINDOWS:
-        items, whole = F.broadcast(items), F.broadcast(whole)
-    hits = _windows(docs, "doc_id").join(items, "template")
-    slots = F.array(F.struct(F.col("item_first").alias("i"), F.col("first").alias("d")),
-                    F.struct(F.col("item_last").alias("i"), F.col("last").alias("d")))
-    # One line of places is one copy of the item, up to inserted or removed words.
-    lines = hits.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("at")).alias("line")).agg(
-        F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-    used = F.filter("slots", lambda s: s["i"] != 0)
-    one_to_one = ((F.size(F.array_distinct(F.transform(used, lambda s: s["i"]))) == F.size(used))
-                  & (F.size(F.array_distinct(F.transform(used, lambda s: s["d"]))) == F.size(used)))
-    same = F.forall("slots", lambda s: s["i"] == s["d"])
-    found = lines.filter(one_to_one).withColumn("same", same).groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n"), F.every("same").alias("verbatim"))
-    covered = F.col("n") / F.col("windows")
-    return (found.join(whole, "item_id").filter(covered >= COVERED)
-            .select("doc_id", "item_id", covered.alias("covered"), "verbatim"))
+    parts = [_search(docs, index) for index in _indexes(benchmark)]
+    found = reduce(DataFrame.union, parts) if parts else docs.sparkSession.createDataFrame([], _FOUND)
+    return found.groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.every("verbatim").alias("verbatim"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -22,10 +22,10 @@ def test_planted_items(spark, documents, monkeypatch, sent):
     items = spark.createDataFrame([(1, ITEM), (2, OTHER), (3, None), (4, "too short"), (1, ITEM), (None, ITEM)],
                                   "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.verbatim for r in templates.leaked_items(documents(TEXTS), items).collect()}
-    assert found == {(3, 1): True, (4, 1): False, (5, 1): False, (6, 2): True}
+    assert found == {(3, 1): True, (4, 1): False, (5, 1): False, (6, 2): True, (8, 1): False}
     docs = documents(TEXTS).withColumnRenamed("lang", "item_id")
     kept = templates.drop_leaks(docs, items)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 7, 8]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 7]
     assert templates.drop_leaks(documents([]), items).count() == 0
 
 
