@@ -1,8 +1,9 @@
 """Benchmark decontamination by templates, which also catches re-parameterised questions.
 
 Numbers, names and units are slots, so a question keeps its template when its
-figures or people are swapped.  Windows of template tokens lead to the places
-where a document follows an item.  There the two are compared word by word: a
+figures or people are swapped.  Windows of template tokens, and windows of plain
+words in any letter case, lead to the places where a document follows an item.
+There the two are compared word by word: a
 slot may hold another value, as long as values map one to one.  Words that
 break this do not count; the rest of the copy does.
 """
@@ -55,7 +56,7 @@ _SIEVE = np.uint64(64 - _SIEVE_BITS)
 
 @lru_cache(maxsize=1 << 18)
 def template_token(word: str) -> int:
-    """A hash of the word in lower case, with its kind in the last three bits; 0 for punctuation alone."""
+    """A hash of the word in any letter case, with its kind in the last three bits; 0 for punctuation alone."""
     bare = _EDGE.sub("", word)
     low = bare.lower()
     if not bare:
@@ -68,7 +69,7 @@ def template_token(word: str) -> int:
         kind = STOP
     else:
         kind = NAME if bare[0].isupper() else PLAIN
-    return xxhash.xxh3_64_intdigest(low) & ~7 | kind
+    return xxhash.xxh3_64_intdigest(bare.casefold()) & ~7 | kind
 
 
 def template_tokens(text: str | None) -> np.ndarray:
@@ -79,14 +80,16 @@ def template_tokens(text: str | None) -> np.ndarray:
 
 
 def template_windows(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place and hash of every window with enough plain words."""
+    """Place and hash of every window of words in lower case, and of every template window with enough plain words."""
     if len(tokens) < WINDOW:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    kinds = tokens & _KIND
-    hashes = run_hashes(np.where(kinds >= NUMBER, _SLOTS[kinds], tokens >> _KIND_BITS), WINDOW)
+    kinds, words = tokens & _KIND, tokens >> _KIND_BITS
+    exact = run_hashes(words, WINDOW)
+    typed = run_hashes(np.where(kinds >= NUMBER, _SLOTS[kinds], words), WINDOW)
     plain = np.concatenate([[0], np.cumsum(kinds < NUMBER)])
-    places = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= PLAIN_WORDS)
-    return places, hashes[places]
+    # Without a slot both hashes are the same.
+    places = np.flatnonzero((plain[WINDOW:] - plain[:-WINDOW] >= PLAIN_WORDS) & (typed != exact))
+    return np.concatenate([np.arange(len(exact)), places]), np.concatenate([exact, typed[places]])
 
 
 def _in_windows(agree: np.ndarray) -> np.ndarray:
@@ -127,7 +130,9 @@ def follow(item: np.ndarray, doc: np.ndarray, lines: np.ndarray) -> tuple[float,
         there = doc[np.clip(at, 0, len(doc) - 1)]
         values = there >> _KIND_BITS
         equal = inside & (values == words)
-        swapped = inside & ~equal & (kinds >= NUMBER) & (there & _KIND == kinds)
+        # In a copy in lower case, another name looks like a plain word.
+        same_kind = (there & _KIND == kinds) | ((kinds == NAME) & (there & _KIND == PLAIN))
+        swapped = inside & ~equal & (kinds >= NUMBER) & same_kind
         held = _in_windows(equal | swapped)
         other = (held & swapped).any(axis=1)
         verbatim &= not other.any()

@@ -29,6 +29,20 @@ def test_planted_items(spark, documents, monkeypatch, sent):
     assert templates.drop_leaks(documents([]), items).count() == 0
 
 
+def found_in(text, item):
+    tokens = templates.template_tokens(item)
+    return [verbatim for _, _, verbatim in templates.ItemIndex([1], [tokens]).find(text)]
+
+
+def test_copies_in_any_letter_case():
+    item = ITEM.replace("apples", "Apples").replace("brother", "Brother").replace("home", "Home")
+    for change in (str.lower, str.upper, str.title):
+        assert found_in(PROSE + change(item) + " " + PROSE, item) == [True]
+        assert found_in(PROSE + item + " " + PROSE, change(item)) == [True]
+    assert found_in(PROSE + SWAPPED.lower(), ITEM) == [False]
+    assert found_in("7 8 9 10 11 12 13", "7 8 9 10 11 12 13") == [True]
+
+
 def test_sample_tables(spark, small_dir):
     norm = lambda t: " ".join((t or "").split())
     items = {r.item_id: norm(r.text) for r in read_table(spark, small_dir, "benchmark").collect()}
