@@ -31,6 +31,8 @@ WINDOW = 5
 PLAIN_WORDS = 2
 #: Share of an item's words that a document must follow.
 COVERED = 0.8
+#: So many words of an item in one place are enough, whatever their share of a long item.
+PASSAGE = 20
 #: Items are sent to the executors in parts of up to this many windows; the documents are read once for each part.
 SENT_WINDOWS = 500_000
 #: Words of documents and items that are compared at once.
@@ -57,11 +59,11 @@ _SIEVE = np.uint64(64 - _SIEVE_BITS)
 @lru_cache(maxsize=1 << 18)
 def template_token(word: str) -> int:
     """A hash of the word in any letter case, with its kind in the last three bits; 0 for punctuation alone."""
-    bare = _EDGE.sub("", word)
+    bare = word if word.isalnum() else _EDGE.sub("", word)
     low = bare.lower()
     if not bare:
         return 0
-    if any(c.isdigit() for c in bare):
+    if not bare.isalpha() and any(c.isdigit() for c in bare):
         kind = NUMBER
     elif low in UNITS:
         kind = UNIT
@@ -93,9 +95,9 @@ def template_windows(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_windows(agree: np.ndarray) -> np.ndarray:
-    """Per row, the agreeing words that lie in a window of agreeing words."""
+    """Per row, the agreeing words that lie in a window with at most one other word."""
     sums = np.pad(np.cumsum(agree, axis=1), ((0, 0), (1, 0)))
-    whole = sums[:, WINDOW:] - sums[:, :-WINDOW] >= WINDOW
+    whole = sums[:, WINDOW:] - sums[:, :-WINDOW] >= WINDOW - 1
     held = np.zeros_like(agree)
     for k in range(WINDOW):
         held[:, k:k + whole.shape[1]] |= whole
@@ -122,7 +124,7 @@ def follow(item: np.ndarray, doc: np.ndarray, lines: np.ndarray) -> tuple[float,
     document does not have enough of the item.
     """
     words, kinds = item >> _KIND_BITS, item & _KIND
-    found, verbatim = np.zeros(len(item), bool), True
+    found, verbatim, longest = np.zeros(len(item), bool), True, 0
     step = max(1, CELLS // len(item))
     for k in range(0, len(lines), step):
         at = lines[k:k + step, None] + np.arange(len(item))
@@ -141,9 +143,13 @@ def follow(item: np.ndarray, doc: np.ndarray, lines: np.ndarray) -> tuple[float,
             fits = _one_to_one(words[slots], values[row, slots]) | equal[row, slots]
             held[row, slots[~fits]] = False
         alike = (held & equal).sum(axis=1) * WINDOW >= held.sum(axis=1) * PLAIN_WORDS
-        found |= held[alike].any(axis=0)
+        held[~alike] = False
+        # Lines close to each other are one place.
+        places = np.flatnonzero(np.diff(lines[k:k + step], prepend=lines[k] - WINDOW - 1) > WINDOW)
+        longest = max(longest, np.logical_or.reduceat(held, places, axis=0).sum(axis=1).max())
+        found |= held.any(axis=0)
     covered = float(found.mean())
-    return (covered, verbatim) if covered >= COVERED else None
+    return (covered, verbatim) if covered >= COVERED or longest >= PASSAGE else None
 
 
 class ItemIndex:
@@ -163,17 +169,20 @@ class ItemIndex:
     def _lines(self, doc: np.ndarray) -> np.ndarray:
         """The distinct pairs of an item and a line on which the document has one of its windows."""
         places, hashes = template_windows(doc)
-        near = self.sieve[hashes >> _SIEVE]
-        places, hashes = places[near], hashes[near]
-        first = np.searchsorted(self.hashes, hashes)
-        many = np.searchsorted(self.hashes, hashes, "right") - first
+        near = np.flatnonzero(self.sieve[hashes >> _SIEVE])
+        first = np.searchsorted(self.hashes, hashes[near])
+        many = np.searchsorted(self.hashes, hashes[near], "right") - first
+        hit = many > 0
+        if not hit.any():
+            return np.zeros((0, 2), np.int64)
+        places, first, many = places[near[hit]], first[hit], many[hit]
         ends = np.cumsum(many)
-        pairs = [np.zeros((0, 2), np.int64)]
+        pairs = []
         for part in np.split(np.arange(len(many)), np.flatnonzero(np.diff(ends // CELLS)) + 1):
             n = many[part]
             rows = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
             pairs.append(np.unique(np.stack([self.owner[rows], np.repeat(places[part], n) - self.at[rows]], 1), axis=0))
-        return np.unique(np.concatenate(pairs), axis=0) if len(pairs) > 2 else pairs[-1]
+        return np.unique(np.concatenate(pairs), axis=0) if len(pairs) > 1 else pairs[0]
 
     def find(self, text: str | None) -> Iterator[tuple[int, float, bool]]:
         """Id, covered share and verbatim flag of every item that the text contains."""

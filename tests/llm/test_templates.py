@@ -43,6 +43,17 @@ def test_copies_in_any_letter_case():
     assert found_in("7 8 9 10 11 12 13", "7 8 9 10 11 12 13") == [True]
 
 
+def test_one_other_word_and_long_passages():
+    short = OTHER.split()[:15]
+    for k in range(len(short)):
+        changed = " ".join(short[:k] + ["reworded"] + short[k + 1:])
+        assert len(found_in(PROSE + changed + " " + PROSE, " ".join(short))) == 1, changed
+    words = ITEM.split()
+    assert found_in(PROSE + " ".join(words[-22:]) + " " + PROSE, ITEM) == [True]
+    assert found_in(PROSE + " ".join(words[-22:-11] + ["really"] + words[-11:]) + " " + PROSE, ITEM) == [True]
+    assert found_in(PROSE + " ".join(words[-12:]) + " " + PROSE, ITEM) == []
+
+
 def test_sample_tables(spark, small_dir):
     norm = lambda t: " ".join((t or "").split())
     items = {r.item_id: norm(r.text) for r in read_table(spark, small_dir, "benchmark").collect()}
