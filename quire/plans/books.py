@@ -159,13 +159,15 @@ def book_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries to be those of the selection.
     """
     from quire.operators.book import book_documents, with_display
-    from quire.sources.documents import book_entries, parse_documents
+    from quire.sources.documents import book_entries, parse_documents, read_documents
+    from quire.sources.sinks import write_documents
     cfg = requests(spark, data_dir)
     chapters = C.request_chapters(cfg)
     picks = materialize(with_display(selection(spark, data_dir)["picks"]))
     deliveries = S.set_deliveries(specs(spark, data_dir), picks)
-    written = materialize(book_documents(picks, C.request_books(cfg), chapters, deliveries))
-    docs = parse_documents(written.withColumn("doc_id", F.col("book_id")))
+    written = write_documents(book_documents(picks, C.request_books(cfg), chapters, deliveries),
+                              work_folder(spark, "written-books"))
+    docs = parse_documents(read_documents(spark, written).withColumn("doc_id", F.col("book_id")))
     values = ["chapter_num", "chapter_pos", "chapter_title", "fen", "moves", "rating", "nb_plays", "popularity",
               "opening_tags", "side_to_move", "first_move_piece", "display_fen"]
     key = ["book_id", "puzzle_id"]

@@ -9,7 +9,7 @@ ids ``id``; both are accepted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PUZZLE_SCHEMA = ("struct<puzzle_id: string, id: string, fen: string, moves: array<string>, "
@@ -33,6 +33,11 @@ def _empty_puzzles() -> Column:
     return F.array().cast(f"array<{PUZZLE_SCHEMA}>")
 
 
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """``(book_id, doc_text)`` from the files that ``write_documents`` left under ``path``."""
+    return spark.read.schema("doc_text string, book_id long").text(path).select("book_id", "doc_text")
+
+
 def parse_documents(book_documents: DataFrame) -> DataFrame:
     """``doc_id``, ``book_id`` and the parsed document ``doc`` (chapters never null)."""
     doc = F.from_json("doc_text", DOCUMENT_SCHEMA)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quire.operators import enrich as E
 from quire.plans import books, catalog, documents
 from quire.sources import documents as DOC
+from quire.sources import sinks
 from quire.sources.dump import LoadRefused, load_catalog
 from quire.sources.sinks import TargetExists, publish
 
@@ -135,6 +136,15 @@ def test_every_book_reads_back_as_selected(spark, small_dir):
     assert rows_of(rows.select(*key)) == rows_of(books.select_book(spark, small_dir).select(*key))
 
 
+def test_a_fault_in_the_written_files_shows(spark, small_dir, monkeypatch):
+    write = sinks.write_documents
+    # Made-up fault: the writer garbles every rating.
+    monkeypatch.setattr(sinks, "write_documents", lambda docs, out: write(
+        docs.withColumn("doc_text", F.regexp_replace("doc_text", '"rating":[0-9]+', '"rating":1')), out))
+    rows = books.book_roundtrip(spark, small_dir)
+    assert rows.count() > 0 and rows.filter("agrees").count() == 0
+
+
 def test_export_csv_reads_back_as_the_table(spark, small_dir):
     from quire.sources.dump import RAW_COLUMNS, read_export_csv, typed_lines
     out = os.path.join(_fresh(), "export")
