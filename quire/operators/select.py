@@ -12,8 +12,10 @@ A request is flattened to one row per set (``resolve_specs``).  The plan is:
    one ``array<bigint>`` key so that sets with different sorts share one
    window.  Sets with a count keep ``rank <= count``; the literal bound on the
    largest count lets Spark cut each task's candidates before the shuffle
-   (``WindowGroupLimit``), so no task receives more than the quotas.  Sets
-   without a count are numbered by the balanced global ranking.
+   (``WindowGroupLimit``), so no task receives more than the quotas.  Larger
+   quotas are cut by counting first how far into its sort a set must read, and
+   what is left is numbered by the balanced global ranking, as are sets
+   without a count.
 3. ``first_claim_dedup`` -- a puzzle belongs to the earliest set of its book
    that picked it; later picks are dropped and their slots are not refilled.
 4. ``chapter_sort`` -- number each chapter's picks by the chapter's sort, then
@@ -25,7 +27,6 @@ other books run in the same job.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import fold_ascii
 from quire.operators.ranking import row_number_by
+from quire.session import materialize
 from quire.sources.configs import SORT_SCHEMA
 
 SET_KEY = ["book_id", "chapter_num", "set_index"]
@@ -67,50 +69,69 @@ BROADCAST_CHAPTERS = 200_000
 # "open" set and is numbered by the balanced global ranking instead, so a set
 # matching a third of the corpus never lands in one task.
 GROUP_LIMIT = 1000
+# Steps between a sort value and its double when counting how far a large quota reaches.
+SORT_STEPS = 32
 # Chapters whose quotas add up to more than this (or that hold an open set)
 # are numbered by the balanced global ranking too.
 CHAPTER_LIMIT = 100_000
 
 
 @dataclass
-class SpecFacts:
-    """Small facts about the sets, read on the driver from the request table."""
+class SetFacts:
+    """Facts about the bounded or the open sets."""
 
     n_sets: int
     n_unthemed: int
     first_themes: list[str]
-    openings: list[str]
-    max_count: int
-    n_open: int
-    chapter_sorts: list[str]
     n_set_bands: int
+
+
+@dataclass
+class SpecFacts:
+    """Small facts about all sets, read on the driver from the request table."""
+
+    bounded: SetFacts
+    open: SetFacts
+    max_count: int
+    n_large_quotas: int
+    sorts_by_display: bool
     n_large_chapters: int
 
+    @property
+    def n_sets(self) -> int:
+        return self.bounded.n_sets + self.open.n_sets
+
 
 def open_set(count: Column) -> Column:
     return count.isNull() | (count > GROUP_LIMIT)
 
 
-def spec_facts(specs: DataFrame, unlimited: bool | None = None) -> SpecFacts:
-    """Facts about all sets, or only the bounded (``False``) or open (``True``) ones.
+def spec_facts(specs: DataFrame) -> SpecFacts:
+    """All facts from one aggregation, for the bounded and the open sets apart.
 
-    Spark aggregates them, so only counts and the distinct themes, openings
-    and chapter sorts reach the driver, however many requests there are.
+    Only counts and the distinct first themes reach the driver, however many
+    requests there are.
     """
-    if unlimited is not None:
-        specs = specs.filter(open_set(F.col("count")) == unlimited)
     theme, count = F.get("themes", 0), F.col("count")
-    facts = specs.agg(
-        F.count(F.lit(1)).alias("n_sets"),
-        F.count_if(theme.isNull()).alias("n_unthemed"),
-        F.sort_array(F.collect_set(theme)).alias("first_themes"),
-        F.sort_array(F.collect_set("opening")).alias("openings"),
-        F.coalesce(F.max(F.when((count > 0) & (count <= GROUP_LIMIT), count)), F.lit(0)).alias("max_count"),
-        F.count_if(open_set(count)).alias("n_open"),
-        F.sort_array(F.collect_set("chapter_sort")).alias("chapter_sorts"),
-        F.coalesce(F.sum(F.size(set_bands(F.col("rating_lo"), F.col("rating_hi")))), F.lit(0)).alias("n_set_bands"))
-    large = chapter_flags(specs).agg(F.count_if("large").alias("n_large_chapters"))
-    return SpecFacts(**facts.first().asDict(), **large.first().asDict())
+    kinds = {"bounded": ~open_set(count), "open": open_set(count)}
+    bands = F.size(set_bands(F.col("rating_lo"), F.col("rating_hi")))
+    chapters = specs.groupBy("book_id", "chapter_num").agg(
+        *[F.struct(F.count_if(own).alias("n_sets"), F.count_if(own & theme.isNull()).alias("n_unthemed"),
+                   F.sort_array(F.collect_set(F.when(own, theme))).alias("first_themes"),
+                   F.coalesce(F.sum(F.when(own, bands)), F.lit(0)).alias("n_set_bands")).alias(name)
+          for name, own in kinds.items()],
+        F.max(F.when((count > 0) & kinds["bounded"], count)).alias("max_count"),
+        F.count_if(count > GROUP_LIMIT).alias("n_large_quotas"),
+        F.first("chapter_sort").contains('"display_fen"').alias("sorts_by_display"), _is_large().alias("large"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    facts = chapters.agg(
+        *[F.struct(total(f"{name}.n_sets").alias("n_sets"), total(f"{name}.n_unthemed").alias("n_unthemed"),
+                   F.sort_array(F.array_distinct(F.flatten(F.collect_set(f"{name}.first_themes")))).alias("first_themes"),
+                   total(f"{name}.n_set_bands").alias("n_set_bands")).alias(name) for name in kinds],
+        F.coalesce(F.max("max_count"), F.lit(0)).alias("max_count"), total("n_large_quotas").alias("n_large_quotas"),
+        F.coalesce(F.bool_or("sorts_by_display"), F.lit(False)).alias("sorts_by_display"),
+        F.count_if("large").alias("n_large_chapters")).first().asDict(recursive=True)
+    return SpecFacts(**facts | {name: SetFacts(**facts[name]) for name in kinds})
 
 
 def rating_band(rating: Column) -> Column:
@@ -128,9 +149,9 @@ def set_bands(lo: Column, hi: Column) -> Column:
             .otherwise(F.sequence(clamp(lo), clamp(hi))))
 
 
-def _like_pattern(text: str) -> str:
-    folded = text.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
-    return "%" + folded.replace("\\", "\\\\") + "%"
+def _longest_part(pattern: Column) -> Column:
+    """The longest stretch of a LIKE pattern without a wildcard."""
+    return F.reduce(F.split(pattern, "[%_]"), F.lit(""), lambda a, b: F.when(F.length(b) > F.length(a), b).otherwise(a))
 
 
 def prepare_specs(specs: DataFrame) -> DataFrame:
@@ -150,25 +171,25 @@ def prepare_specs(specs: DataFrame) -> DataFrame:
         set_bands(F.col("rating_lo"), F.col("rating_hi")).alias("s_bands"),
         F.greatest(F.col("min_plays"), F.lit(1)).alias("s_plays"),
         F.col("min_popularity").alias("s_pop"),
-        F.col("opening").alias("s_opening"),
+        _longest_part(fold_ascii("opening")).alias("s_opening_part"),
+        F.concat(F.lit("%"), F.replace(fold_ascii("opening"), F.lit("\\"), F.lit("\\\\")), F.lit("%")).alias("s_opening"),
         F.col("count").alias("s_count"),
         F.from_json("set_sort", SORT_SCHEMA).alias("s_sort"),
     )
 
 
-def _filters(openings: list[str]) -> Column:
+def _filters() -> Column:
     """Every set filter except the first-theme equality, as one condition.
 
     Terms are ordered so the cheap and selective ones (rating, side, piece)
-    decide most pairs before the tag and opening tests run.
+    decide most pairs before the tag and opening tests run.  An opening is a
+    LIKE pattern; a plain search for its longest part spares most pairs the
+    pattern.
     """
     s = F.col
     rating_ok = (s("s_lo").isNull() & s("s_hi").isNull()) | F.col("rating").between(s("s_lo"), s("s_hi"))
-    opening_ok = F.lit(False)
     folded = fold_ascii("opening_tags")
-    for text in openings:
-        opening_ok = F.when(s("s_opening") == F.lit(text), folded.like(_like_pattern(text))) \
-            .otherwise(opening_ok)
+    opening_ok = folded.contains(s("s_opening_part")) & F.like(folded, s("s_opening"))
     return (F.coalesce(rating_ok, F.lit(False))
             & (s("s_side").isNull() | (F.col("side_to_move") == s("s_side")))
             & (s("s_piece").isNull() | (F.col("first_move_piece") == s("s_piece")))
@@ -178,7 +199,7 @@ def _filters(openings: list[str]) -> Column:
             & (s("s_opening").isNull() | F.coalesce(opening_ok, F.lit(False))))
 
 
-def match_specs(rows: DataFrame, specs: DataFrame, facts: SpecFacts | None = None) -> DataFrame:
+def match_specs(rows: DataFrame, specs: DataFrame, facts: SetFacts | None = None, once: bool = False) -> DataFrame:
     """Pair every set with every theme row passing its filters (one scan of ``rows``).
 
     ``rows`` are theme rows carrying the puzzle's ``tags`` array.  Each set
@@ -187,9 +208,14 @@ def match_specs(rows: DataFrame, specs: DataFrame, facts: SpecFacts | None = Non
     a row is tested only against sets whose range can hold its rating.  The
     (set, band) table is broadcast when its counted size is within
     ``BROADCAST_SET_BANDS``; otherwise both sides shuffle on the key, which
-    the band also spreads when one theme dominates the corpus.
+    the band also spreads when one theme dominates the corpus.  A set without
+    a theme meets a puzzle at every tag, or only at the first one with ``once``.
     """
-    facts = facts or spec_facts(specs)
+    if facts is None:
+        known = spec_facts(specs)
+        facts = SetFacts(known.n_sets, known.bounded.n_unthemed + known.open.n_unthemed,
+                         sorted({*known.bounded.first_themes, *known.open.first_themes}),
+                         known.bounded.n_set_bands + known.open.n_set_bands)
     banded = (prepare_specs(specs)
               .select("*", F.explode("s_bands").alias("s_band")).drop("s_bands"))
     if facts.n_set_bands <= BROADCAST_SET_BANDS:
@@ -200,12 +226,13 @@ def match_specs(rows: DataFrame, specs: DataFrame, facts: SpecFacts | None = Non
     if facts.n_unthemed == 0:
         rows = rows.filter(F.col("theme").isin(facts.first_themes))
     rows = rows.withColumn("_band", rating_band(F.col("rating")))
-    cond = _filters(facts.openings)
+    cond = _filters()
     out = rows.join(banded.filter(F.col("s_theme").isNotNull()),
                     (F.col("theme") == F.col("s_theme")) & (F.col("_band") == F.col("s_band")) & cond,
                     "inner")
     if facts.n_unthemed:
-        unthemed = rows.join(banded.filter(F.col("s_theme").isNull()),
+        met = rows.filter(F.col("theme") == F.array_min("tags")) if once else rows
+        unthemed = met.join(banded.filter(F.col("s_theme").isNull()),
                              (F.col("_band") == F.col("s_band")) & cond, "inner")
         out = out.unionByName(unthemed)
     return out.drop("_band", "s_band")
@@ -227,10 +254,25 @@ def set_sort_key(entries: Column) -> Column:
     return F.transform(usable, value)
 
 
-def chapter_sort_fields(facts: SpecFacts) -> list[str]:
-    """Puzzle columns the chapter sorts read that candidates do not carry already."""
-    fields = {f for text in facts.chapter_sorts for f, _ in _chapter_sort_entries(text)}
-    return sorted(fields - set(CARRIED))
+def within_reach(ranked: DataFrame, max_sets: int) -> DataFrame:
+    """Drop rows that lie beyond their set's count whatever the rest of the sort says.
+
+    The first sort value falls into steps.  Counting each set's rows by step
+    tells the last step that its quota can reach.  The counts are combined in
+    each task, so a set that matches a third of the corpus costs a few
+    thousand counts, and only the rows near its quota are sorted.
+    """
+    first = F.coalesce(F.get("sort_key", 0), F.lit(0))
+    step = F.floor(F.signum(first) * F.log2(F.abs(first) + 1) * SORT_STEPS)
+    stepped = ranked.withColumn("_step", step)
+    counts = stepped.groupBy(*SET_KEY, "_step").agg(F.count(F.lit(1)).alias("_n"), F.first("count").alias("_count"))
+    before = F.sum("_n").over(Window.partitionBy(*SET_KEY).orderBy("_step")) - F.col("_n")
+    last = (counts.withColumn("_before", before).filter(F.col("_before") < F.col("_count"))
+            .groupBy(*SET_KEY).agg(F.max("_step").alias("_last")))
+    if max_sets <= BROADCAST_CHAPTERS:
+        # One row for each set.
+        last = F.broadcast(last)
+    return stepped.join(last, SET_KEY).filter(F.col("_step") <= F.col("_last")).select(*ranked.columns)
 
 
 def top_k_per_set(candidates: DataFrame, facts: SpecFacts,
@@ -238,28 +280,33 @@ def top_k_per_set(candidates: DataFrame, facts: SpecFacts,
     """Rank each set's candidates by its sort (then puzzle_id, theme) and keep its quota.
 
     Sets with a quota up to ``GROUP_LIMIT`` use a window whose literal bound
-    lets Spark cut each task's candidates before the shuffle.  Open sets (no
-    count, or a larger one) are numbered by the balanced global ranking and
-    then cut to their count.  ``open_candidates`` may hold the open sets'
-    matches, joined separately so that the bounded sets' plan never waits on
-    them.
+    lets Spark cut each task's candidates before the shuffle.  Open sets are
+    numbered by the balanced global ranking; those with a count, however
+    large, first lose the rows beyond its reach.  ``open_candidates`` may hold
+    the open sets' matches, joined separately so that the bounded sets' plan
+    never waits on them.
     """
+    display = ["display_fen"] if facts.sorts_by_display else []
+
     def keyed(df):
         return df.select(
             *[F.col(f"s_{c}").alias(c) for c in SET_KEY], F.col("s_count").alias("count"),
-            set_sort_key(F.col("s_sort")).alias("sort_key"), *CARRIED, *chapter_sort_fields(facts))
+            set_sort_key(F.col("s_sort")).alias("sort_key"), *CARRIED, *display)
     order = ["sort_key", "puzzle_id", "theme"]
     window = Window.partitionBy(*SET_KEY).orderBy(*order)
     limited = (keyed(candidates).filter((F.col("count") > 0) & ~open_set(F.col("count")))
                .withColumn("set_rank", F.row_number().over(window).cast("bigint"))
                .filter((F.col("set_rank") <= F.col("count"))
                        & (F.col("set_rank") <= F.lit(max(facts.max_count, 1)))))
-    if not facts.n_open:
+    if not facts.open.n_sets:
         return limited
-    source = candidates if open_candidates is None else open_candidates
-    open_sets = keyed(source).filter(open_set(F.col("count")))
-    numbered = row_number_by(open_sets, SET_KEY, order, "set_rank",
-                             unbounded=F.lit(True), max_groups=facts.n_open)
+    open_sets = keyed(candidates if open_candidates is None else open_candidates)
+    if facts.n_large_quotas:
+        open_sets = open_sets.filter(F.col("count").isNull()).unionByName(
+            within_reach(open_sets.filter(F.col("count") > GROUP_LIMIT), facts.open.n_sets))
+    # The ranking reads its rows several times to balance them; they are matched once.
+    numbered = row_number_by(materialize(open_sets), SET_KEY, order, "set_rank",
+                             unbounded=F.lit(True), max_groups=facts.open.n_sets)
     kept = numbered.filter(F.col("count").isNull() | (F.col("set_rank") <= F.col("count")))
     return limited.unionByName(kept.select(*limited.columns))
 
@@ -271,53 +318,31 @@ def first_claim_dedup(top: DataFrame) -> DataFrame:
             .filter(F.col("_claim") == 1).drop("_claim"))
 
 
-def _chapter_sort_entries(text: str | None) -> list[tuple[str, bool]]:
-    """(field, descending) pairs of a chapter sort; unknown or missing fields are skipped."""
-    if not text:
-        return []
-    try:
-        entries = json.loads(text)
-    except ValueError:
-        return []
-    out = []
-    for e in entries if isinstance(entries, list) else []:
-        if not isinstance(e, dict):
-            continue
-        field = e.get("field")
-        if field in NUMERIC_FIELDS or field in TEXT_FIELDS:
-            out.append((field, str(e.get("order", "asc")).lower() == "desc"))
-    return out
-
-
-def chapter_sort_columns(chapter_sorts: list[str]) -> tuple[dict[str, Column], list[Column]]:
-    """Key columns and their order for the chapters' sorts.
-
-    Sort lists are few and known on the driver, so each position of each list
-    becomes a ``CASE chapter_sort WHEN ...`` column; a chapter leaves the
-    columns of other sorts null, which never changes its order.
+def chapter_sort_key(sort_text: Column, by_display: bool) -> Column:
+    """A chapter's sort as one ascending key; nulls come first, or last where the order is descending.
+
+    Numbers change their sign for a descending order.  Texts are compared
+    without case, as the hexadecimal digits of their bytes; for a descending
+    order the digits are mirrored, and an end mark puts longer texts first.
+    Unknown fields are skipped.
     """
-    parsed = {text: _chapter_sort_entries(text) for text in chapter_sorts}
-    depth = max([len(v) for v in parsed.values()] + [0])
-    columns, order = {}, []
-    for i in range(depth):
-        slots = {"num_asc": None, "num_desc": None, "txt_asc": None, "txt_desc": None}
-        for text, entries in parsed.items():
-            if i >= len(entries):
-                continue
-            field, desc = entries[i]
-            numeric = field in NUMERIC_FIELDS
-            value = F.col(field).cast("bigint") if numeric else F.lower(F.col(field).cast("string"))
-            slot = ("num_" if numeric else "txt_") + ("desc" if desc else "asc")
-            prev = slots[slot]
-            branch = F.when(F.col("chapter_sort") == F.lit(text), value)
-            slots[slot] = branch if prev is None else branch.otherwise(prev)
-        for slot, expr in slots.items():
-            if expr is None:
-                continue
-            name = f"_ck{i}_{slot}"
-            columns[name] = expr
-            order.append(F.col(name).desc_nulls_last() if slot.endswith("desc") else F.col(name).asc_nulls_first())
-    return columns, order
+    def value(e):
+        field, down = e["field"], F.coalesce(F.lower(e["order"]) == "desc", F.lit(False))
+        number, text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+        for name in NUMERIC_FIELDS:
+            number = F.when(field == name, F.col(name).cast("bigint")).otherwise(number)
+        for name in TEXT_FIELDS:
+            if name != "display_fen" or by_display:
+                text = F.when(field == name, F.lower(F.col(name).cast("string"))).otherwise(text)
+        digits = F.hex(text)
+        mirrored = F.concat(F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("~"))
+        number = F.when(field.isin(TEXT_FIELDS), text.isNotNull().cast("bigint")).otherwise(F.coalesce(number, F.lit(NULL_LOW)))
+        return F.struct((number * F.when(down, F.lit(-1)).otherwise(F.lit(1))).alias("n"),
+                        F.when(down, mirrored).otherwise(digits).alias("t"))
+    entries = F.when(F.ltrim(sort_text).startswith("["), F.from_json(sort_text, SORT_SCHEMA))
+    known = F.filter(F.coalesce(entries, F.array().cast(SORT_SCHEMA)),
+                     lambda e: F.coalesce(e["field"].isin(NUMERIC_FIELDS + TEXT_FIELDS), F.lit(False)))
+    return F.transform(known, value)
 
 
 def chapter_sort(picks: DataFrame, chapter_info: DataFrame, facts: SpecFacts) -> DataFrame:
@@ -332,26 +357,26 @@ def chapter_sort(picks: DataFrame, chapter_info: DataFrame, facts: SpecFacts) ->
         # At most one row per set: a size the request table bounds and the facts counted.
         info = F.broadcast(info)
     with_sort = picks.join(info, ["book_id", "chapter_num"], "left")
-    columns, order = chapter_sort_columns(facts.chapter_sorts)
-    for name, expr in columns.items():
-        with_sort = with_sort.withColumn(name, expr)
-    order = order + [F.col("set_index").asc(), F.col("set_rank").asc(), F.col("puzzle_id").asc()]
-    numbered = row_number_by(with_sort, ["book_id", "chapter_num"], order, "chapter_pos",
+    with_sort = with_sort.withColumn("_key", chapter_sort_key(F.col("chapter_sort"), facts.sorts_by_display))
+    numbered = row_number_by(with_sort, ["book_id", "chapter_num"], ["_key", "set_index", "set_rank", "puzzle_id"], "chapter_pos",
                              unbounded=F.col("large") if facts.n_large_chapters else None,
                              max_groups=facts.n_sets)
-    return numbered.drop(*columns.keys(), "chapter_sort", "large")
+    return numbered.drop("_key", "chapter_sort", "large")
+
+
+def _is_large() -> Column:
+    """Whether a chapter's sets hold an open one or ask for more than ``CHAPTER_LIMIT``."""
+    return F.bool_or(open_set(F.col("count"))) | (F.sum(F.coalesce(F.col("count"), F.lit(0))) > CHAPTER_LIMIT)
 
 
 def chapter_flags(specs: DataFrame) -> DataFrame:
     """Per chapter with sets: its sort text and whether it is large (see ``CHAPTER_LIMIT``)."""
     return specs.groupBy("book_id", "chapter_num").agg(
-        F.first("chapter_sort").alias("chapter_sort"),
-        (F.bool_or(open_set(F.col("count"))) | (F.sum(F.coalesce(F.col("count"), F.lit(0))) > CHAPTER_LIMIT))
-        .alias("large"))
+        F.first("chapter_sort").alias("chapter_sort"), _is_large().alias("large"))
 
 
 class Selection:
-    """The stages of one selection run: facts, candidates, top, kept and picks.
+    """The stages of one selection run: facts, candidates, top, kept and picks, beside its rows and sets.
 
     ``candidates`` and ``top`` are plans.  ``kept`` and ``picks`` are read by
     several branches (the chapter numbering, totals, sections, documents), so
@@ -360,46 +385,47 @@ class Selection:
     the session's cache.
     """
 
-    def __init__(self, facts: SpecFacts, candidates: DataFrame, top: DataFrame, specs: DataFrame):
+    def __init__(self, facts: SpecFacts, candidates: DataFrame, top: DataFrame, specs: DataFrame, rows: DataFrame):
         self.facts = facts
         self.candidates = candidates
         self.top = top
-        self._specs = specs
+        self.specs = specs
+        self.rows = rows
         self._kept: DataFrame | None = None
         self._picks: DataFrame | None = None
 
     @property
     def kept(self) -> DataFrame:
         if self._kept is None:
-            from quire.session import materialize
             self._kept = materialize(first_claim_dedup(self.top))
         return self._kept
 
     @property
     def picks(self) -> DataFrame:
         if self._picks is None:
-            from quire.session import materialize
-            self._picks = materialize(chapter_sort(self.kept, chapter_flags(self._specs), self.facts))
+            self._picks = materialize(chapter_sort(self.kept, chapter_flags(self.specs), self.facts))
         return self._picks
 
     def __getitem__(self, name: str):
         return getattr(self, name)
 
 
-def select_books(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection:
+def select_books(theme_rows_with_tags: DataFrame, specs: DataFrame, facts: SpecFacts | None = None) -> Selection:
     """Plan the whole selection; the stages are read from the returned ``Selection``."""
-    facts = spec_facts(specs)
-    candidates, open_candidates = _candidates(theme_rows_with_tags, specs, facts)
+    facts = facts or spec_facts(specs)
+    candidates, open_candidates = candidates_of(theme_rows_with_tags, specs, facts)
     top = top_k_per_set(candidates, facts, open_candidates)
-    return Selection(facts, candidates if open_candidates is None else candidates.unionByName(open_candidates), top, specs)
+    return Selection(facts, candidates if open_candidates is None else candidates.unionByName(open_candidates), top, specs,
+                     theme_rows_with_tags)
 
 
-def _candidates(rows: DataFrame, specs: DataFrame, facts: SpecFacts) -> tuple[DataFrame, DataFrame | None]:
+def candidates_of(rows: DataFrame, specs: DataFrame, facts: SpecFacts, once: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """Matches of the bounded sets and, when there are any, of the open ones."""
-    if not facts.n_open:
-        return match_specs(rows, specs, facts), None
-    return tuple(match_specs(rows, specs.filter(open_set(F.col("count")) == unlimited), spec_facts(specs, unlimited))
-                 for unlimited in (False, True))
+    if not facts.open.n_sets:
+        return match_specs(rows, specs, facts.bounded, once), None
+    is_open = open_set(F.col("count"))
+    return (match_specs(rows, specs.filter(~is_open), facts.bounded, once),
+            match_specs(rows, specs.filter(is_open), facts.open, once))
 
 
 def select_many(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection:
@@ -409,7 +435,6 @@ def select_many(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection:
     distinct one is matched and ranked once and its quota handed to every set
     like it.  Matching then grows with the number of different sets.
     """
-    from quire.session import materialize
     same = F.to_json(F.struct(*[c for c in specs.columns if c not in (*SET_KEY, "chapter_title", "chapter_sort")]))
     named = materialize(specs.withColumn("_same", F.xxhash64(same)).withColumn("_text", same))
     firsts = named.groupBy("_same", "_text").agg(F.min(F.struct(*SET_KEY)).alias("_first"))
@@ -417,12 +442,12 @@ def select_many(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection:
     own = F.struct(*SET_KEY)
     distinct = alike.filter(own == F.col("_first")).drop("_first")
     facts = spec_facts(specs)
-    candidates, open_candidates = _candidates(theme_rows_with_tags, distinct, facts)
+    candidates, open_candidates = candidates_of(theme_rows_with_tags, distinct, facts)
     ranked = materialize(top_k_per_set(candidates, facts, open_candidates))
     members = alike.select(*SET_KEY, *[F.col(f"_first.{c}").alias(f"_{c}") for c in SET_KEY])
     first = ranked.select(*[F.col(c).alias(f"_{c}") if c in SET_KEY else F.col(c) for c in ranked.columns])
     top = members.join(first, [f"_{c}" for c in SET_KEY]).select(*ranked.columns)
-    return Selection(facts, candidates, top, specs)
+    return Selection(facts, candidates, top, specs, theme_rows_with_tags)
 
 
 def set_deliveries(specs: DataFrame, picks: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quire.functions.board import with_first_move_piece
 from quire.functions.text import tokens
 from quire.operators import enrich as E
+from quire.operators import refill as R
 from quire.operators import select as S
 from quire.operators import themes as TH
 from quire.plans.catalog import catalog, enriched_catalog
@@ -48,9 +49,10 @@ def selectable_rows(spark: SparkSession, data_dir: str, with_display: bool = Fal
 
 
 def selection(spark: SparkSession, data_dir: str) -> S.Selection:
-    sp = specs(spark, data_dir)
-    needs_display = sp.filter(F.col("chapter_sort").contains('"display_fen"')).limit(1).count() > 0
-    return S.select_books(selectable_rows(spark, data_dir, needs_display), sp)
+    """Select all books; the resolved sets are written once, as facts, matching and chapters all read them."""
+    wanted = materialize(specs(spark, data_dir))
+    facts = S.spec_facts(wanted)
+    return S.select_books(selectable_rows(spark, data_dir, facts.sorts_by_display), wanted, facts)
 
 
 def resolve_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +100,19 @@ def select_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def set_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     # Counting needs the kept picks only, not their order in the chapter.
     sel = selection(spark, data_dir)
-    return S.set_deliveries(specs(spark, data_dir), sel["kept"])
+    return S.set_deliveries(sel.specs, sel["kept"])
+
+
+def top_up_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The puzzles that complete every book that came out short, from the sets' own next-best matches."""
+    sel = selection(spark, data_dir)
+    return R.top_up(sel.rows, sel.specs, sel.kept)
 
 
 def set_pool_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per set of every request: candidates available, distinct puzzles, delivered, and thin pools."""
     sel = selection(spark, data_dir)
-    return S.set_pool_depth(specs(spark, data_dir), sel["candidates"], sel["picks"])
+    return S.set_pool_depth(sel.specs, sel["candidates"], sel["picks"])
 
 
 def book_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +122,7 @@ def book_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def side_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     sel = selection(spark, data_dir)
-    return S.side_sections(sel["picks"], sel["facts"], S.chapter_flags(specs(spark, data_dir)))
-
+    return S.side_sections(sel["picks"], sel["facts"], S.chapter_flags(sel.specs))
 
 
 def build_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +131,7 @@ def build_book(spark: SparkSession, data_dir: str) -> DataFrame:
     sel = selection(spark, data_dir)
     cfg = requests(spark, data_dir)
     return book_documents(sel["picks"], C.request_books(cfg), C.request_chapters(cfg),
-                          S.set_deliveries(specs(spark, data_dir), sel["picks"]))
+                          S.set_deliveries(sel.specs, sel["picks"]))
 
 
 def fill_requests(spark: SparkSession, theme_table: str, requested: DataFrame, out_dir: str) -> DataFrame:

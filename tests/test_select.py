@@ -232,7 +232,7 @@ def test_balanced_paths_give_the_same_picks(spark, monkeypatch):
     monkeypatch.setattr(S, "GROUP_LIMIT", 2)
     monkeypatch.setattr(S, "CHAPTER_LIMIT", 4)
     facts = S.spec_facts(resolve_specs(requests(spark, books)))
-    assert facts.n_open > 0 and facts.n_large_chapters > 0
+    assert facts.open.n_sets > 0 and facts.n_large_chapters > 0
     balanced = run()
     assert balanced == plain
     got = {}
@@ -321,3 +321,70 @@ def test_global_row_number_equals_a_window_at_any_partition_count(spark, partiti
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("k", "id"))).select("g", "id", "r")
     assert sorted(map(tuple, got)) == sorted(map(tuple, want.collect()))
+
+
+def test_openings_are_patterns_read_from_the_set(spark):
+    tags = ["Vireo_Defense Vireo_Defense_Main", "vireo-defense", "Çedilla_Gambit", r"Odd\Name", "100%_Line", "", None]
+    rows = theme_rows(spark, [(f"p{i}", ["pin"], "w", "Q", 1500, 9, 9, t) for i, t in enumerate(tags)])
+    asked = {"VIREO_DEF": "p0 p1", "Çedilla": "p2", "çedilla": "", r"odd\name": "p3", "0%line": "p4", "%": "p0 p1 p2 p3 p4 p5", "e_m": "p0"}
+    cfg = requests(spark, {i: one_chapter({"themes": ["pin"], "opening": o}) for i, o in enumerate(asked)})
+    found = {i: [] for i in range(len(asked))}
+    for r in S.select_books(rows, resolve_specs(cfg)).kept.orderBy("puzzle_id").collect():
+        found[r.book_id].append(r.puzzle_id)
+    assert [" ".join(v) for v in found.values()] == list(asked.values())
+
+
+def test_plan_does_not_grow_with_openings_and_chapter_sorts(spark):
+    rows, sizes = theme_rows(spark, CORPUS), []
+    for n in (1, 30):
+        books = {i: one_chapter({"themes": ["pin"], "opening": f"name{i}", "count": 2}) for i in range(n)}
+        for i, doc in books.items():
+            doc["chapters"][0]["sort"] = [{"field": f} for f in S.NUMERIC_FIELDS[:1 + i % 5]]
+        sel = S.select_books(rows, resolve_specs(requests(spark, books)))
+        picks = S.chapter_sort(S.first_claim_dedup(sel.top), S.chapter_flags(sel.specs), sel.facts)
+        sizes.append(_physical(picks).count("CASE WHEN"))
+    assert sizes[0] == sizes[1]
+
+
+def test_chapter_keys_order_like_their_values(spark):
+    rng = random.Random(5)
+    rows = [(f"p{i:02d}", ["pin"], "w", rng.choice("QRB"), rng.choice([900, 1500]), rng.choice([-4, 0, 7]), 5,
+             rng.choice([None, "", "a", "A_b", "a_b_c", "é", "z"])) for i in range(60)]
+    fields = {"opening_tags": lambda r: (r[7] is not None, (r[7] or "").lower().encode()), "rating": lambda r: r[4],
+              "popularity": lambda r: r[5], "first_move_piece": lambda r: r[3].lower()}
+    docs, want = {}, {}
+    for book in range(12):
+        sort = [(f, rng.random() < .5) for f in rng.sample(list(fields), 3)]
+        docs[book] = one_chapter({"themes": ["pin"], "sort": [{"field": "move_count"}]})
+        docs[book]["chapters"][0]["sort"] = [{"field": f, **({"order": "Desc"} if down else {})} for f, down in sort]
+        want[book] = sorted(rows)
+        for f, down in reversed(sort):
+            want[book].sort(key=fields[f], reverse=down)
+    picks = S.select_books(theme_rows(spark, rows), resolve_specs(requests(spark, docs))).picks
+    for book in docs:
+        # A reversed stable sort keeps equal rows in their order, as the chapter does.
+        got = [r.puzzle_id for r in picks.filter(F.col("book_id") == book).orderBy("chapter_pos").collect()]
+        assert got == [r[0] for r in want[book]], docs[book]["chapters"][0]["sort"]
+
+
+def test_large_quotas_sort_only_what_they_can_reach(spark):
+    """A quota above the window bound reads a few thousand rows of a hot set, and loses none that it needs."""
+    rows = spark.range(100_000).select(
+        F.lit(1).alias("book_id"), F.lit(1).alias("chapter_num"), F.lit(0).alias("set_index"), F.lit(1001).alias("count"),
+        F.array(-(F.col("id") * 7919 % 100_000), F.col("id")).alias("sort_key"))
+    left = S.within_reach(rows, 1)
+    assert 1001 <= left.count() < 6000
+    assert left.orderBy("sort_key").limit(1001).collect() == rows.orderBy("sort_key").limit(1001).collect()
+
+
+def test_facts_come_from_one_aggregation(spark):
+    specs = resolve_specs(requests(spark, {k: v[0] for k, v in CASES.items()}))
+    spark.sparkContext.setJobGroup("facts", "request facts")
+    try:
+        facts = S.spec_facts(specs)
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert (facts.n_sets, facts.open.n_sets, facts.max_count, facts.sorts_by_display) == (13, 8, 2, False)
+    assert facts.bounded.first_themes == ["fork", "pin"]
+    # One aggregation by chapter and one over all; adaptive execution counts each of their steps as a job.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("facts")) <= 3
