@@ -6,17 +6,23 @@ are inclusion probabilities, which the cube method moves towards 0 or 1 along
 directions that keep the number of documents and of tokens in balance.  Each
 step settles at least one document of a block; a block leaves two unsettled
 ones at most, which meet those of other blocks in the next round, until one
-small landing problem is left for each source.
+small landing problem is left for each source.  There all choices are compared,
+and the one nearest to the target wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.columns import text_of, words_of
+from quire.llm.scratch import sent_if_small, stored
+from quire.operators.ranking import global_row_number
 from quire.session import materialize, ship_package
 from quire.sources.tables import read_table
 
@@ -24,30 +30,34 @@ from quire.sources.tables import read_table
 WEIGHTS = (1.0, 2.0, 3.0)
 #: No source is taken more often than this.
 MOST_COPIES = 3
-#: Documents that one task balances together.
-BLOCK_ROWS = 20_000
+#: Documents that are balanced together.
+BLOCK_ROWS = 2_000
+#: Documents of a source that wait for its landing problem, beside the two that the flight may leave.
+LANDING = 10
 
 
-def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS,
-                   most: int = MOST_COPIES) -> dict[str | None, float]:
-    """Share all tokens among the sources by weight, none above ``most`` times its own size.
+def weigh_sources(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+    """``(source, number, source_size, target)``: how all tokens are shared among the sources.
 
-    What a full source cannot take goes to the others by their weights.
-    Sources are weighed in the order of their names by code point, null last.
+    Shares go by weight, none above ``most`` times the source's own size.  What
+    a full source cannot take goes to the others by their weights.  Sources are
+    weighed in the order of their names by code point, null last; ``number`` is
+    that order.  Filling up sources only raises the share of the rest, so each
+    pass adds up all sources at the last share, and few passes settle it.
     """
-    order = sorted(sizes, key=lambda s: (s is None, [ord(c) for c in s or ""]))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    left, open_, target = float(sum(sizes.values())), list(order), {}
-    while open_:
-        unit = left / sum(weight[s] for s in open_)
-        full = [s for s in open_ if weight[s] * unit > most * sizes[s]]
-        if not full:
-            return target | {s: weight[s] * unit for s in open_}
-        for s in full:
-            target[s] = float(most * sizes[s])
-            left -= target[s]
-            open_.remove(s)
-    return target
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("_all", F.lit(0))
+    numbered = global_row_number(sizes, ["_all"], [F.col("source").isNull(), F.col("source")], "number", max_groups=1)
+    weight = F.element_at(F.array(*map(F.lit, map(float, weights))), (F.pmod(F.col("number") - 1, F.lit(len(weights))) + 1).cast("int"))
+    sources = stored(numbered.select("source", "number", "source_size", weight.alias("weight")), "sources")
+    top, unit, full = most * F.col("source_size"), 0.0, -1
+    while True:
+        is_full = F.col("weight") * unit > top
+        found = sources.agg(F.count_if(is_full).alias("full"), F.sum("source_size").alias("all"), F.sum(F.when(is_full, top)).alias("given"),
+                            F.sum(F.when(~is_full, F.col("weight"))).alias("open")).first()
+        if found.full == full or not found.open:
+            return sources.select("source", "number", "source_size", F.when(is_full, top.cast("double")).otherwise(
+                F.col("weight") * unit).alias("target"))
+        full, unit = found.full, (found["all"] - (found.given or 0)) / found.open
 
 
 def flight(p: np.ndarray, size: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -82,60 +92,97 @@ def flight(p: np.ndarray, size: np.ndarray, draws: np.ndarray) -> np.ndarray:
     return np.array(p)
 
 
-def land(p: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """Settle the few documents that a whole source has left, each by its own draw."""
-    return np.where((p > 0) & (p < 1), draws < p, p).astype(float)
+@cache
+def _choices(n: int) -> np.ndarray:
+    return np.arange(1 << n)[:, None] >> np.arange(n) & 1
+
+
+def land(p: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Settle the last documents of a source: of all choices the one nearest to what is expected of them.
+
+    A document too many or too few counts like a token.
+    """
+    open_ = np.flatnonzero((p > 0) & (p < 1))
+    choices = _choices(len(open_))
+    off = np.abs(choices @ size[open_] - p[open_] @ size[open_]) + np.abs(choices.sum(axis=1) - p[open_].sum())
+    settled = p.copy()
+    settled[open_] = choices[off.argmin()]
+    return settled
+
+
+def settle(p: np.ndarray, size: np.ndarray, draws: np.ndarray, waiting: int, last: bool) -> np.ndarray:
+    """One flight over a block without its last ``waiting`` open documents; the last block of a source also lands."""
+    open_ = np.flatnonzero((p > 0) & (p < 1))
+    flies = np.ones(len(p), bool)
+    flies[open_[max(0, len(open_) - waiting):]] = False
+    moved = p.astype(float)
+    moved[flies] = flight(p[flies], size[flies], draws[flies])
+    return land(moved, size) if last else moved
 
 
 def balanced_copies(sized: DataFrame, targets: DataFrame, seed: int = 7, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """How often the mix takes each row of ``sized(doc_id, source, size)``: column ``copies``.
 
-    ``targets(source, source_size, target)`` has one row for each source.  The
-    draws come from the ids, so reruns agree whatever the partitioning.  Rows
-    without tokens are taken as their expectation says, too; repeated ids are
-    drawn alike; a null source is a source.
+    ``targets`` is what ``weigh_sources`` gives.  The draws come from the ids,
+    so reruns agree whatever the partitioning.  Rows without tokens are taken as
+    their expectation says, too; repeated ids are drawn alike; a null source is
+    a source.  A source's tokens come as near to its target as a choice among
+    a dozen of its documents allows.
     """
     ship_package(sized.sparkSession)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    rows = sized.join(F.broadcast(targets), sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    targets = sent_if_small(stored(targets.withColumnRenamed("source", "_source"), "targets"))
+    rows = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rows = rows.withColumns({"whole": F.floor(expected), "p": expected - F.floor(expected), "draw": draw})
-    counts = rows.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    widest = counts.agg(F.max("n")).first()[0] or 0
-
-    own = ["doc_id", "source", "size", "source_size", "target", "whole", "p", "draw"]
-
-    def settle(last: bool):
-        def one_block(block: pd.DataFrame) -> pd.DataFrame:
-            block = block.sort_values(["draw", "doc_id"], kind="stable")
-            p = flight(block["p"].to_numpy(), block["size"].to_numpy(), block["draw"].to_numpy())
-            return block.assign(p=land(p, block["draw"].to_numpy()) if last else p)[own]
-        return one_block
+    widest = rows.groupBy("number").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+
+    own = ["doc_id", "source", "size", "source_size", "target", "number", "whole", "p", "draw"]
+
+    def settled_blocks(waiting: int, last: bool):
+        def one_block(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            p = settle(*(rows[c].to_numpy() for c in ("p", "size", "draw")), waiting, last)
+            yield from rows.drop(["block"]).set_column(own.index("p"), "p", pa.array(p)).combine_chunks().to_batches()
+
+        def one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The rows come sorted by source and block; a block may go over several batches."""
+            held: list[pa.RecordBatch] = []
+            last_key = None
+            for batch in batches:
+                keys = np.stack([batch.column(c).to_numpy() for c in ("number", "block")])
+                edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+                for a, b in zip(edges, edges[1:]):
+                    if a == b:
+                        continue
+                    key = tuple(keys[:, a].tolist())
+                    if held and key != last_key:
+                        yield from one_block(pa.Table.from_batches(held))
+                        held = []
+                    held.append(batch.slice(a, b - a))
+                    last_key = key
+            if held:
+                yield from one_block(pa.Table.from_batches(held))
+        return one_task
 
     open_, settled = rows.select(*own), []
     while True:
-        blocks = -(-widest // block_rows)
-        block = F.pmod(F.xxhash64("doc_id", F.lit(blocks)), F.lit(max(1, blocks)))
-        moved = open_.groupBy("source", block.alias("block")).applyInPandas(settle(blocks <= 1), open_.schema)
-        if blocks <= 1:
+        blocks = max(1, -(-widest // block_rows))
+        block = F.pmod(F.xxhash64("doc_id", F.lit(blocks)), F.lit(blocks))
+        dealt = open_.withColumn("block", block).repartition("number", "block").sortWithinPartitions(
+            "number", "block", "draw", "doc_id", "size")
+        waiting = -(-LANDING // blocks)
+        moved = dealt.mapInArrow(settled_blocks(waiting, blocks == 1), open_.schema)
+        if blocks == 1:
             settled.append(moved)
             break
         moved = materialize(moved)
         is_open = (F.col("p") > 0) & (F.col("p") < 1)
         settled.append(moved.filter(~is_open))
-        open_, widest = moved.filter(is_open), 2 * blocks
+        open_, widest = moved.filter(is_open), (2 + waiting) * blocks
     done = settled[0]
     for more in settled[1:]:
         done = done.unionByName(more)
-    return done.withColumn("copies", (F.col("whole") + F.col("p")).cast("long")).drop("whole", "p", "draw")
-
-
-def weigh_sources(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """The size and the target of every source; one small row for each."""
-    sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    targets = source_targets(sizes, weights)
-    return sized.sparkSession.createDataFrame(
-        [(s, n, targets[s]) for s, n in sizes.items()], "source string, source_size long, target double")
+    return done.withColumn("copies", (F.col("whole") + F.col("p")).cast("long")).drop("number", "whole", "p", "draw")
 
 
 def token_count(column: str = "text") -> Column:
