@@ -385,12 +385,15 @@ class Selection:
     the session's cache.
     """
 
-    def __init__(self, facts: SpecFacts, candidates: DataFrame, top: DataFrame, specs: DataFrame, rows: DataFrame):
+    def __init__(self, facts: SpecFacts, candidates: DataFrame, top: DataFrame, specs: DataFrame, rows: DataFrame,
+                 corpus_reads: int | None = None):
         self.facts = facts
         self.candidates = candidates
         self.top = top
         self.specs = specs
         self.rows = rows
+        #: How often the ranking reads a stored theme table; known for backlogs.
+        self.corpus_reads = corpus_reads
         self._kept: DataFrame | None = None
         self._picks: DataFrame | None = None
 
@@ -428,6 +431,11 @@ def candidates_of(rows: DataFrame, specs: DataFrame, facts: SpecFacts, once: boo
             match_specs(rows, specs.filter(is_open), facts.open, once))
 
 
+def file_scans(df: DataFrame) -> int:
+    """How often a plan that has not run yet reads files."""
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan ")
+
+
 def select_many(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection:
     """The selection of ``select_books`` for a backlog of requests that ask for much the same.
 
@@ -443,11 +451,13 @@ def select_many(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection:
     distinct = alike.filter(own == F.col("_first")).drop("_first")
     facts = spec_facts(specs)
     candidates, open_candidates = candidates_of(theme_rows_with_tags, distinct, facts)
-    ranked = materialize(top_k_per_set(candidates, facts, open_candidates))
+    ranked = top_k_per_set(candidates, facts, open_candidates)
+    scans = file_scans(ranked)
+    ranked = materialize(ranked)
     members = alike.select(*SET_KEY, *[F.col(f"_first.{c}").alias(f"_{c}") for c in SET_KEY])
     first = ranked.select(*[F.col(c).alias(f"_{c}") if c in SET_KEY else F.col(c) for c in ranked.columns])
     top = members.join(first, [f"_{c}" for c in SET_KEY]).select(*ranked.columns)
-    return Selection(facts, candidates, top, specs, theme_rows_with_tags)
+    return Selection(facts, candidates, top, specs, theme_rows_with_tags, scans)
 
 
 def set_deliveries(specs: DataFrame, picks: DataFrame) -> DataFrame:

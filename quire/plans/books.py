@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,6 +160,29 @@ def fill_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("book_id").alias("request_id"), "puzzle_id", "chapter_num", "chapter_pos", "set_index", "set_rank")
 
 
+def selection_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select the waiting requests group by group, by their number of sets, and measure each run.
+
+    All groups read the same stored theme table, so the rows show what more
+    sets cost: time for their matches, but no further reads of the corpus.
+    Requests without any set are left out.
+    """
+    table = spark.read.parquet(write_theme_rows(selectable_rows(spark, data_dir), work_folder(spark, "theme-rows")))
+    waiting = read_table(spark, data_dir, "request_backlog").withColumnRenamed("request_id", "book_id")
+    wanted = C.resolve_specs(waiting)
+    sized = materialize(wanted.join(wanted.groupBy("book_id").agg(F.count(F.lit(1)).alias("set_count")), "book_id"))
+    groups = sized.groupBy("set_count").agg(F.count_distinct("book_id").alias("requests"),
+                                            F.sum(F.greatest(F.coalesce("count", F.lit(0)), F.lit(0))).alias("requested"))
+    measured = []
+    for group in groups.orderBy("set_count").collect():
+        begin = time.perf_counter()
+        run = S.select_many(table, sized.filter(F.col("set_count") == group.set_count).drop("set_count"))
+        delivered = run.picks.count()
+        measured.append((*group, delivered, run.corpus_reads, time.perf_counter() - begin))
+    return spark.createDataFrame(measured, "set_count bigint, requests bigint, requested bigint, delivered bigint, "
+                                           "corpus_reads bigint, seconds double")
+
+
 def book_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every request's document, read it back and hold it against the selection.
 

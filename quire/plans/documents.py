@@ -172,8 +172,7 @@ def render_book(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = DOC.printed_entries(docs).select(
         "doc_id", "display_id", "chapter_title",
         F.coalesce(F.nullif(F.col("display_fen"), F.lit("")), F.col("fen")).alias("start_fen"),
-        F.coalesce(F.slice(F.coalesce("moves", F.array()), 2, 1 << 20), F.array().cast("array<string>"))
-        .alias("line"))
+        F.filter(F.coalesce("moves", F.array().cast("array<string>")), lambda _, i: i > 0).alias("line"))
     replayed = R.replay(entries.withColumn("start_fen", F.coalesce("start_fen", F.lit(""))))
     turn = F.when(F.get(tokens("start_fen"), 1) == "b", F.lit("b")).otherwise(F.lit("w"))
     text = R.solution_text(replayed.withColumn("turn", turn), side_col="turn")

@@ -73,3 +73,13 @@ def test_every_waiting_request_gets_a_document(spark, small_dir):
     assert written.count() == asked.count()
     total = written.select(F.get_json_object("value", "$.total_puzzle_count").cast("long").alias("n")).agg(F.sum("n")).first()[0]
     assert total == picks.count()
+
+
+def test_more_sets_do_not_read_the_corpus_more_often(spark, small_dir):
+    rows = {r.set_count: r for r in books.selection_scaling(spark, small_dir).collect()}
+    assert {24, 46, 401} <= set(rows)
+    assert {r.corpus_reads for r in rows.values()} == {1}
+    waiting = spark.read.parquet(f"{small_dir}/request_backlog.parquet").withColumnRenamed("request_id", "book_id")
+    specs, theme_rows = C.resolve_specs(waiting), books.selectable_rows(spark, small_dir)
+    assert sum(r.requests for r in rows.values()) == waiting.count()
+    assert sum(r.delivered for r in rows.values()) == S.select_books(theme_rows, specs).kept.count()
