@@ -24,8 +24,9 @@ from quire.llm.scratch import sent_if_small, stored
 from quire.session import ship_package
 from quire.sources.tables import read_table
 
-#: Shorter lines are removed only when they are equal to an earlier one.
-MIN_CHARS = 20
+#: Characters from which on a line may be one edit away from an earlier one.  Shorter ones, such as page numbers, say
+#: something else after an edit; they are removed only when they are equal.
+MIN_CHARS = 8
 QUARTERS = 4
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -61,13 +62,13 @@ def deletions(line: str, begin: int, end: int) -> np.ndarray:
     return np.append(sums[places] + (sums[-1] - sums[places + 1]) * np.uint64(_INVERSE), sums[-1])
 
 
-def candidate_lines(lines: DataFrame) -> DataFrame:
+def candidate_lines(lines: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Distinct lines that agree with another one on all but a quarter: identity, first place and the quarters.
 
     ``lines`` is what ``keyed_lines`` gives.
     """
     place = F.struct("doc_id", "line_no")
-    long_enough = lines.filter(F.col("size") >= MIN_CHARS)
+    long_enough = lines.filter(F.col("size") >= min_chars)
     rests = long_enough.select("a", "b", "doc_id", "line_no", F.posexplode("rests").alias("k", "rest"))
     shared = rests.groupBy("rest").agg(F.min("a").alias("low"), F.max("a").alias("high")).filter("low != high").select("rest")
     shared = sent_if_small(stored(shared, "shared-rests"))
@@ -75,24 +76,25 @@ def candidate_lines(lines: DataFrame) -> DataFrame:
             .agg(F.min(place).alias("first"), F.collect_set("k").alias("quarters")))
 
 
-def keyed_lines(docs: DataFrame) -> DataFrame:
+def keyed_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Every line by its place, with a 128-bit identity of its text and the hashes of its rests."""
     size = F.length("line")
     return lines_of(docs).select(
         "doc_id", "line_no", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), F.col("line")).alias("b"),
-        size.alias("size"), F.when(size >= MIN_CHARS, _rests(F.col("line"), size)).alias("rests"))
+        size.alias("size"), F.when(size >= min_chars, _rests(F.col("line"), size)).alias("rests"))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``(doc_id, line_no, earlier)`` for every line to remove; ``earlier`` is the place of the line that stays for it.
 
     A line goes when an equal line or one that is one edit away comes before
-    it, by document id and line number.  Documents need unique ids.
+    it, by document id and line number.  Lines of fewer than ``min_chars``
+    characters must be equal.  Documents need unique ids.
     """
     ship_package(docs.sparkSession)
-    keyed = stored(keyed_lines(docs), "lines")
+    keyed = stored(keyed_lines(docs, min_chars), "lines")
     place = F.struct("doc_id", "line_no")
-    candidates = sent_if_small(stored(candidate_lines(keyed).select("a", "b", "quarters", "first.*"), "candidates"))
+    candidates = sent_if_small(stored(candidate_lines(keyed, min_chars).select("a", "b", "quarters", "first.*"), "candidates"))
     texts = stored(lines_of(docs).join(candidates, ["doc_id", "line_no"]), "close-lines")
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
