@@ -12,6 +12,7 @@ from quire.operators import themes as TH
 from quire.operators import upkeep as U
 from quire.session import materialize, work_folder
 from quire.sources import dump as D
+from quire.sources import feed
 from quire.sources.tables import read_table
 
 
@@ -185,6 +186,16 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                           work_folder(spark, "refreshed-catalog"))
 
 
+def follow_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the export as a stream to its end and give every puzzle's newest usable line."""
+    files = f"{data_dir.rstrip('/')}/puzzle_dump.parquet"
+    schema = ", ".join(f"{c} string" for c in D.RAW_COLUMNS)
+    taken_in = work_folder(spark, "followed-exports")
+    # Spark follows folders and patterns; the pattern also finds an export of one file.
+    feed.follow(spark.readStream.schema(schema).parquet(f"{files[:-1]}[t]"), taken_in, f"{taken_in}-progress")
+    return feed.newest_lines(spark, taken_in)
+
+
 def write_enriched(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Enrich the whole catalog, publish it as a new snapshot and report its progress.
 

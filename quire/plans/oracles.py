@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from quire.operators import audit, enrich, profile, reports, select, themes, upkeep
-from quire.sources import configs, documents, dump, rendered
+from quire.sources import configs, documents, dump, feed, rendered
 
 
 def oracle_queries() -> dict[str, str]:
@@ -11,6 +11,7 @@ def oracle_queries() -> dict[str, str]:
         "parse_numeric_fields": dump.PARSE_NUMERIC_FIELDS_SQL,
         "ingest_puzzle_csv": dump.INGEST_PUZZLE_CSV_SQL,
         "audit_feed_constraints": dump.FEED_PROBLEMS_SQL,
+        "follow_exports": feed.NEWEST_LINES_SQL,
         "explode_themes": themes.EXPLODE_THEMES_SQL,
         "attach_theme_list": themes.ATTACH_THEME_LIST_SQL,
         "count_moves": themes.COUNT_MOVES_SQL,
