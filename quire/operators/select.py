@@ -431,6 +431,18 @@ def candidates_of(rows: DataFrame, specs: DataFrame, facts: SpecFacts, once: boo
             match_specs(rows, specs.filter(is_open), facts.open, once))
 
 
+def alike_sets(specs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One set of each kind with equal filters, sort and count, and for every set the key of its like, as ``_<column>``."""
+    same = F.to_json(F.struct(*[c for c in specs.columns if c not in (*SET_KEY, "chapter_title", "chapter_sort")]))
+    named = materialize(specs.withColumn("_same", F.xxhash64(same)).withColumn("_text", same))
+    firsts = named.groupBy("_same", "_text").agg(F.min(F.struct(*SET_KEY)).alias("_first"))
+    alike = materialize(named.join(firsts, ["_same", "_text"]).drop("_same", "_text"))
+    own = F.struct(*SET_KEY)
+    distinct = alike.filter(own == F.col("_first")).drop("_first")
+    members = alike.select(*SET_KEY, *[F.col(f"_first.{c}").alias(f"_{c}") for c in SET_KEY])
+    return distinct, members
+
+
 def file_scans(df: DataFrame) -> int:
     """How often a plan that has not run yet reads files."""
     return df._jdf.queryExecution().executedPlan().toString().count("FileScan ")
@@ -443,18 +455,12 @@ def select_many(theme_rows_with_tags: DataFrame, specs: DataFrame) -> Selection:
     distinct one is matched and ranked once and its quota handed to every set
     like it.  Matching then grows with the number of different sets.
     """
-    same = F.to_json(F.struct(*[c for c in specs.columns if c not in (*SET_KEY, "chapter_title", "chapter_sort")]))
-    named = materialize(specs.withColumn("_same", F.xxhash64(same)).withColumn("_text", same))
-    firsts = named.groupBy("_same", "_text").agg(F.min(F.struct(*SET_KEY)).alias("_first"))
-    alike = materialize(named.join(firsts, ["_same", "_text"]).drop("_same", "_text"))
-    own = F.struct(*SET_KEY)
-    distinct = alike.filter(own == F.col("_first")).drop("_first")
+    distinct, members = alike_sets(specs)
     facts = spec_facts(specs)
     candidates, open_candidates = candidates_of(theme_rows_with_tags, distinct, facts)
     ranked = top_k_per_set(candidates, facts, open_candidates)
     scans = file_scans(ranked)
     ranked = materialize(ranked)
-    members = alike.select(*SET_KEY, *[F.col(f"_first.{c}").alias(f"_{c}") for c in SET_KEY])
     first = ranked.select(*[F.col(c).alias(f"_{c}") if c in SET_KEY else F.col(c) for c in ranked.columns])
     top = members.join(first, [f"_{c}" for c in SET_KEY]).select(*ranked.columns)
     return Selection(facts, candidates, top, specs, theme_rows_with_tags, scans)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.board import with_first_move_piece
 from quire.functions.text import tokens
+from quire.operators import balance as BA
 from quire.operators import enrich as E
 from quire.operators import refill as R
 from quire.operators import select as S
@@ -17,6 +18,7 @@ from quire.plans.catalog import catalog, enriched_catalog
 from quire.sources import configs as C
 from quire.session import materialize, work_folder
 from quire.sources.dump import write_theme_rows
+from quire.sources.sinks import publish
 from quire.sources.tables import read_table
 
 PICK_COLUMNS = ["book_id", "chapter_num", "chapter_pos", "set_index", "set_rank", "puzzle_id",
@@ -160,6 +162,14 @@ def fill_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("book_id").alias("request_id"), "puzzle_id", "chapter_num", "chapter_pos", "set_index", "set_rank")
 
 
+def balance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move quota that thin pools cannot supply within the chapters of all waiting requests, and write the requests anew."""
+    waiting = read_table(spark, data_dir, "request_backlog").withColumnRenamed("request_id", "book_id")
+    balanced = materialize(BA.balance(BA.set_pools(selectable_rows(spark, data_dir), materialize(C.resolve_specs(waiting)))))
+    publish(BA.rewrite_requests(waiting, balanced).withColumnRenamed("book_id", "request_id"), work_folder(spark, "balanced-requests"))
+    return balanced.withColumnRenamed("book_id", "request_id")
+
+
 def selection_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the waiting requests group by group, by their number of sets, and measure each run.
 
