@@ -19,6 +19,11 @@ def test_shards_of_a_table(spark, documents, folder):
         assert [r.slot for r in mine] == list(range(len(mine)))
         sizes[s] = sum(r.size for r in mine)
     assert max(sizes) - min(sizes) <= 2 * max(r.size for r in rows)
+    before, whole = 0, sum(sizes)
+    for r in rows:
+        # The middle byte of a document decides.
+        assert r.shard == (before + r.size // 2) * 8 // whole
+        before += r.size
     for r in rows:
         data = (texts[r.doc_id] or "").encode()
         assert (r.size, r.text_crc32) == (len(data) + 1, zlib.crc32(data))
