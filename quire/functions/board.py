@@ -22,7 +22,7 @@ _UCI = r"^[a-h][1-8][a-h][1-8][nbrqpk]?$"
 _CLOCK = r"^[+-]?[0-9]+(_[0-9]+)*$"
 
 
-def _expand(board: Column) -> Column:
+def expand_board(board: Column) -> Column:
     """Digits become that many dots: each rank becomes eight characters."""
     for n in range(8, 0, -1):
         board = F.replace(board, F.lit(str(n)), F.lit("." * n))
@@ -52,7 +52,7 @@ def with_first_move_piece(df: DataFrame, fen: str = "fen", moves: str = "moves",
     df = df.withColumns({"_f": tokens(fen), "_m": tokens(moves)})
     f, m = F.col("_f"), F.col("_m")
     board_text = F.get(f, 0)
-    expanded = _expand(board_text)
+    expanded = expand_board(board_text)
     fen_ok = (
         (F.size(f) >= 1) & (F.size(f) <= 6)
         & board_text.rlike(r"^[pnbrqkPNBRQK1-8/]*$")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import enrich as E
+from quire.operators import lookalike as L
 from quire.operators import replay as R
 from quire.operators import reports
 from quire.operators import themes as TH
@@ -196,6 +197,12 @@ def follow_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.newest_lines(spark, taken_in)
 
 
+def lookalike_diagrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different puzzles that a book would print as almost the same diagram."""
+    shown = E.with_positions(catalog(spark, data_dir).select("puzzle_id", "fen", "moves", "nb_plays"))
+    return L.lookalikes(shown)
+
+
 def write_enriched(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Enrich the whole catalog, publish it as a new snapshot and report its progress.
 
