@@ -4,20 +4,23 @@ A set comes out short when an earlier set of its book claimed puzzles that it
 had picked, too.  Here the short sets of a book choose again, in book order,
 among their own matches that the book does not hold yet.
 
-Serving one set after another would take as many steps as a book has sets.
-Instead all short sets of all books choose at once, and each puzzle stays with
-the earliest set that wants it.  A set that loses one takes its next best in
-the next round.  Every set wants the best it can still get and every puzzle
-prefers the earlier set, so this ends where the sequential order ends.
+How many matches a set may have to look through follows from the requests: all
+that its book holds, what earlier short sets may take, and its own need.  So the
+corpus is matched and ranked as in the selection, and only these few rows are
+left to decide.  Books are decided side by side, each in one pass in book order
+that remembers the puzzles it has given out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators import select as S
-from quire.session import materialize
+from quire.session import materialize, ship_package
 
 BOOK_ORDER = ["chapter_num", "set_index"]
 
@@ -52,23 +55,35 @@ def free_matches(theme_rows_with_tags: DataFrame, short: DataFrame, kept: DataFr
             .join(short.select(*S.SET_KEY, "need"), S.SET_KEY))
 
 
-def compete(matches: DataFrame) -> DataFrame:
-    """Give each set of ``matches`` the puzzles it gets when sets choose in book order; ``add_rank`` counts from 1.
+def choose_in_order(matches: DataFrame) -> DataFrame:
+    """Let the sets of each book choose one after another among ``matches``; ``add_rank`` counts a set's puzzles from 1.
 
-    A set's choice is its first ``need`` rows.  A puzzle that an earlier set of
-    the book chooses is lost to the later ones for good, so rows only ever leave
-    and the rounds end when no choice is contested.
+    A set takes its best puzzles that no earlier set of the book took, up to
+    its ``need``.  Rows arrive sorted, so a task holds no more than the ids that
+    a book has given out.
     """
-    turn = F.struct(*BOOK_ORDER)
-    own, rivals = Window.partitionBy(*S.SET_KEY).orderBy("set_rank"), Window.partitionBy("book_id", "puzzle_id")
-    chosen = F.col("add_rank") <= F.col("need")
-    while True:
-        asked = matches.withColumn("add_rank", F.row_number().over(own).cast("bigint"))
-        asked = materialize(asked.withColumn("_holder", F.min(F.when(chosen, turn)).over(rivals)))
-        lost = F.coalesce(turn > F.col("_holder"), F.lit(False))
-        if asked.filter(chosen & lost).isEmpty():
-            return asked.filter(chosen).drop("_holder")
-        matches = asked.filter(~lost).drop("add_rank", "_holder")
+    ship_package(matches.sparkSession)
+    columns = ["book_id", "puzzle_id", *BOOK_ORDER]
+    ordered = matches.repartition("book_id").sortWithinPartitions("book_id", *BOOK_ORDER, "set_rank")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        book, own, count, given = None, None, 0, set()
+        for batch in batches:
+            chosen, ranks = [], []
+            for i, row in enumerate(zip(*(batch.column(c).to_pylist() for c in (*S.SET_KEY, "need", "puzzle_id")))):
+                key, need, puzzle = row[:3], row[3], row[4]
+                if key[0] != book:
+                    book, given = key[0], set()
+                if key != own:
+                    own, count = key, 0
+                if count < need and puzzle not in given:
+                    given.add(puzzle)
+                    count += 1
+                    chosen.append(i)
+                    ranks.append(count)
+            yield batch.select(columns).take(pa.array(chosen, pa.int64())).append_column("add_rank", pa.array(ranks, pa.int64()))
+
+    return ordered.mapInArrow(choose, "book_id long, puzzle_id string, chapter_num long, set_index long, add_rank long")
 
 
 def top_up(theme_rows_with_tags: DataFrame, specs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -79,5 +94,4 @@ def top_up(theme_rows_with_tags: DataFrame, specs: DataFrame, kept: DataFrame) -
     lacks.  Books do not affect each other.
     """
     short = materialize(short_sets(specs, kept))
-    added = compete(free_matches(theme_rows_with_tags, short, kept))
-    return added.select("book_id", "puzzle_id", *BOOK_ORDER, "add_rank")
+    return choose_in_order(free_matches(theme_rows_with_tags, short, kept))

@@ -49,7 +49,7 @@ def test_matches_one_set_after_another(spark, monkeypatch):
         sets = [{"themes": [rng.choice(["fork", "pin"])], "count": rng.randint(3, 12), "min_popularity": rng.choice([0, 30])}
                 for _ in range(6)]
         books[i]["chapters"].append({"title": "more", "sets": sets})
-    # Five sets that want the same puzzles lose to each other round after round.
+    # Five sets that want the same puzzles.
     books[13] = one_chapter(*[{"themes": ["fork"], "count": 4}] * 5, {"count": 70})
     rows = theme_rows(spark, [(p["id"], p["tags"], p["side"], p["piece"], p["rating"], p["pop"], p["plays"], "") for p in corpus])
     want = {b: plain_top_up(corpus, doc) for b, doc in books.items()}
