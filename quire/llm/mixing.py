@@ -110,13 +110,39 @@ def land(p: np.ndarray, size: np.ndarray) -> np.ndarray:
     return settled
 
 
+def settle_long(p: np.ndarray, size: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Settle documents far above the mean size by their draws and let the others' probabilities make up for them.
+
+    A flight among shorter documents would leave them open to the end, where
+    nothing is left that could.  When the others cannot make up for the draws,
+    the choice nearest to the expectation is taken for the longest ones.
+    """
+    open_ = (p > 0) & (p < 1)
+    long = open_ & (size > 4 * size[open_].mean()) if open_.any() else open_
+    others = open_ & ~long
+    if not long.any() or not size[others].any():
+        return p
+
+    def owed(settled: np.ndarray) -> float:
+        return float((p - settled)[long] @ size[long])
+    settled = np.where(long, draws < p, p)
+    if not -(p[others] @ size[others]) <= owed(settled) <= (1 - p[others]) @ size[others]:
+        longest = np.flatnonzero(long)[np.argsort(-size[long], kind="stable")[:LANDING]]
+        settled[longest] = land(p[longest], size[longest])
+    settled[others] = np.clip(p[others] + owed(settled) / size[others].sum(), 0, 1)
+    return settled
+
+
 def settle(p: np.ndarray, size: np.ndarray, draws: np.ndarray, waiting: int, last: bool) -> np.ndarray:
-    """One flight over a block without its last ``waiting`` open documents; the last block of a source also lands."""
-    open_ = np.flatnonzero((p > 0) & (p < 1))
-    flies = np.ones(len(p), bool)
-    flies[open_[max(0, len(open_) - waiting):]] = False
+    """One flight over a block without ``waiting`` documents of all sizes; the last block of a source also lands."""
     moved = p.astype(float)
-    moved[flies] = flight(p[flies], size[flies], draws[flies])
+    if last:
+        moved = settle_long(moved, size, draws)
+    open_ = np.flatnonzero((moved > 0) & (moved < 1))
+    by_size = open_[np.argsort(size[open_], kind="stable")]
+    flies = np.ones(len(p), bool)
+    flies[by_size[np.unique(np.linspace(0, len(open_) - 1, waiting).astype(int))] if len(open_) else open_] = False
+    moved[flies] = flight(moved[flies], size[flies], draws[flies])
     return land(moved, size) if last else moved
 
 

@@ -65,6 +65,17 @@ def test_landing_takes_the_nearest_choice():
     assert mixing.land(p, size).tolist() == [1, 1, 0, 0, 0]
 
 
+def test_a_few_very_long_documents_do_not_spoil_the_landing():
+    rng = np.random.default_rng(6)
+    for share in (0.1, 0.37, 0.5, 0.84):
+        for _ in range(20):
+            size = np.concatenate([rng.integers(1, 700, 500), rng.integers(9_000, 20_000, rng.integers(0, 5))])
+            rng.shuffle(size)
+            p = np.full(len(size), share)
+            taken = mixing.settle(p, size, rng.random(len(size)), mixing.LANDING, True)
+            assert set(taken) <= {0, 1} and abs(taken @ size - p @ size) < 0.01 * (p @ size)
+
+
 def test_mix_of_a_table_in_blocks(spark, documents):
     texts = [None, "", *("w " * (i * 37 % 211) for i in range(4000))]
     docs = documents(texts, {i: (None if i % 11 == 0 else f"s{i % 3}") for i in range(len(texts))})
