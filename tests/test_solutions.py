@@ -39,8 +39,8 @@ def made_up(spark, tmp_path_factory):
     chapter = [puzzle("w1", WHITE_WINS, "b7b6 a1b2", "w", AFTER_WHITE), puzzle("b1", BLACK_WINS, "b3b4 a8a1", "b", AFTER_BLACK),
                *[puzzle(f"w{i}", WHITE_WINS, "b7b6 a1a8", "w", AFTER_WHITE) for i in (2, 3, 4, 5)]]
     book = {"title": "t", "total_puzzle_count": 6, "chapters": [{"title": "Mates", "puzzle_count": 6, "puzzles": chapter}]}
-    documents = spark.createDataFrame([(7, 1, json.dumps(book))], "doc_id long, book_id long, doc_text string")
-    documents.write.parquet(f"{path}/book_documents.parquet")
+    book_row = spark.createDataFrame([(7, 1, json.dumps(book))], "doc_id long, book_id long, doc_text string")
+    book_row.write.parquet(f"{path}/book_documents.parquet")
     return path
 
 
