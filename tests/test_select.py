@@ -377,6 +377,16 @@ def test_large_quotas_sort_only_what_they_can_reach(spark):
     assert left.orderBy("sort_key").limit(1001).collect() == rows.orderBy("sort_key").limit(1001).collect()
 
 
+def test_small_quotas_sort_only_what_they_can_reach(spark, monkeypatch):
+    corpus = [(f"p{i:04}", ["pin"], "w", "Q", 1000, 50, i + 1, "") for i in range(5000)]
+    reached, whole = [], S.within_reach
+    monkeypatch.setattr(S, "within_reach", lambda *args: reached.append(whole(*args)) or reached[-1])
+    asked = resolve_specs(requests(spark, {1: one_chapter({"themes": ["pin"], "count": 3})}))
+    top = S.select_books(theme_rows(spark, corpus), asked).top
+    assert [r.puzzle_id for r in top.orderBy("set_rank").collect()] == ["p4999", "p4998", "p4997"]
+    assert 3 <= reached[0].count() < 500
+
+
 def test_facts_come_from_one_aggregation(spark):
     specs = resolve_specs(requests(spark, {k: v[0] for k, v in CASES.items()}))
     spark.sparkContext.setJobGroup("facts", "request facts")
