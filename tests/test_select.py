@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -387,6 +388,15 @@ def test_small_quotas_sort_only_what_they_can_reach(spark, monkeypatch):
     assert 3 <= reached[0].count() < 500
 
 
+def test_pools_are_counted_without_moving_the_matches(spark):
+    asked = resolve_specs(requests(spark, {1: one_chapter({"count": 3}, {"themes": ["pin"], "count": 9})}))
+    sel = S.select_books(theme_rows(spark, CORPUS), asked)
+    pools = S.set_pool_depth(sel.specs, sel.candidates, sel.kept)
+    assert not re.search(r"hashpartitioning\([^)]*puzzle_id", pools._jdf.queryExecution().executedPlan().toString())
+    # Without a theme, a to d match at each of their tags; "pin" holds b, c and d.
+    assert [(r.pool_rows, r.pool_puzzles, r.thin) for r in pools.orderBy("set_index").collect()] == [(7, 4, False), (3, 3, True)]
+
+
 def test_facts_come_from_one_aggregation(spark):
     specs = resolve_specs(requests(spark, {k: v[0] for k, v in CASES.items()}))
     spark.sparkContext.setJobGroup("facts", "request facts")
