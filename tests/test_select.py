@@ -388,6 +388,16 @@ def test_small_quotas_sort_only_what_they_can_reach(spark, monkeypatch):
     assert 3 <= reached[0].count() < 500
 
 
+def test_a_backlog_sorts_only_what_it_can_reach(spark, monkeypatch):
+    corpus = [(f"p{i:04}", ["pin"], "w", "Q", 1000, 50, i + 1, "") for i in range(5000)]
+    reached, whole = [], S.within_reach
+    monkeypatch.setattr(S, "within_reach", lambda *args: reached.append(whole(*args)) or reached[-1])
+    asked = resolve_specs(requests(spark, {book: one_chapter({"themes": ["pin"], "count": 3}) for book in (1, 2)}))
+    kept = S.select_many(theme_rows(spark, corpus), asked).kept
+    assert [r.puzzle_id for r in kept.orderBy("book_id", "set_rank").collect()] == ["p4999", "p4998", "p4997"] * 2
+    assert 3 <= reached[0].count() < 500
+
+
 def test_pools_are_counted_without_moving_the_matches(spark):
     asked = resolve_specs(requests(spark, {1: one_chapter({"count": 3}, {"themes": ["pin"], "count": 9})}))
     sel = S.select_books(theme_rows(spark, CORPUS), asked)
