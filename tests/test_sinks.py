@@ -172,6 +172,18 @@ def test_selection_runs_from_the_written_theme_rows(spark, small_dir):
     assert "theme" in scan.partitionFilters().toString()
 
 
+def test_puzzles_travel_once_and_not_once_for_each_tag(spark, small_dir, monkeypatch):
+    from quire.sources.dump import write_theme_rows
+    written, publish_whole = [], sinks.publish
+    monkeypatch.setattr(sinks, "publish", lambda df, *args, **more: written.append(df) or publish_whole(df, *args, **more))
+    base, puzzles = _fresh(), books.selectable_puzzles(spark, small_dir)
+    tables = [spark.read.parquet(write_theme_rows(rows, os.path.join(base, name)))
+              for name, rows in (("puzzles", puzzles), ("rows", books.selectable_rows(spark, small_dir)))]
+    assert rows_of(tables[0], sorted(tables[0].columns)) == rows_of(tables[1], sorted(tables[1].columns))
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("RepartitionByExpression")
+
+
 def test_enriched_snapshot_and_theme_table_report_what_they_wrote(spark, small_dir):
     base = _fresh()
     progress = {r["stage"]: r for r in catalog.write_enriched(spark, small_dir, os.path.join(base, "enriched"))
