@@ -398,6 +398,19 @@ def test_a_backlog_sorts_only_what_it_can_reach(spark, monkeypatch):
     assert 3 <= reached[0].count() < 500
 
 
+def test_sets_that_differ_only_in_their_count_are_ranked_once(spark):
+    corpus = [(f"p{i:04}", ["pin"], "w", "Q", 1000, 50, i + 1, "") for i in range(1200)]
+    counts = [2, 5, 0, None, 1100, 3]
+    asked = resolve_specs(requests(spark, {book: one_chapter({"themes": ["pin"]} | ({} if n is None else {"count": n}))
+                                           for book, n in enumerate(counts)}))
+    distinct, members = S.alike_sets(asked)
+    assert sorted(r["count"] or 0 for r in distinct.collect()) == [0, 5, 1100]
+    assert members.count() == len(counts)
+    kept = ["book_id", "set_rank", "puzzle_id", "count"]
+    got = S.select_many(theme_rows(spark, corpus), asked).kept.select(*kept)
+    assert sorted(map(str, got.collect())) == sorted(map(str, S.select_books(theme_rows(spark, corpus), asked).kept.select(*kept).collect()))
+
+
 def test_pools_are_counted_without_moving_the_matches(spark):
     asked = resolve_specs(requests(spark, {1: one_chapter({"count": 3}, {"themes": ["pin"], "count": 9})}))
     sel = S.select_books(theme_rows(spark, CORPUS), asked)
