@@ -96,3 +96,11 @@ def test_all_reports_in_one_table(spark, made_up):
                 for r in alone] == [(r["rank"], r.theme, r.figures) for r in rows if r.report == name]
     summary = next(r for r in rows if r.report == "theme_summary")
     assert summary.theme == "backRankMate" and 4.0 in summary.figures.values()
+
+
+def test_a_replay_plays_every_move_once(monkeypatch):
+    from quire.functions import chess
+    played, push = [], chess.push
+    monkeypatch.setattr(chess, "push", lambda pos, move: played.append(move) or push(pos, move))
+    assert chess.replay_line(AFTER_WHITE, ["a1a7", "b6b5", "a7a8"]) == (["Ra7", "b5", "Ra8#"], None, False)
+    assert len(played) == 3
