@@ -32,7 +32,7 @@ def set_pools(theme_rows_with_tags: DataFrame, specs: DataFrame) -> DataFrame:
     matches, open_matches = S.candidates_of(theme_rows_with_tags, distinct, facts, once=True)
     matches = matches if open_matches is None else matches.unionByName(open_matches)
     pools = matches.groupBy(*[F.col(f"s_{c}").alias(f"_{c}") for c in S.SET_KEY]).agg(F.count(F.lit(1)).alias("pool"))
-    return (members.join(pools, [f"_{c}" for c in S.SET_KEY], "left").join(specs.select(*S.SET_KEY, "count"), S.SET_KEY)
+    return (members.drop("count").join(pools, [f"_{c}" for c in S.SET_KEY], "left").join(specs.select(*S.SET_KEY, "count"), S.SET_KEY)
             .select(*S.SET_KEY, F.col("count").alias("count_requested"), F.coalesce("pool", F.lit(0)).cast("bigint").alias("pool")))
 
 
