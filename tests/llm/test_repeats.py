@@ -65,6 +65,16 @@ def test_two_stage_sorting_gives_the_suffix_array(letters):
     assert suffix_array.suffix_array(data, 1000).tolist() == sorted(range(700), key=lambda i: text[i:])
 
 
+def test_texts_are_compared_only_where_their_first_words_are_equal(monkeypatch):
+    compared = []
+    monkeypatch.setattr(suffix_array, "sorted", lambda found, key: compared.extend(found) or sorted(found, key=key), raising=False)
+    data = np.random.default_rng(1).integers(0, 200, 900).astype(np.uint8)
+    data[700:730] = data[100:130]
+    text = data.tobytes()
+    assert suffix_array.suffix_array(data, 1000).tolist() == sorted(range(900), key=lambda i: text[i:])
+    assert compared and {i % 600 for i in compared} <= set(range(100, 130))
+
+
 def test_backward_search_counts_occurrences():
     rng = np.random.default_rng(8)
     symbols = rng.integers(0, 6, 400)
